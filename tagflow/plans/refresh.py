@@ -128,6 +128,15 @@ def full_inventory_refresh(spark: SparkSession, root: str, run_ts=DEFAULT_RUN_TS
 
 def run_refresh(spark: SparkSession, source_root: str, target_root: str, run_ts=DEFAULT_RUN_TS
                 ) -> DataFrame:
+    """Run the refresh over the tables of `source_root`, writing every table to `target_root`.
+
+    See write_refresh. Returns the per-stage summary.
+    """
+    return write_refresh(spark, _state(spark, source_root), target_root, run_ts)
+
+
+def write_refresh(spark: SparkSession, tables: dict[str, DataFrame], target_root: str,
+                  run_ts=DEFAULT_RUN_TS, mode: str = "errorifexists") -> DataFrame:
     """Run the refresh stage by stage and write every table to `target_root`.
 
     After each stage the tables it changed are written under target_root/stages/<n>/ and read
@@ -137,20 +146,20 @@ def run_refresh(spark: SparkSession, source_root: str, target_root: str, run_ts=
     per-stage summary land in target_root. Returns the summary.
     """
     root = target_root.rstrip("/")
-    t = _state(spark, source_root)
+    t = dict(tables)
     summaries = []
     for i, (stage, fn, changed) in enumerate(STAGE_ORDER):
         summary = fn(t, run_ts)
         folder = f"{root}/stages/{i}_{stage}"
         for name in changed:
-            t[name].write.mode("errorifexists").parquet(table_path(folder, name))
+            t[name].write.mode(mode).parquet(table_path(folder, name))
             t[name] = read_table(spark, folder, name)
-        summary.write.mode("errorifexists").parquet(table_path(folder, "summary"))
+        summary.write.mode(mode).parquet(table_path(folder, "summary"))
         summaries.append(spark.read.parquet(table_path(folder, "summary")))
     for name in STATE_TABLES + ["cleaning_tours"]:
-        t[name].write.mode("errorifexists").parquet(table_path(root, name))
+        t[name].write.mode(mode).parquet(table_path(root, name))
     out = summaries[0]
     for s in summaries[1:]:
         out = out.unionByName(s)
-    out.write.mode("errorifexists").parquet(table_path(root, "refresh_summary"))
+    out.write.mode(mode).parquet(table_path(root, "refresh_summary"))
     return spark.read.parquet(table_path(root, "refresh_summary"))
