@@ -13,8 +13,8 @@ from pyspark.sql import Column, functions as F
 from tagflow.schemas import INVENTORY_TIME_FORMAT, LOCAL_OFFSET_HOURS, READ_TIME_TEXT_FORMAT
 
 # Read timestamps: ISO local time with 'T' and an optional fraction, or the sheet form.
-_ISO_READ = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(\.\d{1,9})?\z"
-_SHEET_READ = r"^(\d{4})/(\d{2})/(\d{2}) (\d{2}):(\d{2}):(\d{2})\z"
+_ISO_READ = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
+_SHEET_READ = r"^\d{4}/\d{2}/\d{2} \d{2}:\d{2}:\d{2}\z"
 # Entry dates: year/month/day with an optional time, one or two digits per field.
 _ENTRY_DATE = r"^(\d{4})/(\d{1,2})/(\d{1,2})( (\d{1,2}):(\d{1,2}):(\d{1,2}))?\z"
 
@@ -23,25 +23,16 @@ def _c(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _parts_to_ntz(c: Column, pattern: str, fraction_group: int | None) -> Column:
-    def g(i: int) -> Column:
-        return F.regexp_extract(c, pattern, i).cast("int")
-
-    sec = F.regexp_extract(c, pattern, 6)
-    if fraction_group is not None:
-        frac = F.substring(F.regexp_extract(c, pattern, fraction_group), 1, 7)
-        sec = F.concat(sec, frac)
-    return F.try_make_timestamp_ntz(g(1), g(2), g(3), g(4), g(5), sec.cast("decimal(16,6)"))
-
-
 def parse_read_time(c: Column | str) -> Column:
     """Local read time from 'yyyy-MM-ddTHH:mm:ss[.fraction]' or 'yyyy/MM/dd HH:mm:ss'.
 
-    Any other text, an impossible date, or NULL gives NULL.
+    The text must match one of the two forms exactly; an impossible date, any other text or
+    NULL gives NULL. A matching text is an ISO local time (the sheet form once its slashes
+    become dashes), which Spark's own cast reads without a format parser.
     """
     c = _c(c)
-    return (F.when(c.rlike(_ISO_READ), _parts_to_ntz(c, _ISO_READ, 7))
-             .when(c.rlike(_SHEET_READ), _parts_to_ntz(c, _SHEET_READ, None)))
+    return (F.when(c.rlike(_ISO_READ), c.try_cast("timestamp_ntz"))
+             .when(c.rlike(_SHEET_READ), F.translate(c, "/", "-").try_cast("timestamp_ntz")))
 
 
 def parse_entry_date(c: Column | str) -> Column:

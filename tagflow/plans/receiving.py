@@ -45,8 +45,15 @@ class StageResult:
     inventory: DataFrame  # next inventory snapshot
     ledger: DataFrame     # ledger rows to append
     skips: DataFrame      # skip rows to append
-    summary: DataFrame    # one row of counts
     winners: DataFrame    # newest valid pending row per tag
+    pending: DataFrame    # the pending rows the stage considered
+    prior_inventory: DataFrame
+    stage: str
+
+    @property
+    def summary(self) -> DataFrame:
+        """One row of counts, built only when asked for."""
+        return stage_summary(self.pending, self.prior_inventory, self.stage)
 
 
 def has_tokens(list_col: str) -> Column:
@@ -147,7 +154,7 @@ def apply_stage(tag_log: DataFrame, inventory: DataFrame, ledger: DataFrame, ski
         processed_at = F.lit(None).cast("timestamp")
     ledger_rows = new_entries(record_processed(valid, log_type, processed_at), ledger, LEDGER_KEY)
     skips = new_skips(to_skip_log(rejected, log_type, instant(run_ts), REASON_MISSING), skipped)
-    return StageResult(nxt, ledger_rows, skips, stage_summary(pending, inventory, stage), winners)
+    return StageResult(nxt, ledger_rows, skips, winners, pending, inventory, stage)
 
 
 def _stage_job(stage: str):

@@ -28,13 +28,29 @@ SUMMARY_COLUMNS = ["stage", "status", "log_rows", "ledger_rows", "skip_rows"]
 @dataclass
 class RefreshResult:
     tables: dict[str, DataFrame]
-    summary: DataFrame
+    stage_outputs: list[tuple[str, dict[str, DataFrame | None]]]
 
+    @property
+    def summary(self) -> DataFrame:
+        """One row per stage with status and the rows it wrote, built only when asked for."""
+        out = None
+        for stage, parts in self.stage_outputs:
+            row = _counts(stage, parts)
+            out = row if out is None else out.unionByName(row)
+        return out
 
-def _appended(new_rows: DataFrame, kind: str, base: int, width: int) -> DataFrame:
-    """New log rows as tag_log rows. seq = base + 1 + submission seq * width + pos, which lies
-    above every existing seq, is unique, and keeps (submission seq, pos) order."""
-    seq = F.lit(base + 1) + F.col("seq") * F.lit(width) + F.col("pos")
+
+def _appended(new_rows: DataFrame, kind: str, tag_log: DataFrame) -> DataFrame:
+    """New log rows as tag_log rows with fresh seq values.
+
+    seq = base + 1 + submission seq * width + pos, where base is the highest existing seq and
+    width is one more than the highest new pos. The values lie above every existing seq, are
+    unique, and keep (submission seq, pos) order. Both numbers are scalar subqueries, so they
+    are computed inside the same plan instead of by separate jobs on the driver.
+    """
+    base = tag_log.agg(F.coalesce(F.max("seq"), F.lit(-1)).cast("bigint")).scalar()
+    width = new_rows.agg((F.coalesce(F.max("pos"), F.lit(0)) + 1).cast("bigint")).scalar()
+    seq = base + F.lit(1) + F.col("seq") * width + F.col("pos")
     return new_rows.select(
         seq.cast("bigint").alias("seq"), F.col("pos").cast("int"), F.lit(kind).alias("log_kind"),
         "log_id", "rfid_id", "warehouse_name", "listing_id", "source",
@@ -42,13 +58,6 @@ def _appended(new_rows: DataFrame, kind: str, base: int, width: int) -> DataFram
     ).select(*TAG_LOG.fieldNames())
 
 
-def _seq_layout(tag_log: DataFrame, new_rows: DataFrame) -> tuple[int, int]:
-    """(highest existing seq, one more than the highest new pos): two single-value aggregates."""
-    base = tag_log.agg(F.max("seq")).first()[0]
-    width = new_rows.agg(F.max("pos")).first()[0]
-    return (-1 if base is None else int(base)), (1 if width is None else int(width) + 1)
-
-
 def _counts(stage: str, parts: dict[str, DataFrame | None]) -> DataFrame:
     """One summary row: rows of each output of a stage, as a union of single aggregates."""
     rows = None
@@ -64,33 +73,31 @@ def _counts(stage: str, parts: dict[str, DataFrame | None]) -> DataFrame:
         "stage", F.lit("completed").alias("status"), "log_rows", "ledger_rows", "skip_rows")
 
 
-def stage_sync_handheld(t: dict[str, DataFrame], run_ts) -> DataFrame:
+def stage_sync_handheld(t: dict[str, DataFrame], run_ts) -> tuple[str, dict]:
     s1 = sync_handheld(t["handheld_submissions"], t["skipped_tags"], run_ts)
-    base, width = _seq_layout(t["tag_log"], s1.log)
-    new = _appended(s1.log, "small", base, width)
+    new = _appended(s1.log, "small", t["tag_log"])
     t["tag_log"] = t["tag_log"].unionByName(new)
     t["handheld_submissions"] = s1.staging
     t["skipped_tags"] = t["skipped_tags"].unionByName(s1.skips)
-    return _counts("sync_handheld", {"log_rows": new, "skip_rows": s1.skips})
+    return "sync_handheld", {"log_rows": new, "skip_rows": s1.skips}
 
 
-def stage_apply(t: dict[str, DataFrame], stage: str, run_ts) -> DataFrame:
+def stage_apply(t: dict[str, DataFrame], stage: str, run_ts) -> tuple[str, dict]:
     r = apply_stage(t["tag_log"], t["tag_inventory"], t["processed_ledger"], t["skipped_tags"],
                     stage, run_ts)
     t["tag_inventory"] = r.inventory
     t["processed_ledger"] = t["processed_ledger"].unionByName(r.ledger)
     t["skipped_tags"] = t["skipped_tags"].unionByName(r.skips)
-    return _counts(stage, {"ledger_rows": r.ledger, "skip_rows": r.skips})
+    return stage, {"ledger_rows": r.ledger, "skip_rows": r.skips}
 
 
-def stage_sync_picking(t: dict[str, DataFrame], run_ts) -> DataFrame:
+def stage_sync_picking(t: dict[str, DataFrame], run_ts) -> tuple[str, dict]:
     s4 = sync_picking(t["picking_details"], t["cleaning_tours"], t["skipped_tags"], run_ts)
-    base, width = _seq_layout(t["tag_log"], s4.log)
-    new = _appended(s4.log, "picking", base, width)
+    new = _appended(s4.log, "picking", t["tag_log"])
     t["tag_log"] = t["tag_log"].unionByName(new)
     t["picking_details"] = s4.staging
     t["skipped_tags"] = t["skipped_tags"].unionByName(s4.skips)
-    return _counts("sync_picking", {"log_rows": new, "skip_rows": s4.skips})
+    return "sync_picking", {"log_rows": new, "skip_rows": s4.skips}
 
 
 STAGE_ORDER = [
@@ -109,11 +116,8 @@ def full_refresh(spark: SparkSession, tables: dict[str, DataFrame], run_ts=DEFAU
                  ) -> RefreshResult:
     """All five stages as one lineage. `tables` holds the state tables and cleaning_tours."""
     t = dict(tables)
-    summary = None
-    for _, fn, _ in STAGE_ORDER:
-        row = fn(t, run_ts)
-        summary = row if summary is None else summary.unionByName(row)
-    return RefreshResult({k: t[k] for k in STATE_TABLES}, summary)
+    outputs = [fn(t, run_ts) for _, fn, _ in STAGE_ORDER]
+    return RefreshResult({k: t[k] for k in STATE_TABLES}, outputs)
 
 
 def _state(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -149,7 +153,7 @@ def write_refresh(spark: SparkSession, tables: dict[str, DataFrame], target_root
     t = dict(tables)
     summaries = []
     for i, (stage, fn, changed) in enumerate(STAGE_ORDER):
-        summary = fn(t, run_ts)
+        summary = _counts(*fn(t, run_ts))
         folder = f"{root}/stages/{i}_{stage}"
         for name in changed:
             t[name].write.mode(mode).parquet(table_path(folder, name))

@@ -1,5 +1,5 @@
 -- Newest read per reader, tag and 15-minute window.
-WITH r AS (SELECT *, time_bucket(INTERVAL 15 MINUTE, read_time) AS window_start FROM (SELECT *, (CASE WHEN regexp_full_match(read_timestamp, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?') THEN coalesce(try_strptime(read_timestamp, '%Y-%m-%dT%H:%M:%S.%f'), try_strptime(read_timestamp, '%Y-%m-%dT%H:%M:%S')) WHEN regexp_full_match(read_timestamp, '\d{4}/\d{2}/\d{2} \d{2}:\d{2}:\d{2}') THEN try_strptime(read_timestamp, '%Y/%m/%d %H:%M:%S') END) AS read_time FROM tag_reads) WHERE read_time IS NOT NULL)
+WITH r AS (SELECT *, time_bucket(INTERVAL 15 MINUTE, read_time) AS window_start FROM (SELECT *, (CASE WHEN regexp_full_match(read_timestamp, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?') THEN coalesce(try_strptime(read_timestamp, '%Y-%m-%dT%H:%M:%S.%f'), try_strptime(read_timestamp, '%Y-%m-%dT%H:%M:%S')) WHEN regexp_full_match(read_timestamp, '\d{4}/\d{2}/\d{2} \d{2}:\d{2}:\d{2}') THEN try_strptime(read_timestamp, '%Y/%m/%d %H:%M:%S') END) AS read_time FROM tag_reads) WHERE read_time IS NOT NULL)
 SELECT hardwareKey, epc, window_start, window_start + INTERVAL 15 MINUTE AS window_end,
   arg_max_null(seq, (read_time, seq)) AS seq, arg_max_null(id, (read_time, seq)) AS id, max(read_time) AS read_time, count(*) AS reads
 FROM r GROUP BY hardwareKey, epc, window_start

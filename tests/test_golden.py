@@ -28,7 +28,7 @@ def inv_rows(*tags, epc=None):
 
 
 def as_log(spark, sync_log, kind):
-    return _appended(sync_log, kind, 100, 1000).unionByName(spark.createDataFrame([], TAG_LOG))
+    return _appended(sync_log, kind, spark.createDataFrame([], TAG_LOG))
 
 
 def test_receiving_case(spark):
