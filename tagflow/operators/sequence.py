@@ -2,8 +2,8 @@
 
 A plain window partitioned by the key would put every row of a hot key (the tag lying beside a
 gate, or the busiest reader) into one task. Instead rows are ordered within (key, chunk), where
-the chunk is the calendar day of the order column, and what a chunk needs from earlier chunks
-comes from a per-chunk summary: one row per key and day, small enough to window over per key.
+the chunk is the hour of the order column, and what a chunk needs from earlier chunks comes
+from a per-chunk summary: one row per key and hour, small enough to window over per key.
 """
 
 from __future__ import annotations
@@ -11,12 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 
-def day_chunk(t: Column | str) -> Column:
-    return F.to_date(F.col(t) if isinstance(t, str) else t)
+def hour_chunk(t: Column | str) -> Column:
+    return F.date_trunc("hour", F.col(t) if isinstance(t, str) else t)
 
 
 def with_chunk(df: DataFrame, t: str, chunk: str = "_chunk") -> DataFrame:
-    return df.withColumn(chunk, day_chunk(t))
+    return df.withColumn(chunk, hour_chunk(t))
 
 
 def prior_chunk_max(df: DataFrame, keys: list[str], value: Column, out: str,

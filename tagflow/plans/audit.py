@@ -239,8 +239,8 @@ def lost_tags(spark: SparkSession, root: str, as_of: str = "2026-07-05 09:00:00"
 def receiving_to_picking_turnaround(spark: SparkSession, root: str) -> DataFrame:
     """Hours from each picking row back to the same tag's latest receipt at or before it.
 
-    An as-of lookup per tag, done per (tag, day): a running maximum of receipt times inside the
-    day, and the latest receipt of earlier days from a per-day summary. No task ever holds all
+    An as-of lookup per tag, done per (tag, hour): a running maximum of receipt times inside the
+    hour, and the latest receipt of earlier hours from a per-hour summary. No task ever holds all
     rows of one tag.
     """
     log = Tables(spark, root)["tag_log"].filter(present("rfid_id") & F.col("received_at").isNotNull())

@@ -67,16 +67,25 @@ def reads_per_site_day(spark: SparkSession, root: str) -> DataFrame:
         F.countDistinct("hardwareKey").alias("readers"))
 
 
-def distinct_tags_per_reader_day_approx(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct tags per reader and day (HyperLogLog++, relative error about rsd).
-
-    Small groups are counted almost exactly by HLL++'s sparse representation, and the sketch
-    merges map-side, so the cost does not depend on how many tags a day holds.
+def distinct_tags_per_reader_day_approx(spark: SparkSession, root: str, rsd: float = 0.01,
+                                        recount_below: int = 1000) -> DataFrame:
+    """Estimated distinct tags per reader and day.
+
+    Every group gets a HyperLogLog++ estimate (relative error about rsd, merged map-side). A
+    sketch can be off by one on small groups, where one tag is a large share, so groups
+    estimated at or below `recount_below` are counted exactly in a second pass over only their
+    reads; that pass aggregates (reader, day, tag) map-side before its shuffle.
     """
-    r = timed_reads(spark, root, need_epc=True)
-    return r.groupBy("hardwareKey", F.to_date("read_time").alias("day")).agg(
-        F.count(F.lit(1)).alias("reads"),
-        F.approx_count_distinct("epc", rsd).cast("bigint").alias("tags_est"))
+    keys = ["hardwareKey", "day"]
+    r = timed_reads(spark, root, need_epc=True).withColumn("day", F.to_date("read_time"))
+    est = r.groupBy(*keys).agg(F.count(F.lit(1)).alias("reads"),
+                               F.approx_count_distinct("epc", rsd).alias("_est"))
+    small = est.filter(F.col("_est") <= F.lit(recount_below)).select(*keys)
+    exact = (r.join(small, keys, "left_semi").groupBy(*keys)
+              .agg(F.countDistinct("epc").alias("_exact")))
+    j = est.join(exact, keys, "left")
+    return j.select(*keys, "reads",
+                    F.coalesce(F.col("_exact"), F.col("_est")).cast("bigint").alias("tags_est"))
 
 
 def read_burst_quantiles_approx(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:
@@ -95,7 +104,7 @@ def reader_silence_gaps(spark: SparkSession, root: str, threshold_hours: float =
     """Periods longer than the threshold in which a reader sent nothing.
 
     Distinct read times per reader come from an aggregate; the previous time of each is found
-    per (reader, day) with the day boundary carried by a per-day summary.
+    per (reader, hour) with the hour boundary carried by a per-hour summary.
     """
     times = timed_reads(spark, root).select("hardwareKey", "read_time").distinct()
     d = with_previous(times, ["hardwareKey"], "read_time", "gap_start")
@@ -154,7 +163,7 @@ def dedupe_reads_ttl(spark: SparkSession, root: str, ttl_seconds: int = 60) -> D
     less than ttl before it.
 
     A read at least ttl after the previous read of its tag is always kept, so such gaps cut a
-    tag's reads into independent runs (found per tag and day, see operators.sequence). Only
+    tag's reads into independent runs (found per tag and hour, see operators.sequence). Only
     inside one run must reads be walked in order: rows are partitioned by (epc, run), sorted,
     and walked per partition with pandas.
     """
