@@ -3,9 +3,9 @@
 Handheld submissions and picking details arrive as file streams. Every micro-batch runs the
 full refresh on the rows that arrived, starting from the tables the previous batch committed,
 with run_ts = the batch's trigger time. Each batch writes its tables to its own folder,
-state/b<batch id>/, and a commit marker last; a replayed batch finds its marker and does
-nothing, and a batch retried after a crash rewrites its own folder with the run time it
-recorded first. So a retry gives the same tables, and a restart resumes from the checkpoint.
+state/b<batch id>/, then a commit marker, then a pointer record to it in state/_latest; a
+replayed batch finds its marker and does nothing, and a batch retried after a crash rewrites
+its own folder with the run time it recorded first. So a retry gives the same tables, and a restart resumes from the checkpoint.
 """
 
 from __future__ import annotations
@@ -46,13 +46,29 @@ def initial_state(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return state
 
 
-def committed_state(spark: SparkSession, root: str, state_root: str, before: int) -> dict[str, DataFrame]:
-    """Tables of the latest committed batch before `before`, else the initial state."""
-    for b in range(before - 1, -1, -1):
-        d = _batch_dir(state_root, b)
-        if _exists(spark, f"{d}/_committed"):
-            return {k: read_table(spark, d, k) for k in STATE_TABLES + ["cleaning_tours"]}
-    return initial_state(spark, root)
+def _latest_committed(spark: SparkSession, state_root: str) -> int | None:
+    pointer = f"{state_root.rstrip('/')}/_latest"
+    if not _exists(spark, pointer):
+        return None
+    return int(spark.read.parquet(pointer).agg(F.max("batch_id")).first()[0])
+
+
+def _point_to(spark: SparkSession, state_root: str, batch_id: int) -> None:
+    """Record batch_id as the latest committed batch (appending keeps every earlier record)."""
+    spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(
+        f"{state_root.rstrip('/')}/_latest")
+
+
+def committed_state(spark: SparkSession, root: str, state_root: str, before: int | None = None
+                    ) -> dict[str, DataFrame]:
+    """Tables of the latest committed batch (below `before` when given), else the initial state."""
+    latest = _latest_committed(spark, state_root)
+    if latest is not None and before is not None and latest >= before:
+        latest = before - 1 if _exists(spark, f"{_batch_dir(state_root, before - 1)}/_committed") else None
+    if latest is None or latest < 0:
+        return initial_state(spark, root)
+    d = _batch_dir(state_root, latest)
+    return {k: read_table(spark, d, k) for k in STATE_TABLES + ["cleaning_tours"]}
 
 
 def _apply_batch(root: str, state_root: str, run_ts):
@@ -60,6 +76,7 @@ def _apply_batch(root: str, state_root: str, run_ts):
         spark = batch.sparkSession
         out = _batch_dir(state_root, batch_id)
         if _exists(spark, f"{out}/_committed"):
+            _point_to(spark, state_root, batch_id)
             return
         meta = f"{out}/_run_ts"
         if _exists(spark, meta):
@@ -75,6 +92,7 @@ def _apply_batch(root: str, state_root: str, run_ts):
         write_refresh(spark, state, out, str(ts), mode="overwrite")
         spark.createDataFrame([(batch_id, str(ts))], "batch_id long, run_ts string").write.mode(
             "overwrite").parquet(f"{out}/_committed")
+        _point_to(spark, state_root, batch_id)
     return apply
 
 
@@ -93,9 +111,9 @@ def start_inventory_refresh(spark: SparkSession, root: str, state_root: str, che
             else w.trigger(processingTime="5 minutes")).start()
 
 
-def latest_tables(spark: SparkSession, root: str, state_root: str, upto: int = 1 << 20) -> dict[str, DataFrame]:
-    """The tables of the last committed batch (initial state when none)."""
-    return committed_state(spark, root, state_root, upto)
+def latest_tables(spark: SparkSession, root: str, state_root: str) -> dict[str, DataFrame]:
+    """The tables of the last committed batch (the initial state when none)."""
+    return committed_state(spark, root, state_root)
 
 
 def stream_inventory_refresh(spark: SparkSession, root: str, run_ts: str = "2026-07-05 00:00:00") -> DataFrame:
@@ -104,5 +122,4 @@ def stream_inventory_refresh(spark: SparkSession, root: str, run_ts: str = "2026
     base = work_dir(spark, "stream_inventory_refresh")
     q = start_inventory_refresh(spark, root, f"{base}/state", f"{base}/checkpoint", run_ts)
     q.awaitTermination()
-    last = q.lastProgress["batchId"] if q.lastProgress else 0
-    return latest_tables(spark, root, f"{base}/state", last + 1)["tag_inventory"]
+    return latest_tables(spark, root, f"{base}/state")["tag_inventory"]
