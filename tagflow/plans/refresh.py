@@ -22,7 +22,7 @@ from tagflow.sources.tables import read_table, table_path
 
 STATE_TABLES = ["handheld_submissions", "picking_details", "tag_log", "tag_inventory",
                 "processed_ledger", "skipped_tags"]
-SUMMARY_COLUMNS = ["stage", "status", "log_rows", "ledger_rows", "skip_rows"]
+SUMMARY_COLUMNS = ["step", "stage", "status", "log_rows", "ledger_rows", "skip_rows"]
 
 
 @dataclass
@@ -34,8 +34,8 @@ class RefreshResult:
     def summary(self) -> DataFrame:
         """One row per stage with status and the rows it wrote, built only when asked for."""
         out = None
-        for stage, parts in self.stage_outputs:
-            row = _counts(stage, parts)
+        for step, (stage, parts) in enumerate(self.stage_outputs, start=1):
+            row = _counts(stage, parts, step)
             out = row if out is None else out.unionByName(row)
         return out
 
@@ -58,7 +58,7 @@ def _appended(new_rows: DataFrame, kind: str, tag_log: DataFrame) -> DataFrame:
     ).select(*TAG_LOG.fieldNames())
 
 
-def _counts(stage: str, parts: dict[str, DataFrame | None]) -> DataFrame:
+def _counts(stage: str, parts: dict[str, DataFrame | None], step: int = 0) -> DataFrame:
     """One summary row: rows of each output of a stage, as a union of single aggregates."""
     rows = None
     for metric, df in parts.items():
@@ -70,7 +70,8 @@ def _counts(stage: str, parts: dict[str, DataFrame | None]) -> DataFrame:
     agg = [F.coalesce(F.sum(F.when(F.col("metric") == m, F.col("n"))), F.lit(0)).cast("bigint").alias(m)
            for m in ("log_rows", "ledger_rows", "skip_rows")]
     return rows.groupBy("stage").agg(*agg).select(
-        "stage", F.lit("completed").alias("status"), "log_rows", "ledger_rows", "skip_rows")
+        F.lit(step).alias("step"), "stage", F.lit("completed").alias("status"),
+        "log_rows", "ledger_rows", "skip_rows")
 
 
 def stage_sync_handheld(t: dict[str, DataFrame], run_ts) -> tuple[str, dict]:
@@ -153,7 +154,7 @@ def write_refresh(spark: SparkSession, tables: dict[str, DataFrame], target_root
     t = dict(tables)
     summaries = []
     for i, (stage, fn, changed) in enumerate(STAGE_ORDER):
-        summary = _counts(*fn(t, run_ts))
+        summary = _counts(*fn(t, run_ts), step=i + 1)
         folder = f"{root}/stages/{i}_{stage}"
         for name in changed:
             t[name].write.mode(mode).parquet(table_path(folder, name))
