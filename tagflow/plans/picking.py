@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tagflow.functions import instant, local_time
-from tagflow.operators.joins import lookup_first, top_one
+from tagflow.operators.joins import lookup_first, take_batch, top_one
 from tagflow.operators.prepare import (
     assign_ids, completed_sessions, explode_tag_list, to_skip_log, to_tag_log,
 )
@@ -25,17 +25,21 @@ def attach_tours(details: DataFrame, tours: DataFrame) -> DataFrame:
 
 
 def sync_picking(details: DataFrame, tours: DataFrame, skipped: DataFrame,
-                 run_ts=DEFAULT_RUN_TS) -> SyncResult:
+                 run_ts=DEFAULT_RUN_TS, limit: int | None = None) -> SyncResult:
     """Explode closed picking sessions into picking log rows.
 
     A closing row whose list has no tag is skipped as 'empty rfid list', one with no tour as
     'unknown cleaning_id'; both stay unformatted. Every row of a handled cleaning_id is marked
-    formatted and stamped with the log_id of its highest-seq handled closing row.
+    formatted and stamped with the log_id of its highest-seq handled closing row. With `limit`,
+    only the oldest `limit` closing rows that can be handled are exploded in this run.
     """
     local = local_time(run_ts)
     cand = attach_tours(assign_ids(completed_sessions(details), PICKING_ID_PREFIX), tours)
     cand = cand.withColumn("_has", has_tokens("scanned_rfid_list_str"))
     handled = cand.filter(F.col("_has") & F.col("found"))
+    if limit is not None:
+        handled = handled.join(take_batch(handled.select("seq"), limit).select("seq"), "seq",
+                               "left_semi")
     exploded = explode_tag_list(
         handled.select("seq", "log_id", "scanned_rfid_list_str",
                        F.col("tour_listing_id").alias("listing_id"),

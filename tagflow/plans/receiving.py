@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from tagflow.functions import instant, local_time
-from tagflow.operators.joins import latest_per_tag, not_in_ledger, stage_type
+
+from tagflow.operators.joins import latest_per_tag, not_in_ledger, stage_type, take_batch
 from tagflow.operators.prepare import (
     assign_ids, explode_tag_list, pending_rows, split_valid, to_skip_log, to_tag_log, validate,
 )
@@ -69,29 +70,38 @@ def new_skips(rows: DataFrame, existing: DataFrame) -> DataFrame:
         "log_id", "rfid_id", "log_type", "reason", "received_at", "logged_at")
 
 
-def sync_handheld(staging: DataFrame, skipped: DataFrame, run_ts=DEFAULT_RUN_TS) -> SyncResult:
+def sync_handheld(staging: DataFrame, skipped: DataFrame, run_ts=DEFAULT_RUN_TS,
+                  limit: int | None = None) -> SyncResult:
     """Explode pending handheld submissions into log rows, one per scanned tag.
 
     Each pending row is handled by itself (re-sent copies too). Missing ids are derived from
     seq and written back, exploded submissions are flagged, and submissions whose list has no
-    tag stay pending and are skip-logged once.
+    tag stay pending and are skip-logged once. With `limit`, only the oldest `limit` pending
+    submissions that have tags are exploded in this run.
     """
     local = local_time(run_ts)
     pending = assign_ids(pending_rows(staging), HANDHELD_ID_PREFIX).withColumn(
         "_has", has_tokens("rfid_list"))
-    exploded = explode_tag_list(pending.filter("_has"), "rfid_list",
+    if limit is not None:
+        chosen = take_batch(pending.filter("_has").select("seq"), limit).select(
+            F.col("seq").alias("_cs"), F.lit(True).alias("_take"))
+        pending = pending.join(chosen, pending["seq"] == chosen["_cs"], "left").withColumn(
+            "_take", F.coalesce("_take", F.lit(False))).drop("_cs")
+    else:
+        pending = pending.withColumn("_take", F.col("_has"))
+    exploded = explode_tag_list(pending.filter("_take"), "rfid_list",
                                 ["seq", "log_id", "warehouse_name", "listing_id"])
     log = to_tag_log(exploded, HANDHELD_SOURCE, local)
     empty = pending.filter(~F.col("_has")).withColumn("received_at", local)
     skips = new_skips(to_skip_log(empty, LOG_TYPE_RECEIVING, instant(run_ts), REASON_EMPTY_LIST),
                       skipped)
-    ids = pending.select(F.col("seq").alias("_s"), F.col("log_id").alias("_id"), "_has")
+    ids = pending.select(F.col("seq").alias("_s"), F.col("log_id").alias("_id"), "_take")
     j = staging.join(ids, staging["seq"] == ids["_s"], "left")
     next_staging = j.select(
         "seq",
         F.coalesce(F.col("_id"), F.col("log_id")).alias("log_id"),
         "rfid_list", "warehouse_name", "listing_id",
-        F.when(F.col("_has"), F.lit(True)).otherwise(F.col("processed")).alias("processed"))
+        F.when(F.col("_take"), F.lit(True)).otherwise(F.col("processed")).alias("processed"))
     counts = log.groupBy("log_id").agg(F.count(F.lit(1)).alias("tags"))
     return SyncResult(log, next_staging, skips, counts)
 
@@ -135,8 +145,27 @@ def stage_summary(pending: DataFrame, inventory: DataFrame, stage: str) -> DataF
         F.col("conflicts").cast("bigint"))
 
 
+def whole_submissions(valid: DataFrame, max_rows: int) -> DataFrame:
+    """Valid rows of the oldest submissions whose rows add up to at most max_rows.
+
+    Submissions are ordered by their lowest seq and taken whole; the first one is taken even
+    when it alone is larger. A top-k over per-submission counts picks the candidates (each has
+    at least one row, so max_rows of them suffice) and only those reach the running sum.
+    """
+    unit = F.coalesce(F.col("log_id"), F.concat(F.lit("#"), F.col("seq").cast("string")))
+    v = valid.withColumn("_unit", unit)
+    per = v.groupBy("_unit").agg(F.min("seq").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    top = per.orderBy("_first").limit(max_rows)
+    w = Window.orderBy("_first").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    top = (top.withColumn("_cum", F.sum("_n").over(w))
+              .withColumn("_rank", F.row_number().over(Window.orderBy("_first")))
+              .filter((F.col("_cum") <= F.lit(max_rows)) | (F.col("_rank") == 1))
+              .select("_unit"))
+    return v.join(top, "_unit", "left_semi").drop("_unit")
+
+
 def apply_stage(tag_log: DataFrame, inventory: DataFrame, ledger: DataFrame, skipped: DataFrame,
-                stage: str, run_ts=DEFAULT_RUN_TS) -> StageResult:
+                stage: str, run_ts=DEFAULT_RUN_TS, max_rows: int | None = None) -> StageResult:
     """One inventory-update stage: pending valid rows of a log kind, newest row per tag wins.
 
     The same pending set feeds validation, the merge and the ledger, so a row is applied and
@@ -145,6 +174,8 @@ def apply_stage(tag_log: DataFrame, inventory: DataFrame, ledger: DataFrame, ski
     kind, log_type = STAGES[stage]
     pending = pending_stage_rows(tag_log, ledger, kind)
     valid, rejected = split_valid(pending)
+    if max_rows is not None:
+        valid = whole_submissions(valid, max_rows)
     winners = latest_per_tag(valid)
     if kind == "picking":
         nxt = merge_picking(inventory, winners)

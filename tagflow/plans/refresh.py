@@ -74,8 +74,9 @@ def _counts(stage: str, parts: dict[str, DataFrame | None], step: int = 0) -> Da
         "log_rows", "ledger_rows", "skip_rows")
 
 
-def stage_sync_handheld(t: dict[str, DataFrame], run_ts) -> tuple[str, dict]:
-    s1 = sync_handheld(t["handheld_submissions"], t["skipped_tags"], run_ts)
+def stage_sync_handheld(t: dict[str, DataFrame], run_ts, caps: dict | None = None) -> tuple[str, dict]:
+    s1 = sync_handheld(t["handheld_submissions"], t["skipped_tags"], run_ts,
+                       limit=(caps or {}).get("submissions"))
     new = _appended(s1.log, "small", t["tag_log"])
     t["tag_log"] = t["tag_log"].unionByName(new)
     t["handheld_submissions"] = s1.staging
@@ -83,17 +84,19 @@ def stage_sync_handheld(t: dict[str, DataFrame], run_ts) -> tuple[str, dict]:
     return "sync_handheld", {"log_rows": new, "skip_rows": s1.skips}
 
 
-def stage_apply(t: dict[str, DataFrame], stage: str, run_ts) -> tuple[str, dict]:
+def stage_apply(t: dict[str, DataFrame], stage: str, run_ts, caps: dict | None = None
+                ) -> tuple[str, dict]:
     r = apply_stage(t["tag_log"], t["tag_inventory"], t["processed_ledger"], t["skipped_tags"],
-                    stage, run_ts)
+                    stage, run_ts, max_rows=(caps or {}).get("rows"))
     t["tag_inventory"] = r.inventory
     t["processed_ledger"] = t["processed_ledger"].unionByName(r.ledger)
     t["skipped_tags"] = t["skipped_tags"].unionByName(r.skips)
     return stage, {"ledger_rows": r.ledger, "skip_rows": r.skips}
 
 
-def stage_sync_picking(t: dict[str, DataFrame], run_ts) -> tuple[str, dict]:
-    s4 = sync_picking(t["picking_details"], t["cleaning_tours"], t["skipped_tags"], run_ts)
+def stage_sync_picking(t: dict[str, DataFrame], run_ts, caps: dict | None = None) -> tuple[str, dict]:
+    s4 = sync_picking(t["picking_details"], t["cleaning_tours"], t["skipped_tags"], run_ts,
+                      limit=(caps or {}).get("submissions"))
     new = _appended(s4.log, "picking", t["tag_log"])
     t["tag_log"] = t["tag_log"].unionByName(new)
     t["picking_details"] = s4.staging
@@ -103,12 +106,12 @@ def stage_sync_picking(t: dict[str, DataFrame], run_ts) -> tuple[str, dict]:
 
 STAGE_ORDER = [
     ("sync_handheld", stage_sync_handheld, ["tag_log", "handheld_submissions", "skipped_tags"]),
-    ("receive_small", lambda t, ts: stage_apply(t, "receive_small", ts),
+    ("receive_small", lambda t, ts, caps=None: stage_apply(t, "receive_small", ts, caps),
      ["tag_inventory", "processed_ledger", "skipped_tags"]),
-    ("receive_large", lambda t, ts: stage_apply(t, "receive_large", ts),
+    ("receive_large", lambda t, ts, caps=None: stage_apply(t, "receive_large", ts, caps),
      ["tag_inventory", "processed_ledger", "skipped_tags"]),
     ("sync_picking", stage_sync_picking, ["tag_log", "picking_details", "skipped_tags"]),
-    ("apply_picking", lambda t, ts: stage_apply(t, "apply_picking", ts),
+    ("apply_picking", lambda t, ts, caps=None: stage_apply(t, "apply_picking", ts, caps),
      ["tag_inventory", "processed_ledger", "skipped_tags"]),
 ]
 
@@ -140,31 +143,50 @@ def run_refresh(spark: SparkSession, source_root: str, target_root: str, run_ts=
     return write_refresh(spark, _state(spark, source_root), target_root, run_ts)
 
 
+def materialize_stages(spark: SparkSession, tables: dict[str, DataFrame], target_root: str,
+                       run_ts=DEFAULT_RUN_TS, mode: str = "errorifexists", caps: dict | None = None
+                       ) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Run the stages in order; after each, write the tables it changed under
+    target_root/stages/<n>_<stage>/ and read them back. Returns the tables (each read from the
+    folder of the stage that last changed it) and the per-stage summary."""
+    root = target_root.rstrip("/")
+    t = dict(tables)
+    rows = []
+    grown = {"tag_log": "log_rows", "processed_ledger": "ledger_rows", "skipped_tags": "skip_rows"}
+    for i, (stage, fn, changed) in enumerate(STAGE_ORDER):
+        before = {name: t[name].count() for name in grown if name in changed}
+        fn(t, run_ts, caps)
+        folder = f"{root}/stages/{i}_{stage}"
+        counts = {"log_rows": 0, "ledger_rows": 0, "skip_rows": 0}
+        for name in changed:
+            t[name].write.mode(mode).parquet(table_path(folder, name))
+            t[name] = read_table(spark, folder, name)
+            if name in before:
+                # the append-only tables only grow, so the rows a stage wrote are the difference
+                counts[grown[name]] = t[name].count() - before[name]
+        rows.append((i + 1, stage, "completed", counts["log_rows"], counts["ledger_rows"],
+                     counts["skip_rows"]))
+    schema = "step int, stage string, status string, log_rows bigint, ledger_rows bigint, skip_rows bigint"
+    summary = spark.createDataFrame(rows, schema)
+    summary.write.mode(mode).parquet(table_path(root, "stages_summary"))
+    return t, spark.read.parquet(table_path(root, "stages_summary"))
+
+
 def write_refresh(spark: SparkSession, tables: dict[str, DataFrame], target_root: str,
-                  run_ts=DEFAULT_RUN_TS, mode: str = "errorifexists") -> DataFrame:
+                  run_ts=DEFAULT_RUN_TS, mode: str = "errorifexists", caps: dict | None = None
+                  ) -> DataFrame:
     """Run the refresh stage by stage and write every table to `target_root`.
 
     After each stage the tables it changed are written under target_root/stages/<n>/ and read
     back, so the next stage starts from stored tables: the lineage stays short, a lost executor
     only repeats work of the current stage, and no table the run still reads is overwritten.
     A failing stage raises, which fails the refresh. The final tables, cleaning_tours and the
-    per-stage summary land in target_root. Returns the summary.
+    per-stage summary land in target_root. `caps` ({"submissions": n, "rows": m}) limits the
+    work of a run as drain_backlog does. Returns the summary.
     """
     root = target_root.rstrip("/")
-    t = dict(tables)
-    summaries = []
-    for i, (stage, fn, changed) in enumerate(STAGE_ORDER):
-        summary = _counts(*fn(t, run_ts), step=i + 1)
-        folder = f"{root}/stages/{i}_{stage}"
-        for name in changed:
-            t[name].write.mode(mode).parquet(table_path(folder, name))
-            t[name] = read_table(spark, folder, name)
-        summary.write.mode(mode).parquet(table_path(folder, "summary"))
-        summaries.append(spark.read.parquet(table_path(folder, "summary")))
+    t, summary = materialize_stages(spark, tables, root, run_ts, mode, caps)
     for name in STATE_TABLES + ["cleaning_tours"]:
         t[name].write.mode(mode).parquet(table_path(root, name))
-    out = summaries[0]
-    for s in summaries[1:]:
-        out = out.unionByName(s)
-    out.write.mode(mode).parquet(table_path(root, "refresh_summary"))
+    summary.write.mode(mode).parquet(table_path(root, "refresh_summary"))
     return spark.read.parquet(table_path(root, "refresh_summary"))
