@@ -13,7 +13,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagflow.plans import audit, picking, reader_reports, readers, receiving, refresh, stock
+from tagflow.plans import audit, drain, picking, reader_reports, readers, receiving, refresh, stock
 from tagflow.streaming import alerts as stream_alerts
 from tagflow.streaming import ingest as stream_ingest
 from tagflow.streaming import inventory as stream_inventory
@@ -31,6 +31,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "sync_reads_latest": readers.sync_reads_latest,
     "sync_stock_entries": stock.sync_stock_entries,
     "full_inventory_refresh": refresh.full_inventory_refresh,
+    "drain_backlog_capped": drain.drain_backlog_capped,
     "stream_inventory_refresh": stream_inventory.stream_inventory_refresh,
     "stream_reader_messages": stream_ingest.stream_reader_messages,
     "settled_reads": stream_reads.settled_reads,

@@ -4,7 +4,8 @@ Each run is the five-stage refresh with the per-run caps of the scheduled servic
 handheld submissions, 10 picking sessions and 100 log rows per inventory-update stage, always
 the oldest whole submissions. Run k uses run_ts = start + k * interval. Every run writes its
 tables stage by stage to its own folder and the next run reads them back, so the lineage never
-grows and a failed run is retried from the previous run's tables.
+grows and a failed run is retried from the previous run's tables. The growing tables (log,
+ledger, skip log) are never rewritten: each stage writes only the rows it adds.
 """
 
 from __future__ import annotations
@@ -14,10 +15,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tagflow.operators.prepare import completed_sessions, is_valid, pending_rows
+from tagflow.operators.update import new_entries, record_processed
 from tagflow.plans.common import DEFAULT_RUN_TS, Tables
 from tagflow.plans.picking import attach_tours
-from tagflow.plans.receiving import has_tokens, pending_stage_rows
-from tagflow.plans.refresh import STATE_TABLES, materialize_stages
+from tagflow.plans.receiving import LEDGER_KEY, has_tokens, pending_stage_rows
+from tagflow.plans.refresh import STAGE_ORDER, STATE_TABLES
+from tagflow.schemas import LOG_TYPE_PICKING, LOG_TYPE_RECEIVING, TABLES
+from tagflow.session import work_dir
+from tagflow.sources.tables import read_table, table_path
 
 SUBMISSIONS_PER_RUN = 10
 ROWS_PER_RUN = 100
@@ -25,53 +30,114 @@ ROWS_PER_RUN = 100
 
 def remaining_work(t: dict[str, DataFrame]) -> int:
     """Pending work a run could still do: submissions with tags, closed sessions with a tour
-    and tags, and valid pending log rows. Invalid rows and empty lists never become work."""
+    and tags, and valid pending log rows the ledger lacks. Invalid rows and empty lists never
+    become work; neither do applied rows with no log_id, which the ledger records (compared
+    null-safely) but cannot mark done by id, so they stay pending."""
     sub = pending_rows(t["handheld_submissions"]).filter(has_tokens("rfid_list")).select(
         F.lit(1).alias("n"))
     ses = (attach_tours(completed_sessions(t["picking_details"]), t["cleaning_tours"])
            .filter(F.col("found") & has_tokens("scanned_rfid_list_str")).select(F.lit(1).alias("n")))
-    logs = [pending_stage_rows(t["tag_log"], t["processed_ledger"], k).filter(is_valid())
-            .select(F.lit(1).alias("n")) for k in ("small", "large", "picking")]
+    logs = [new_entries(record_processed(
+                pending_stage_rows(t["tag_log"], t["processed_ledger"], k).filter(is_valid()),
+                log_type, F.lit(None)), t["processed_ledger"], LEDGER_KEY).select(F.lit(1).alias("n"))
+            for k, log_type in (("small", LOG_TYPE_RECEIVING), ("large", LOG_TYPE_RECEIVING),
+                                ("picking", LOG_TYPE_PICKING))]
     total = sub.unionByName(ses)
     for x in logs:
         total = total.unionByName(x)
     return int(total.agg(F.count(F.lit(1))).first()[0])
 
 
+# Tables that only grow, with the summary column counting the rows a stage appends to them.
+APPEND_ONLY = {"tag_log": "log_rows", "processed_ledger": "ledger_rows", "skipped_tags": "skip_rows"}
+TABLE_OF_METRIC = {m: t for t, m in APPEND_ONLY.items()}
+
+
+# The stage whose output an update stage applies; the drain's other inputs never grow.
+FEEDS = {"receive_small": "sync_handheld", "apply_picking": "sync_picking"}
+
+
+def run_capped(spark: SparkSession, t: dict[str, DataFrame], parts_of: dict[str, list[str]],
+               folder: str, run_ts, caps: dict, run: int, finished: set[str]) -> list[tuple]:
+    """One capped run, stage by stage. Rows a stage appends to a growing table go to a folder
+    of their own and join the table's list of folders; a table a stage rewrites goes to a new
+    folder. Either way nothing is overwritten, so a failed run restarts from stored tables.
+    Returns one summary row per stage.
+
+    A stage joins `finished` once it does nothing while nothing can feed it more work: a sync
+    stage that explodes no submission (its input never grows), or an update stage that
+    applies no row after the stage feeding it has finished. Later runs skip it as idle.
+    """
+    rows = []
+    for i, (stage, fn, changed) in enumerate(STAGE_ORDER):
+        if stage in finished:
+            rows.append((run, i + 1, stage, "idle", 0, 0, 0))
+            continue
+        feeder_done = FEEDS.get(stage) is None or FEEDS[stage] in finished
+        _, parts = fn(t, run_ts, caps)
+        step_dir = f"{folder}/{i}_{stage}"
+        counts = {"log_rows": 0, "ledger_rows": 0, "skip_rows": 0}
+        for metric, delta in parts.items():
+            if delta is None:
+                continue
+            name = TABLE_OF_METRIC[metric]
+            path = table_path(step_dir, name)
+            delta.write.mode("overwrite").parquet(path)
+            counts[metric] = read_table(spark, step_dir, name).count()
+            if counts[metric]:
+                parts_of[name].append(path)
+        for name in changed:
+            if name in APPEND_ONLY:
+                t[name] = spark.read.schema(TABLES[name]).parquet(*parts_of[name])
+            else:
+                t[name].write.mode("overwrite").parquet(table_path(step_dir, name))
+                t[name] = read_table(spark, step_dir, name)
+        if feeder_done and not (counts["log_rows"] or counts["ledger_rows"]):
+            finished.add(stage)
+        rows.append((run, i + 1, stage, "completed", counts["log_rows"], counts["ledger_rows"],
+                     counts["skip_rows"]))
+    return rows
+
+
 def drain_backlog(spark: SparkSession, source_root: str, target_root: str,
                   start_ts=DEFAULT_RUN_TS, interval_minutes: int = 5,
                   submissions: int = SUBMISSIONS_PER_RUN, rows: int = ROWS_PER_RUN
                   ) -> tuple[dict[str, DataFrame], DataFrame]:
-    """Run capped refreshes until a run finds nothing to do; returns the final tables and one
+    """Run capped refreshes until no stage can find work; returns the final tables and one
     summary row per run and stage.
 
-    A run that writes no log row and no ledger row has found no work: every pending
+    The drain ends when every stage has finished (see run_capped): every pending
     submission has been exploded and every valid pending log row applied. Invalid rows and
     empty lists stay pending, as they do in a single refresh, and never count as work.
+
+    The source tables are only read. Growing tables are read as the source table plus the
+    folders of rows the runs appended, in one scan, so no run rewrites the history it only
+    adds to; the summary is written once at the end.
     """
     tb = Tables(spark, source_root)
     t = {k: tb[k] for k in STATE_TABLES + ["cleaning_tours"]}
+    parts_of = {name: [table_path(source_root, name)] for name in APPEND_ONLY}
     start = dt.datetime.fromisoformat(str(start_ts))
     caps = {"submissions": submissions, "rows": rows}
-    summaries = []
+    root = target_root.rstrip("/")
+    summary_rows: list[tuple] = []
+    finished: set[str] = set()
     run = 0
-    while True:
+    while len(finished) < len(STAGE_ORDER):
         run_ts = (start + dt.timedelta(minutes=interval_minutes * run)).isoformat(sep=" ")
-        folder = f"{target_root.rstrip('/')}/run{run:06d}"
-        t, summary = materialize_stages(spark, t, folder, run_ts, mode="overwrite", caps=caps)
-        summaries.append(summary.withColumn("run", F.lit(run)))
-        done = summary.agg(F.sum(F.col("log_rows") + F.col("ledger_rows"))).first()[0]
-        if not done:
-            break
+        summary_rows.extend(run_capped(spark, t, parts_of, f"{root}/run{run:06d}", run_ts, caps,
+                                       run, finished))
         run += 1
-    out = summaries[0]
-    for s in summaries[1:]:
-        out = out.unionByName(s)
-    return t, out
+    schema = ("run int, step int, stage string, status string, log_rows bigint, "
+              "ledger_rows bigint, skip_rows bigint")
+    spark.createDataFrame(summary_rows, schema).write.mode("overwrite").parquet(
+        table_path(root, "drain_summary"))
+    return t, spark.read.parquet(table_path(root, "drain_summary"))
 
 
 def drain_backlog_capped(spark: SparkSession, root: str) -> DataFrame:
-    """Tag inventory after capped runs have drained every pending submission and log row."""
-    from tagflow.session import work_dir
+    """Tag inventory after capped runs have drained every pending submission and log row.
+
+    The runs' tables are written under a fresh folder in spark.checkpoint.dir."""
     tables, _ = drain_backlog(spark, root, work_dir(spark, "drain_backlog"))
     return tables["tag_inventory"]

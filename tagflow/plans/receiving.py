@@ -170,12 +170,17 @@ def apply_stage(tag_log: DataFrame, inventory: DataFrame, ledger: DataFrame, ski
 
     The same pending set feeds validation, the merge and the ledger, so a row is applied and
     ledgered together or not at all. Invalid rows stay unledgered and are skip-logged once.
+    With `max_rows`, only the oldest whole submissions not yet ledgered, up to that many rows,
+    are applied.
     """
     kind, log_type = STAGES[stage]
     pending = pending_stage_rows(tag_log, ledger, kind)
     valid, rejected = split_valid(pending)
     if max_rows is not None:
-        valid = whole_submissions(valid, max_rows)
+        # Under a cap, rows the ledger already records (a NULL log_id keeps them pending) are
+        # not taken again; otherwise they would fill the cap of every run and starve the rest.
+        fresh = new_entries(valid.withColumn("log_type", F.lit(log_type)), ledger, LEDGER_KEY)
+        valid = whole_submissions(fresh.drop("log_type"), max_rows)
     winners = latest_per_tag(valid)
     if kind == "picking":
         nxt = merge_picking(inventory, winners)

@@ -1,20 +1,69 @@
-"""Capped runs drain the backlog: each run stays within its caps and no work is left."""
+"""Capped runs drain the backlog: each run stays within its caps, no work is left, and the
+runs together apply exactly what one uncapped refresh applies."""
 
 from __future__ import annotations
 
+import os
+
+import pytest
 from pyspark.sql import functions as F
 
 from tagflow.plans import drain
+from tagflow.plans.common import Tables
+from tagflow.plans.refresh import STATE_TABLES, full_refresh
+
+
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def drained(request, spark, data_root, tmp_path_factory):
+    root = os.path.join(data_root, request.param)
+    if not os.path.isdir(root):
+        pytest.skip(f"{root} missing")
+    out = str(tmp_path_factory.mktemp("drain") / "runs")
+    tables, summary = drain.drain_backlog(spark, root, out, submissions=10, rows=100)
+    return root, tables, summary
 
 
-def test_capped_runs_drain_everything(spark, sf001, tmp_path):
-    tables, summary = drain.drain_backlog(spark, sf001, str(tmp_path / "runs"), submissions=10, rows=100)
+def test_no_work_is_left(drained):
+    _, tables, _ = drained
     assert drain.remaining_work(tables) == 0
+
+
+def test_runs_stay_within_caps(drained):
+    _, _, summary = drained
     per_run = summary.groupBy("run", "stage").agg(F.sum("ledger_rows").alias("ledger"))
     # a run applies at most 100 rows per stage unless one submission alone is larger
     assert per_run.filter(F.col("ledger") > 100).count() == 0
-    runs = summary.select("run").distinct().count()
-    assert runs >= 2
-    last = summary.filter(F.col("run") == runs - 1).agg(
+
+
+def test_idle_stages_stay_idle(drained):
+    _, _, summary = drained
+    rows = summary.select("run", "stage", "status").collect()
+    first_idle = {}
+    for r in sorted(rows):
+        if r.status == "idle":
+            first_idle.setdefault(r.stage, r.run)
+    for r in rows:
+        if r.stage in first_idle and r.run > first_idle[r.stage]:
+            assert r.status == "idle"
+    last = max(r.run for r in rows)
+    done = summary.filter(F.col("run") == last).agg(
         F.sum(F.col("log_rows") + F.col("ledger_rows"))).first()[0]
-    assert last == 0
+    assert done == 0
+
+
+def test_same_rows_applied_as_one_uncapped_refresh(spark, drained):
+    root, tables, _ = drained
+    tb = Tables(spark, root)
+    whole = full_refresh(spark, {k: tb[k] for k in STATE_TABLES + ["cleaning_tours"]}).tables
+    ledger_key = ["log_id", "rfid_id", "log_type"]
+    skip_key = ["log_type", "log_id", "rfid_id", "reason"]
+    for name, key in (("processed_ledger", ledger_key), ("skipped_tags", skip_key)):
+        got = tables[name].select(*key).distinct()
+        want = whole[name].select(*key).distinct()
+        assert got.exceptAll(want).count() == 0, name
+        assert want.exceptAll(got).count() == 0, name
+    log_key = ["log_kind", "log_id", "rfid_id", "warehouse_name", "listing_id"]
+    got = tables["tag_log"].groupBy(*log_key).count()
+    want = whole["tag_log"].groupBy(*log_key).count()
+    assert got.exceptAll(want).count() == 0
+    assert want.exceptAll(got).count() == 0

@@ -7,7 +7,9 @@ import pytest
 
 from tagflow.jobs import JOBS
 
-STREAMING_RUNNERS = {"stream_inventory_refresh", "stream_reader_messages"}
+# Jobs that run their work before returning a stored table; their inner plans are tested
+# through the batch jobs they reuse.
+RUNNERS = {"stream_inventory_refresh", "stream_reader_messages", "drain_backlog_capped"}
 BANNED = ["BatchEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]
 
 
@@ -15,7 +17,7 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("name", sorted(set(JOBS) - STREAMING_RUNNERS))
+@pytest.mark.parametrize("name", sorted(set(JOBS) - RUNNERS))
 def test_no_banned_operators(spark, sf001, name):
     plan = _plan(JOBS[name](spark, sf001))
     for op in BANNED:
