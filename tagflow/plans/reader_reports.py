@@ -58,8 +58,8 @@ def stuck_tag_detection(spark: SparkSession, root: str, threshold: int = 10) ->
 def reads_per_site_day(spark: SparkSession, root: str) -> DataFrame:
     """Reads, tags and readers per warehouse and day; readers located by the site table."""
     r = timed_reads(spark, root)
-    sites = F.broadcast(Tables(spark, root)["reader_sites"].select(
-        F.col("hardwareKey").alias("_hk"), "warehouse_name"))
+    sites = Tables(spark, root)["reader_sites"].select(
+        F.col("hardwareKey").alias("_hk"), "warehouse_name")
     j = r.join(sites, r["hardwareKey"] == sites["_hk"], "left")
     return j.groupBy("warehouse_name", F.to_date("read_time").alias("day")).agg(
         F.count(F.lit(1)).alias("reads"),

@@ -70,10 +70,11 @@ def message_quality_report(spark: SparkSession, root: str) -> DataFrame:
 def bridge_reads(reads: DataFrame, sites: DataFrame) -> DataFrame:
     """Fixed-reader tag-log rows from staged reads, located through the reader-site table.
 
-    The site table has one row per reader and does not grow with the reads, so it is
-    broadcast and the reads are never shuffled.
+    The site table has about one row per reader. The planner broadcasts it when its measured
+    size is under the broadcast threshold (then the reads are never shuffled) and falls back
+    to a shuffle join when a site table outgrows it.
     """
-    s = F.broadcast(sites.select(F.col("hardwareKey").alias("_hk"), "listing_id", "warehouse_name"))
+    s = sites.select(F.col("hardwareKey").alias("_hk"), "listing_id", "warehouse_name")
     j = reads.join(s, reads["hardwareKey"] == s["_hk"], "left")
     return j.select(
         "seq", F.lit(0).alias("pos"), F.lit("large").alias("log_kind"),

@@ -40,3 +40,22 @@ def test_pending_filter_reaches_the_scan(spark, sf001):
     plan = _plan(JOBS["take_submission_batch"](spark, sf001))
     assert "PushedFilters: [IsNotNull(processed), Not(EqualTo(processed,true))]" in plan
     assert "ReadSchema: struct<seq:bigint,log_id:string,processed:boolean>" in plan
+
+
+@pytest.mark.parametrize("name", ["bridge_reads_to_gate_log", "reads_per_site_day"])
+def test_site_joins_give_the_same_rows_as_shuffle_joins(spark, sf001, name):
+    def rows(df):
+        return sorted(tuple((x is None, str(x)) for x in r) for r in df.collect())
+
+    want = rows(JOBS[name](spark, sf001))
+    keys = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    old = {k: spark.conf.get(k) for k in keys}
+    try:
+        for k in keys:
+            spark.conf.set(k, "-1")
+        df = JOBS[name](spark, sf001)
+        assert "BroadcastHashJoin" not in _plan(df)
+        assert rows(df) == want
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
