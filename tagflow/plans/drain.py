@@ -19,10 +19,10 @@ from tagflow.operators.update import new_entries, record_processed
 from tagflow.plans.common import DEFAULT_RUN_TS, Tables
 from tagflow.plans.picking import attach_tours
 from tagflow.plans.receiving import LEDGER_KEY, has_tokens, pending_stage_rows
-from tagflow.plans.refresh import STAGE_ORDER, STATE_TABLES
-from tagflow.schemas import LOG_TYPE_PICKING, LOG_TYPE_RECEIVING, TABLES
+from tagflow.plans.refresh import APPEND_ONLY, STAGE_ORDER, STATE_TABLES, write_stages
+from tagflow.schemas import LOG_TYPE_PICKING, LOG_TYPE_RECEIVING
 from tagflow.session import work_dir
-from tagflow.sources.tables import read_table, table_path
+from tagflow.sources.tables import table_path
 
 SUBMISSIONS_PER_RUN = 10
 ROWS_PER_RUN = 100
@@ -48,57 +48,6 @@ def remaining_work(t: dict[str, DataFrame]) -> int:
     return int(total.agg(F.count(F.lit(1))).first()[0])
 
 
-# Tables that only grow, with the summary column counting the rows a stage appends to them.
-APPEND_ONLY = {"tag_log": "log_rows", "processed_ledger": "ledger_rows", "skipped_tags": "skip_rows"}
-TABLE_OF_METRIC = {m: t for t, m in APPEND_ONLY.items()}
-
-
-# The stage whose output an update stage applies; the drain's other inputs never grow.
-FEEDS = {"receive_small": "sync_handheld", "apply_picking": "sync_picking"}
-
-
-def run_capped(spark: SparkSession, t: dict[str, DataFrame], parts_of: dict[str, list[str]],
-               folder: str, run_ts, caps: dict, run: int, finished: set[str]) -> list[tuple]:
-    """One capped run, stage by stage. Rows a stage appends to a growing table go to a folder
-    of their own and join the table's list of folders; a table a stage rewrites goes to a new
-    folder. Either way nothing is overwritten, so a failed run restarts from stored tables.
-    Returns one summary row per stage.
-
-    A stage joins `finished` once it does nothing while nothing can feed it more work: a sync
-    stage that explodes no submission (its input never grows), or an update stage that
-    applies no row after the stage feeding it has finished. Later runs skip it as idle.
-    """
-    rows = []
-    for i, (stage, fn, changed) in enumerate(STAGE_ORDER):
-        if stage in finished:
-            rows.append((run, i + 1, stage, "idle", 0, 0, 0))
-            continue
-        feeder_done = FEEDS.get(stage) is None or FEEDS[stage] in finished
-        _, parts = fn(t, run_ts, caps)
-        step_dir = f"{folder}/{i}_{stage}"
-        counts = {"log_rows": 0, "ledger_rows": 0, "skip_rows": 0}
-        for metric, delta in parts.items():
-            if delta is None:
-                continue
-            name = TABLE_OF_METRIC[metric]
-            path = table_path(step_dir, name)
-            delta.write.mode("overwrite").parquet(path)
-            counts[metric] = read_table(spark, step_dir, name).count()
-            if counts[metric]:
-                parts_of[name].append(path)
-        for name in changed:
-            if name in APPEND_ONLY:
-                t[name] = spark.read.schema(TABLES[name]).parquet(*parts_of[name])
-            else:
-                t[name].write.mode("overwrite").parquet(table_path(step_dir, name))
-                t[name] = read_table(spark, step_dir, name)
-        if feeder_done and not (counts["log_rows"] or counts["ledger_rows"]):
-            finished.add(stage)
-        rows.append((run, i + 1, stage, "completed", counts["log_rows"], counts["ledger_rows"],
-                     counts["skip_rows"]))
-    return rows
-
-
 def drain_backlog(spark: SparkSession, source_root: str, target_root: str,
                   start_ts=DEFAULT_RUN_TS, interval_minutes: int = 5,
                   submissions: int = SUBMISSIONS_PER_RUN, rows: int = ROWS_PER_RUN
@@ -106,7 +55,7 @@ def drain_backlog(spark: SparkSession, source_root: str, target_root: str,
     """Run capped refreshes until no stage can find work; returns the final tables and one
     summary row per run and stage.
 
-    The drain ends when every stage has finished (see run_capped): every pending
+    The drain ends when every stage has finished (see write_stages): every pending
     submission has been exploded and every valid pending log row applied. Invalid rows and
     empty lists stay pending, as they do in a single refresh, and never count as work.
 
@@ -125,8 +74,8 @@ def drain_backlog(spark: SparkSession, source_root: str, target_root: str,
     run = 0
     while len(finished) < len(STAGE_ORDER):
         run_ts = (start + dt.timedelta(minutes=interval_minutes * run)).isoformat(sep=" ")
-        summary_rows.extend(run_capped(spark, t, parts_of, f"{root}/run{run:06d}", run_ts, caps,
-                                       run, finished))
+        got = write_stages(spark, t, parts_of, f"{root}/run{run:06d}", run_ts, caps, finished)
+        summary_rows.extend((run, *r) for r in got)
         run += 1
     schema = ("run int, step int, stage string, status string, log_rows bigint, "
               "ledger_rows bigint, skip_rows bigint")

@@ -17,12 +17,14 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tagflow.plans.common import DEFAULT_RUN_TS, Tables
 from tagflow.plans.picking import sync_picking
 from tagflow.plans.receiving import apply_stage, sync_handheld
-from tagflow.schemas import TAG_LOG
+from tagflow.schemas import TABLES, TAG_LOG
 from tagflow.sources.tables import read_table, table_path
 
 STATE_TABLES = ["handheld_submissions", "picking_details", "tag_log", "tag_inventory",
                 "processed_ledger", "skipped_tags"]
 SUMMARY_COLUMNS = ["step", "stage", "status", "log_rows", "ledger_rows", "skip_rows"]
+SUMMARY_SCHEMA = ("step int, stage string, status string, log_rows bigint, ledger_rows bigint, "
+                  "skip_rows bigint")
 
 
 @dataclass
@@ -190,3 +192,73 @@ def write_refresh(spark: SparkSession, tables: dict[str, DataFrame], target_root
         t[name].write.mode(mode).parquet(table_path(root, name))
     summary.write.mode(mode).parquet(table_path(root, "refresh_summary"))
     return spark.read.parquet(table_path(root, "refresh_summary"))
+
+
+# Tables that only grow, with the summary column counting the rows a stage appends to them.
+APPEND_ONLY = {"tag_log": "log_rows", "processed_ledger": "ledger_rows", "skipped_tags": "skip_rows"}
+TABLE_OF_METRIC = {m: t for t, m in APPEND_ONLY.items()}
+# The stage whose output an update stage applies.
+FEEDS = {"receive_small": "sync_handheld", "apply_picking": "sync_picking"}
+
+
+def read_parts(spark: SparkSession, name: str, paths: list[str]) -> DataFrame:
+    """One table stored as several folders (the base and the rows appended since), one scan."""
+    return spark.read.schema(TABLES[name]).parquet(*paths)
+
+
+def write_stages(spark: SparkSession, t: dict[str, DataFrame], parts_of: dict[str, list[str]],
+                 folder: str, run_ts, caps: dict | None = None, finished: set[str] | None = None
+                 ) -> list[tuple]:
+    """Run the five stages in order, writing after each only what it changed.
+
+    Rows a stage appends to a growing table (log, ledger, skip log) go to a folder of their
+    own, which joins that table's list in `parts_of`; a table a stage rewrites (staging tables,
+    inventory) goes to a new folder that replaces its list. Nothing is overwritten that a later
+    step reads, so a failed run restarts from stored tables, and no run rewrites the history it
+    only adds to. `t` and `parts_of` are updated in place.
+
+    With `finished` (a set the caller keeps across runs whose inputs do not grow), a stage joins
+    it once it does nothing while nothing can feed it more work, and is skipped from then on.
+    Returns one (step, stage, status, log_rows, ledger_rows, skip_rows) row per stage.
+    """
+    rows = []
+    for i, (stage, fn, changed) in enumerate(STAGE_ORDER):
+        if finished is not None and stage in finished:
+            rows.append((i + 1, stage, "idle", 0, 0, 0))
+            continue
+        feeder_done = finished is not None and (FEEDS.get(stage) is None or FEEDS[stage] in finished)
+        _, parts = fn(t, run_ts, caps)
+        step_dir = f"{folder.rstrip('/')}/{i}_{stage}"
+        counts = {"log_rows": 0, "ledger_rows": 0, "skip_rows": 0}
+        for metric, delta in parts.items():
+            if delta is None:
+                continue
+            name = TABLE_OF_METRIC[metric]
+            path = table_path(step_dir, name)
+            delta.write.mode("overwrite").parquet(path)
+            counts[metric] = read_table(spark, step_dir, name).count()
+            if counts[metric]:
+                parts_of[name].append(path)
+        for name in changed:
+            if name in APPEND_ONLY:
+                t[name] = read_parts(spark, name, parts_of[name])
+            else:
+                t[name].write.mode("overwrite").parquet(table_path(step_dir, name))
+                parts_of[name] = [table_path(step_dir, name)]
+                t[name] = read_table(spark, step_dir, name)
+        if feeder_done and not (counts["log_rows"] or counts["ledger_rows"]):
+            finished.add(stage)
+        rows.append((i + 1, stage, "completed", counts["log_rows"], counts["ledger_rows"],
+                     counts["skip_rows"]))
+    return rows
+
+
+def compact(spark: SparkSession, parts_of: dict[str, list[str]], folder: str,
+            max_parts: int = 64) -> None:
+    """Rewrite a growing table as one folder once it spans more than max_parts folders, so a
+    long-running stream keeps a short list while each row is rewritten only now and then."""
+    for name in APPEND_ONLY:
+        if len(parts_of[name]) > max_parts:
+            read_parts(spark, name, parts_of[name]).write.mode("overwrite").parquet(
+                table_path(folder, name))
+            parts_of[name] = [table_path(folder, name)]

@@ -2,10 +2,13 @@
 
 Handheld submissions and picking details arrive as file streams. Every micro-batch runs the
 full refresh on the rows that arrived, starting from the tables the previous batch committed,
-with run_ts = the batch's trigger time. Each batch writes its tables to its own folder,
-state/b<batch id>/, then a commit marker, then a pointer record to it in state/_latest; a
-replayed batch finds its marker and does nothing, and a batch retried after a crash rewrites
-its own folder with the run time it recorded first. So a retry gives the same tables, and a restart resumes from the checkpoint.
+with run_ts = the batch's trigger time. Each batch writes to its own folder, state/b<batch id>/,
+only the rows it adds to the growing tables and the tables it changes (see write_stages), then
+a manifest naming the folders of every table, a per-stage summary, a commit marker, and a
+pointer record in state/_latest. A replayed batch finds its marker and does nothing, and a batch
+retried after a crash rewrites its own folder with the run time it recorded first. So a retry
+gives the same tables, a restart resumes from the checkpoint, and no batch rewrites the history
+the earlier batches wrote, except when compaction merges a table's folders into one.
 """
 
 from __future__ import annotations
@@ -15,9 +18,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tagflow.plans.common import Tables
-from tagflow.plans.refresh import STATE_TABLES, write_refresh
-from tagflow.schemas import HANDHELD_SUBMISSIONS, PICKING_DETAILS, TABLES
-from tagflow.sources.tables import read_table, table_path
+from tagflow.plans.refresh import (
+    APPEND_ONLY, STATE_TABLES, SUMMARY_SCHEMA, compact, read_parts, write_stages,
+)
+from tagflow.schemas import HANDHELD_SUBMISSIONS, PICKING_DETAILS
+from tagflow.sources.tables import table_path
 from tagflow.streaming.sources import stream_table
 
 _STAGING = {"handheld": ("handheld_submissions", HANDHELD_SUBMISSIONS),
@@ -36,14 +41,17 @@ def _exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def initial_state(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+MANIFEST = "_tables"
+
+
+def initial_state(spark: SparkSession, root: str) -> tuple[dict[str, DataFrame], dict[str, list[str]]]:
     """The tables a stream starts from: the stored state with empty staging tables, since
-    staging rows arrive through the stream."""
+    staging rows arrive through the stream; and the folders of the growing tables."""
     t = Tables(spark, root)
     state = {k: t[k] for k in STATE_TABLES + ["cleaning_tours"]}
     for name, schema in _STAGING.values():
         state[name] = spark.createDataFrame([], schema)
-    return state
+    return state, {name: [table_path(root, name)] for name in APPEND_ONLY}
 
 
 def _latest_committed(spark: SparkSession, state_root: str) -> int | None:
@@ -60,15 +68,26 @@ def _point_to(spark: SparkSession, state_root: str, batch_id: int) -> None:
 
 
 def committed_state(spark: SparkSession, root: str, state_root: str, before: int | None = None
-                    ) -> dict[str, DataFrame]:
-    """Tables of the latest committed batch (below `before` when given), else the initial state."""
+                    ) -> tuple[dict[str, DataFrame], dict[str, list[str]]]:
+    """Tables of the latest committed batch (below `before` when given), else the initial state,
+    with the folders each table is read from.
+
+    A batch commits a manifest of (table, position, folder) rows; compaction keeps it to a few
+    hundred rows however long the stream runs, so reading it on the driver is cheap.
+    """
     latest = _latest_committed(spark, state_root)
     if latest is not None and before is not None and latest >= before:
         latest = before - 1 if _exists(spark, f"{_batch_dir(state_root, before - 1)}/_committed") else None
     if latest is None or latest < 0:
         return initial_state(spark, root)
-    d = _batch_dir(state_root, latest)
-    return {k: read_table(spark, d, k) for k in STATE_TABLES + ["cleaning_tours"]}
+    rows = spark.read.parquet(f"{_batch_dir(state_root, latest)}/{MANIFEST}").orderBy(
+        "table", "position").collect()
+    parts_of: dict[str, list[str]] = {}
+    for r in rows:
+        parts_of.setdefault(r["table"], []).append(r["path"])
+    state = {k: read_parts(spark, k, parts_of[k]) for k in STATE_TABLES}
+    state["cleaning_tours"] = Tables(spark, root)["cleaning_tours"]
+    return state, parts_of
 
 
 def _apply_batch(root: str, state_root: str, run_ts):
@@ -84,12 +103,19 @@ def _apply_batch(root: str, state_root: str, run_ts):
         else:
             ts = run_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None).isoformat(sep=" ")
             spark.createDataFrame([(str(ts),)], "run_ts string").write.mode("overwrite").parquet(meta)
-        state = committed_state(spark, root, state_root, batch_id)
+        state, parts_of = committed_state(spark, root, state_root, batch_id)
         for kind, (name, schema) in _STAGING.items():
             arrived = (batch.filter(F.col("kind") == F.lit(kind))
                        .select(F.from_json("row", schema).alias("r")).select("r.*"))
             state[name] = state[name].unionByName(arrived)
-        write_refresh(spark, state, out, str(ts), mode="overwrite")
+        summary = write_stages(spark, state, parts_of, f"{out}/stages", str(ts))
+        compact(spark, parts_of, f"{out}/compacted")
+        manifest = [(name, pos, path) for name in STATE_TABLES
+                    for pos, path in enumerate(parts_of[name])]
+        spark.createDataFrame(manifest, "table string, position int, path string").write.mode(
+            "overwrite").parquet(f"{out}/{MANIFEST}")
+        spark.createDataFrame(summary, SUMMARY_SCHEMA).write.mode("overwrite").parquet(
+            table_path(out, "refresh_summary"))
         spark.createDataFrame([(batch_id, str(ts))], "batch_id long, run_ts string").write.mode(
             "overwrite").parquet(f"{out}/_committed")
         _point_to(spark, state_root, batch_id)
@@ -113,7 +139,7 @@ def start_inventory_refresh(spark: SparkSession, root: str, state_root: str, che
 
 def latest_tables(spark: SparkSession, root: str, state_root: str) -> dict[str, DataFrame]:
     """The tables of the last committed batch (the initial state when none)."""
-    return committed_state(spark, root, state_root)
+    return committed_state(spark, root, state_root)[0]
 
 
 def stream_inventory_refresh(spark: SparkSession, root: str, run_ts: str = "2026-07-05 00:00:00") -> DataFrame:

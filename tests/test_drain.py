@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tagflow.plans import drain
 from tagflow.plans.common import Tables
-from tagflow.plans.refresh import STATE_TABLES, full_refresh
+from tagflow.plans.refresh import STATE_TABLES, compact, full_refresh, read_parts
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -67,3 +67,15 @@ def test_same_rows_applied_as_one_uncapped_refresh(spark, drained):
     want = whole["tag_log"].groupBy(*log_key).count()
     assert got.exceptAll(want).count() == 0
     assert want.exceptAll(got).count() == 0
+
+
+def test_compaction_keeps_every_row(spark, sf001, tmp_path):
+    log = os.path.join(sf001, "tag_log.parquet")
+    parts_of = {"tag_log": [log, log], "processed_ledger": [os.path.join(sf001, "processed_ledger.parquet")],
+                "skipped_tags": [os.path.join(sf001, "skipped_tags.parquet")]}
+    before = read_parts(spark, "tag_log", parts_of["tag_log"]).groupBy("seq").count()
+    compact(spark, parts_of, str(tmp_path / "compacted"), max_parts=1)
+    assert len(parts_of["tag_log"]) == 1 and parts_of["tag_log"][0] != log
+    assert parts_of["processed_ledger"][0].startswith(sf001)
+    after = read_parts(spark, "tag_log", parts_of["tag_log"]).groupBy("seq").count()
+    assert before.exceptAll(after).count() == 0 and after.exceptAll(before).count() == 0
