@@ -4,8 +4,9 @@ Order: handheld sync, handheld receiving, fixed-reader receiving, picking sync,
 Picking runs last and therefore wins within one refresh whatever the timestamps.
 
 `full_refresh` returns the next state of every table as one lazy plan. `run_refresh` writes
-each stage's tables to a new folder and reads them back for the next stage, which cuts the
-lineage, survives lost executors, and never overwrites a table the run still reads.
+after each stage the rows it appended and the tables it rewrote to new folders and reads them
+back for the next stage, which cuts the lineage, survives lost executors, never overwrites a
+table the run still reads, and never rewrites the growing tables' history.
 """
 
 from __future__ import annotations
@@ -25,6 +26,11 @@ STATE_TABLES = ["handheld_submissions", "picking_details", "tag_log", "tag_inven
 SUMMARY_COLUMNS = ["step", "stage", "status", "log_rows", "ledger_rows", "skip_rows"]
 SUMMARY_SCHEMA = ("step int, stage string, status string, log_rows bigint, ledger_rows bigint, "
                   "skip_rows bigint")
+# Tables that only grow, with the summary column counting the rows a stage appends to them.
+APPEND_ONLY = {"tag_log": "log_rows", "processed_ledger": "ledger_rows", "skipped_tags": "skip_rows"}
+TABLE_OF_METRIC = {m: t for t, m in APPEND_ONLY.items()}
+# The stage whose output an update stage applies.
+FEEDS = {"receive_small": "sync_handheld", "apply_picking": "sync_picking"}
 
 
 @dataclass
@@ -140,66 +146,60 @@ def run_refresh(spark: SparkSession, source_root: str, target_root: str, run_ts=
                 ) -> DataFrame:
     """Run the refresh over the tables of `source_root`, writing every table to `target_root`.
 
-    See write_refresh. Returns the per-stage summary.
+    See write_refresh. The source tables are only read. Returns the per-stage summary.
     """
-    return write_refresh(spark, _state(spark, source_root), target_root, run_ts)
+    parts_of = {name: [table_path(source_root, name)] for name in APPEND_ONLY}
+    return write_refresh(spark, _state(spark, source_root), target_root, run_ts, parts_of=parts_of)
 
 
 def materialize_stages(spark: SparkSession, tables: dict[str, DataFrame], target_root: str,
-                       run_ts=DEFAULT_RUN_TS, mode: str = "errorifexists", caps: dict | None = None
+                       run_ts=DEFAULT_RUN_TS, mode: str = "errorifexists", caps: dict | None = None,
+                       parts_of: dict[str, list[str]] | None = None
                        ) -> tuple[dict[str, DataFrame], DataFrame]:
-    """Run the stages in order; after each, write the tables it changed under
-    target_root/stages/<n>_<stage>/ and read them back. Returns the tables (each read from the
-    folder of the stage that last changed it) and the per-stage summary."""
+    """Run the stages in order with write_stages under target_root/stages/<n>_<stage>/.
+
+    `parts_of` names the stored folders of the growing tables; without it they are written
+    once under target_root/base/ first. Returns the tables (read from the folders that hold
+    them) and the per-stage summary.
+    """
     root = target_root.rstrip("/")
     t = dict(tables)
-    rows = []
-    grown = {"tag_log": "log_rows", "processed_ledger": "ledger_rows", "skipped_tags": "skip_rows"}
-    for i, (stage, fn, changed) in enumerate(STAGE_ORDER):
-        before = {name: t[name].count() for name in grown if name in changed}
-        fn(t, run_ts, caps)
-        folder = f"{root}/stages/{i}_{stage}"
-        counts = {"log_rows": 0, "ledger_rows": 0, "skip_rows": 0}
-        for name in changed:
-            t[name].write.mode(mode).parquet(table_path(folder, name))
-            t[name] = read_table(spark, folder, name)
-            if name in before:
-                # the append-only tables only grow, so the rows a stage wrote are the difference
-                counts[grown[name]] = t[name].count() - before[name]
-        rows.append((i + 1, stage, "completed", counts["log_rows"], counts["ledger_rows"],
-                     counts["skip_rows"]))
-    schema = "step int, stage string, status string, log_rows bigint, ledger_rows bigint, skip_rows bigint"
-    summary = spark.createDataFrame(rows, schema)
-    summary.write.mode(mode).parquet(table_path(root, "stages_summary"))
+    if parts_of is None:
+        parts_of = {}
+        for name in APPEND_ONLY:
+            path = table_path(f"{root}/base", name)
+            t[name].write.mode(mode).parquet(path)
+            parts_of[name] = [path]
+            t[name] = read_parts(spark, name, parts_of[name])
+    else:
+        parts_of = {k: list(v) for k, v in parts_of.items()}
+    rows = write_stages(spark, t, parts_of, f"{root}/stages", run_ts, caps)
+    spark.createDataFrame(rows, SUMMARY_SCHEMA).write.mode(mode).parquet(
+        table_path(root, "stages_summary"))
     return t, spark.read.parquet(table_path(root, "stages_summary"))
 
 
 def write_refresh(spark: SparkSession, tables: dict[str, DataFrame], target_root: str,
-                  run_ts=DEFAULT_RUN_TS, mode: str = "errorifexists", caps: dict | None = None
-                  ) -> DataFrame:
+                  run_ts=DEFAULT_RUN_TS, mode: str = "errorifexists", caps: dict | None = None,
+                  parts_of: dict[str, list[str]] | None = None) -> DataFrame:
     """Run the refresh stage by stage and write every table to `target_root`.
 
-    After each stage the tables it changed are written under target_root/stages/<n>/ and read
-    back, so the next stage starts from stored tables: the lineage stays short, a lost executor
-    only repeats work of the current stage, and no table the run still reads is overwritten.
-    A failing stage raises, which fails the refresh. The final tables, cleaning_tours and the
-    per-stage summary land in target_root. `caps` ({"submissions": n, "rows": m}) limits the
-    work of a run as drain_backlog does. Returns the summary.
+    After each stage its new log, ledger and skip rows and the tables it rewrote are written
+    under target_root/stages/<n>_<stage>/ and read back, so the next stage starts from stored
+    tables: the lineage stays short, a lost executor only repeats work of the current stage,
+    and no table the run still reads is overwritten. A failing stage raises, which fails the
+    refresh. The final tables, cleaning_tours and the per-stage summary land in target_root.
+    `caps` ({"submissions": n, "rows": m}) limits the work of a run as drain_backlog does;
+    `parts_of` is as in materialize_stages. Returns the summary.
     """
     root = target_root.rstrip("/")
-    t, summary = materialize_stages(spark, tables, root, run_ts, mode, caps)
+    t, summary = materialize_stages(spark, tables, root, run_ts, mode, caps, parts_of)
     for name in STATE_TABLES + ["cleaning_tours"]:
         t[name].write.mode(mode).parquet(table_path(root, name))
     summary.write.mode(mode).parquet(table_path(root, "refresh_summary"))
     return spark.read.parquet(table_path(root, "refresh_summary"))
 
 
-# Tables that only grow, with the summary column counting the rows a stage appends to them.
-APPEND_ONLY = {"tag_log": "log_rows", "processed_ledger": "ledger_rows", "skipped_tags": "skip_rows"}
-TABLE_OF_METRIC = {m: t for t, m in APPEND_ONLY.items()}
-# The stage whose output an update stage applies.
-FEEDS = {"receive_small": "sync_handheld", "apply_picking": "sync_picking"}
-
 
 def read_parts(spark: SparkSession, name: str, paths: list[str]) -> DataFrame:
     """One table stored as several folders (the base and the rows appended since), one scan."""
