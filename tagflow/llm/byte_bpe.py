@@ -111,7 +111,7 @@ def encode_documents(docs: DataFrame, vocabulary: str, id_col: str = "doc_id",
     """
     encode, decode = bpe_functions(vocabulary)
     ids = docs.select(id_col, *(keep or []), encode(F.col(text_col)).alias("token_ids"))
-    return ids.select(id_col, *(keep or []),
+    return ids.select(*ids.columns[:-1],
                       (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
                       "token_ids", decode(F.col("token_ids")).alias("decoded"))
 
