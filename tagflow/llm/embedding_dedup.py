@@ -2,9 +2,10 @@
 
 Every vector gets a home cell, the one whose centre is nearest by cosine. Vectors x and y with a
 cosine of at least t lie at most d = sqrt(2 - 2t) apart once normalised, so y can have its home
-in another cell c only if x is nearer to its own centre h than to c by at most d * |h - c|. x is
-then sent to c as well, as a guest. Thus each home cell holds all partners of its vectors, and no
-link is lost, however good the centres are; they only decide how much is compared.
+in another cell c only if x is nearer to its own centre h than to c by at most d * |h - c|. Where
+c comes after h, x is then sent to c as well, as a guest. Thus every two partners meet once with
+one of them at home, and no link is lost, however good the centres are; they only decide how much
+is compared.
 
 Inside a cell, vectors are dealt into blocks and each pair of blocks is one matrix product.
 Equal vectors are compared once and counted by their number.
@@ -27,22 +28,21 @@ COSINE = 0.98
 CELL_ROWS = 8192
 MAX_CELLS = 1024
 FIT_ROWS = 20_000
-BLOCK = 1024
+BLOCK = 2048
 
 
-def _unit(vectors) -> list[np.ndarray]:
-    """Vectors in double precision, divided by their length."""
-    rows = (np.asarray(v, dtype=np.float64) for v in vectors)
-    scaled = (v / np.abs(v).max() for v in rows)
-    return [v / np.sqrt(v @ v) for v in scaled]
+def _unit(vectors) -> np.ndarray:
+    """Vectors as rows in double precision, divided by their length; short ones end in zeros."""
+    width = max(map(len, vectors))
+    rows = np.stack([v if len(v) == width else np.pad(v, (0, width - len(v))) for v in vectors])
+    rows = rows.astype(np.float64)
+    rows /= np.abs(rows).max(axis=1, keepdims=True)
+    return rows / np.sqrt((rows * rows).sum(axis=1, keepdims=True))
 
 
-def _fitted(unit: list[np.ndarray], width: int) -> np.ndarray:
-    """Unit vectors as rows of one matrix, cut or filled with zeros to the centres' width."""
-    out = np.zeros((len(unit), width))
-    for row, v in zip(out, unit):
-        row[:len(v)] = v[:width]
-    return out
+def _fitted(unit: np.ndarray, width: int) -> np.ndarray:
+    """Rows cut or filled with zeros to the centres' width."""
+    return np.pad(unit[:, :width], ((0, 0), (0, max(0, width - unit.shape[1]))))
 
 
 def cell_centres(vectors: DataFrame, cell_rows: int = CELL_ROWS) -> np.ndarray:
@@ -59,7 +59,7 @@ def cell_centres(vectors: DataFrame, cell_rows: int = CELL_ROWS) -> np.ndarray:
                     .select(array_to_vector(F.col("vector").cast("array<double>"))
                             .alias("features")), "cell-sample")
     model = KMeans(k=cells, distanceMeasure="cosine", maxIter=10, seed=7).fit(sample)
-    return np.stack(_unit(model.clusterCenters()))
+    return _unit(model.clusterCenters())
 
 
 def vector_links(vectors: DataFrame, cosine: float = COSINE,
@@ -80,7 +80,8 @@ def vector_links(vectors: DataFrame, cosine: float = COSINE,
             near = _fitted(_unit(rows["vector"]), centres.shape[1]) @ centres.T
             home = near.argmax(axis=1)
             own = near[np.arange(len(near)), home]
-            row, cell = np.nonzero(own[:, None] - near <= reach[home])
+            later = np.arange(len(centres)) >= home[:, None]
+            row, cell = np.nonzero((own[:, None] - near <= reach[home]) & later)
             yield rows.iloc[row].assign(cell=cell, at_home=cell == home[row])
 
     placed = vectors.mapInPandas(place, vectors.schema.simpleString()[7:-1].replace(":", " ")
@@ -97,18 +98,20 @@ def vector_links(vectors: DataFrame, cosine: float = COSINE,
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("node", ignore_index=True)
-        unit = np.stack(_unit(rows["vector"]))
-        linked = unit @ unit.T >= cosine
-        np.fill_diagonal(linked, False)
-        a, b = np.nonzero(np.triu(linked))
-        if rows["low"][0] != rows["high"][0]:
-            block = rows["block"].to_numpy()
-            linked &= block[:, None] != block[None]
-        node = rows["node"].to_numpy()
-        counts = (linked @ rows["copies"].to_numpy()) * rows["at_home"].to_numpy()
+        unit, at_home = _unit(rows["vector"]), rows["at_home"].to_numpy()
+        one = np.flatnonzero(rows["block"] == rows["low"])
+        two = np.flatnonzero(rows["block"] == rows["high"])
+        linked = unit[one] @ unit[two].T >= cosine
+        linked &= at_home[one][:, None] | at_home[two]
+        a, b = np.nonzero(linked)
+        a, b = one[a], two[b]
+        if rows["low"][0] == rows["high"][0]:
+            a, b = a[a < b], b[a < b]
+        node, copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
+        counts = (np.bincount(a, copies[b], len(node))
+                  + np.bincount(b, copies[a], len(node))).astype(np.int64)
         near = node[smallest_reachable(len(node), a, b)]
-        found = (counts > 0) | (near != node)
-        return pd.DataFrame({"node": node, "n_links": counts, "near": near})[found]
+        return pd.DataFrame({"node": node, "n_links": counts, "near": near})[counts > 0]
 
     return paired.groupBy(*cell, "low", "high").applyInPandas(
         compare, "node long, n_links long, near long")
