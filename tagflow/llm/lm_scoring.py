@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from tagflow.llm.tables import crc32_remainder, read_table
 
 NOVELTY = 0.95
-BLOCK_BYTES = 24 << 20
+BLOCK_BYTES = 8 << 20
 END = np.uint64(0x5EED0FE4D0FE4D10)
 
 
@@ -71,7 +71,7 @@ def _arcs(table: pa.Table) -> tuple:
     return keys, place[:n], place[n:], state, stop
 
 
-def _shard_edges(keys: np.ndarray, shards: int) -> np.ndarray:
+def shard_edges(keys: np.ndarray, shards: int) -> np.ndarray:
     """Where the sorted keys of each of the equal ranges of the key space begin and end."""
     cuts = np.array([(i << 64) // shards for i in range(1, shards)], dtype="<u8")
     return np.r_[0, np.searchsorted(keys, cuts), len(keys)]
@@ -97,7 +97,7 @@ def score_documents(docs: DataFrame, training: Column, id_col: str = "doc_id",
         keys, word, pair, _, stop = _arcs(table)
         learn = np.repeat(np.asarray(table["training"]), np.diff(np.r_[0, stop]))
         counts = np.bincount(np.concatenate([word[learn], pair[learn]]), minlength=len(keys))
-        counts, edges = counts.astype("<u4"), _shard_edges(keys, shards)
+        counts, edges = counts.astype("<u4"), shard_edges(keys, shards)
         parts = list(zip(edges, edges[1:]))
         return pa.table({"block": pa.array([table["block"][0].as_py()] * shards, pa.int32()),
                          "shard": pa.array(range(shards), pa.int32()),
