@@ -46,7 +46,7 @@ def parse_entry_date(c: Column | str) -> Column:
     hh = F.when(has_time, g(5)).otherwise(F.lit("0")).cast("int")
     mi = F.when(has_time, g(6)).otherwise(F.lit("0")).cast("int")
     ss = F.when(has_time, g(7)).otherwise(F.lit("0")).cast("decimal(16,6)")
-    return F.when(c.rlike(_ENTRY_DATE), F.try_make_timestamp_ntz(
+    return F.when(c.rlike(_ENTRY_DATE) & (ss < 60), F.try_make_timestamp_ntz(
         g(1).cast("int"), g(2).cast("int"), g(3).cast("int"), hh, mi, ss))
 
 

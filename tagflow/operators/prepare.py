@@ -147,7 +147,10 @@ def decode_payloads(df: DataFrame, col: str = "body") -> DataFrame:
     """
     body = F.col(col)
     env = F.from_json(body, PAYLOAD_ENVELOPE)
-    return (df.withColumn("is_object", F.json_object_keys(body).isNotNull())
+    # Inside brackets, text after the object makes a second element or breaks the array.
+    alone = F.size(F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>")) == 1
+    is_object = F.json_object_keys(body).isNotNull() & F.coalesce(alone, F.lit(False))
+    return (df.withColumn("is_object", is_object)
               .withColumn("env", env)
               .withColumn("recs", F.transform(F.col("env.tagRecords"),
                                               lambda r: F.from_json(r, PAYLOAD_RECORD))))

@@ -7,6 +7,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from tagflow.sources import read_table
+from tagflow.sources.tables import read_parts, stored_parts
 
 # Run time used when a job is called without one: the first instant after the covered period.
 DEFAULT_RUN_TS = "2026-07-05 00:00:00"
@@ -23,4 +24,6 @@ class Tables:
     def __getitem__(self, name: str) -> DataFrame:
         if name in self.overrides:
             return self.overrides[name]
+        if name == "applied_rows":  # made by the first refresh
+            return read_parts(self.spark, name, stored_parts(self.spark, self.root, name))
         return read_table(self.spark, self.root, name)

@@ -1,92 +1,45 @@
-"""Capped refresh runs repeated until no pending work remains.
+"""Refresh runs repeated until no stage finds work.
 
-Each run is the five-stage refresh with the per-run caps of the scheduled service: at most 10
-handheld submissions, 10 picking sessions and 100 log rows per inventory-update stage, always
-the oldest whole submissions. Run k uses run_ts = start + k * interval. Every run writes its
-tables stage by stage to its own folder and the next run reads them back, so the lineage never
-grows and a failed run is retried from the previous run's tables. The growing tables (log,
-ledger, skip log) are never rewritten: each stage writes only the rows it adds.
+Every run is the five-stage refresh with the same run time, written stage by stage to its own
+folder; the next run reads those tables, so a failed drain can start again from any of them. One
+run applies the whole backlog, and the run after it confirms that nothing is left. A run counts
+as idle when it adds no log row and applies no row; invalid rows, empty lists and sessions
+without a tour stay pending by rule and are no work.
 """
 
 from __future__ import annotations
 
-import datetime as dt
+from pyspark.sql import DataFrame, SparkSession
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
-
-from tagflow.operators.prepare import completed_sessions, is_valid, pending_rows
-from tagflow.operators.update import new_entries, record_processed
 from tagflow.plans.common import DEFAULT_RUN_TS, Tables
-from tagflow.plans.picking import attach_tours
-from tagflow.plans.receiving import LEDGER_KEY, has_tokens, pending_stage_rows
-from tagflow.plans.refresh import APPEND_ONLY, STAGE_ORDER, STATE_TABLES, write_stages
-from tagflow.schemas import LOG_TYPE_PICKING, LOG_TYPE_RECEIVING
+from tagflow.plans.refresh import APPEND_ONLY, STATE_TABLES, SUMMARY_SCHEMA, write_stages
 from tagflow.session import work_dir
-from tagflow.sources.tables import table_path
-
-SUBMISSIONS_PER_RUN = 10
-ROWS_PER_RUN = 100
-
-
-def remaining_work(t: dict[str, DataFrame]) -> int:
-    """Pending work a run could still do: submissions with tags, closed sessions with a tour
-    and tags, and valid pending log rows the ledger lacks. Invalid rows and empty lists never
-    become work; neither do applied rows with no log_id, which the ledger records (compared
-    null-safely) but cannot mark done by id, so they stay pending."""
-    sub = pending_rows(t["handheld_submissions"]).filter(has_tokens("rfid_list")).select(
-        F.lit(1).alias("n"))
-    ses = (attach_tours(completed_sessions(t["picking_details"]), t["cleaning_tours"])
-           .filter(F.col("found") & has_tokens("scanned_rfid_list_str")).select(F.lit(1).alias("n")))
-    logs = [new_entries(record_processed(
-                pending_stage_rows(t["tag_log"], t["processed_ledger"], k).filter(is_valid()),
-                log_type, F.lit(None)), t["processed_ledger"], LEDGER_KEY).select(F.lit(1).alias("n"))
-            for k, log_type in (("small", LOG_TYPE_RECEIVING), ("large", LOG_TYPE_RECEIVING),
-                                ("picking", LOG_TYPE_PICKING))]
-    total = sub.unionByName(ses)
-    for x in logs:
-        total = total.unionByName(x)
-    return int(total.agg(F.count(F.lit(1))).first()[0])
+from tagflow.sources.tables import stored_parts
 
 
-def drain_backlog(spark: SparkSession, source_root: str, target_root: str,
-                  start_ts=DEFAULT_RUN_TS, interval_minutes: int = 5,
-                  submissions: int = SUBMISSIONS_PER_RUN, rows: int = ROWS_PER_RUN
+def drain_backlog(spark: SparkSession, source_root: str, target_root: str, run_ts=DEFAULT_RUN_TS
                   ) -> tuple[dict[str, DataFrame], DataFrame]:
-    """Run capped refreshes until no stage can find work; returns the final tables and one
-    summary row per run and stage.
-
-    The drain ends when every stage has finished (see write_stages): every pending
-    submission has been exploded and every valid pending log row applied. Invalid rows and
-    empty lists stay pending, as they do in a single refresh, and never count as work.
+    """The tables once no stage finds work, and one summary row per run and stage.
 
     The source tables are only read. Growing tables are read as the source table plus the
-    folders of rows the runs appended, in one scan, so no run rewrites the history it only
-    adds to; the summary is written once at the end.
+    folders of rows the runs appended.
     """
-    tb = Tables(spark, source_root)
-    t = {k: tb[k] for k in STATE_TABLES + ["cleaning_tours"]}
-    parts_of = {name: [table_path(source_root, name)] for name in APPEND_ONLY}
-    start = dt.datetime.fromisoformat(str(start_ts))
-    caps = {"submissions": submissions, "rows": rows}
-    root = target_root.rstrip("/")
-    summary_rows: list[tuple] = []
-    finished: set[str] = set()
-    run = 0
-    while len(finished) < len(STAGE_ORDER):
-        run_ts = (start + dt.timedelta(minutes=interval_minutes * run)).isoformat(sep=" ")
-        got = write_stages(spark, t, parts_of, f"{root}/run{run:06d}", run_ts, caps, finished)
-        summary_rows.extend((run, *r) for r in got)
-        run += 1
-    schema = ("run int, step int, stage string, status string, log_rows bigint, "
-              "ledger_rows bigint, skip_rows bigint")
-    spark.createDataFrame(summary_rows, schema).write.mode("overwrite").parquet(
-        table_path(root, "drain_summary"))
-    return t, spark.read.parquet(table_path(root, "drain_summary"))
-
-
-def drain_backlog_capped(spark: SparkSession, root: str) -> DataFrame:
-    """Tag inventory after capped runs have drained every pending submission and log row.
+    tables = Tables(spark, source_root)
+    t = {k: tables[k] for k in STATE_TABLES + ["cleaning_tours"]}
+    parts_of = {name: stored_parts(spark, source_root, name) for name in APPEND_ONLY}
+    summary: list[tuple] = []
+    work = 1
+    while work:
+        run = summary[-1][0] + 1 if summary else 0
+        rows = write_stages(spark, t, parts_of, f"{target_root.rstrip('/')}/run{run:06d}", run_ts)
+        summary += [(run, *row) for row in rows]
+        work = sum(log + ledger + applied for *_, log, ledger, _, applied in rows)
+    return t, spark.createDataFrame(summary, f"run int, {SUMMARY_SCHEMA}")
+
+
+def drain_backlog_capped(spark: SparkSession, root: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
+    """Tag inventory after the whole pending backlog has been applied.
 
     The runs' tables are written under a fresh folder in spark.checkpoint.dir."""
-    tables, _ = drain_backlog(spark, root, work_dir(spark, "drain_backlog"))
+    tables, _ = drain_backlog(spark, root, work_dir(spark, "drain_backlog"), run_ts)
     return tables["tag_inventory"]

@@ -67,25 +67,14 @@ def reads_per_site_day(spark: SparkSession, root: str) -> DataFrame:
         F.countDistinct("hardwareKey").alias("readers"))
 
 
-def distinct_tags_per_reader_day_approx(spark: SparkSession, root: str, rsd: float = 0.01,
-                                        recount_below: int = 1000) -> DataFrame:
-    """Estimated distinct tags per reader and day.
-
-    Every group gets a HyperLogLog++ estimate (relative error about rsd, merged map-side). A
-    sketch can be off by one on small groups, where one tag is a large share, so groups
-    estimated at or below `recount_below` are counted exactly in a second pass over only their
-    reads; that pass aggregates (reader, day, tag) map-side before its shuffle.
-    """
-    keys = ["hardwareKey", "day"]
-    r = timed_reads(spark, root, need_epc=True).withColumn("day", F.to_date("read_time"))
-    est = r.groupBy(*keys).agg(F.count(F.lit(1)).alias("reads"),
-                               F.approx_count_distinct("epc", rsd).alias("_est"))
-    small = est.filter(F.col("_est") <= F.lit(recount_below)).select(*keys)
-    exact = (r.join(small, keys, "left_semi").groupBy(*keys)
-              .agg(F.countDistinct("epc").alias("_exact")))
-    j = est.join(exact, keys, "left")
-    return j.select(*keys, "reads",
-                    F.coalesce(F.col("_exact"), F.col("_est")).cast("bigint").alias("tags_est"))
+def distinct_tags_per_reader_day_approx(spark: SparkSession, root: str, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct tags per reader and day, by one HyperLogLog sketch of 2^lg_k buckets per
+    group, merged map-side. The relative error is about 0.8% at the default and smaller still for
+    groups far below the number of buckets."""
+    r = timed_reads(spark, root, need_epc=True)
+    return r.groupBy("hardwareKey", F.to_date("read_time").alias("day")).agg(
+        F.count(F.lit(1)).alias("reads"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("epc", lg_k)).alias("tags_est"))
 
 
 def read_burst_quantiles_approx(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:

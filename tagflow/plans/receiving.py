@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from tagflow.functions import instant, local_time
 
-from tagflow.operators.joins import latest_per_tag, not_in_ledger, stage_type, take_batch
+from tagflow.operators.joins import latest_per_tag, not_in_ledger, stage_type
 from tagflow.operators.prepare import (
     assign_ids, explode_tag_list, pending_rows, split_valid, to_skip_log, to_tag_log, validate,
 )
@@ -46,6 +46,7 @@ class StageResult:
     inventory: DataFrame  # next inventory snapshot
     ledger: DataFrame     # ledger rows to append
     skips: DataFrame      # skip rows to append
+    applied: DataFrame    # seq of the rows applied without a log_id
     winners: DataFrame    # newest valid pending row per tag
     pending: DataFrame    # the pending rows the stage considered
     prior_inventory: DataFrame
@@ -70,38 +71,29 @@ def new_skips(rows: DataFrame, existing: DataFrame) -> DataFrame:
         "log_id", "rfid_id", "log_type", "reason", "received_at", "logged_at")
 
 
-def sync_handheld(staging: DataFrame, skipped: DataFrame, run_ts=DEFAULT_RUN_TS,
-                  limit: int | None = None) -> SyncResult:
+def sync_handheld(staging: DataFrame, skipped: DataFrame, run_ts=DEFAULT_RUN_TS) -> SyncResult:
     """Explode pending handheld submissions into log rows, one per scanned tag.
 
     Each pending row is handled by itself (re-sent copies too). Missing ids are derived from
     seq and written back, exploded submissions are flagged, and submissions whose list has no
-    tag stay pending and are skip-logged once. With `limit`, only the oldest `limit` pending
-    submissions that have tags are exploded in this run.
+    tag stay pending and are skip-logged once.
     """
     local = local_time(run_ts)
     pending = assign_ids(pending_rows(staging), HANDHELD_ID_PREFIX).withColumn(
         "_has", has_tokens("rfid_list"))
-    if limit is not None:
-        chosen = take_batch(pending.filter("_has").select("seq"), limit).select(
-            F.col("seq").alias("_cs"), F.lit(True).alias("_take"))
-        pending = pending.join(chosen, pending["seq"] == chosen["_cs"], "left").withColumn(
-            "_take", F.coalesce("_take", F.lit(False))).drop("_cs")
-    else:
-        pending = pending.withColumn("_take", F.col("_has"))
-    exploded = explode_tag_list(pending.filter("_take"), "rfid_list",
+    exploded = explode_tag_list(pending.filter("_has"), "rfid_list",
                                 ["seq", "log_id", "warehouse_name", "listing_id"])
     log = to_tag_log(exploded, HANDHELD_SOURCE, local)
     empty = pending.filter(~F.col("_has")).withColumn("received_at", local)
     skips = new_skips(to_skip_log(empty, LOG_TYPE_RECEIVING, instant(run_ts), REASON_EMPTY_LIST),
                       skipped)
-    ids = pending.select(F.col("seq").alias("_s"), F.col("log_id").alias("_id"), "_take")
+    ids = pending.select(F.col("seq").alias("_s"), F.col("log_id").alias("_id"), "_has")
     j = staging.join(ids, staging["seq"] == ids["_s"], "left")
     next_staging = j.select(
         "seq",
         F.coalesce(F.col("_id"), F.col("log_id")).alias("log_id"),
         "rfid_list", "warehouse_name", "listing_id",
-        F.when(F.col("_take"), F.lit(True)).otherwise(F.col("processed")).alias("processed"))
+        F.when(F.col("_has"), F.lit(True)).otherwise(F.col("processed")).alias("processed"))
     counts = log.groupBy("log_id").agg(F.count(F.lit(1)).alias("tags"))
     return SyncResult(log, next_staging, skips, counts)
 
@@ -110,10 +102,18 @@ def stage_log(tag_log: DataFrame, kind: str) -> DataFrame:
     return tag_log.filter(F.col("log_kind") == F.lit(kind))
 
 
-def pending_stage_rows(tag_log: DataFrame, ledger: DataFrame, kind: str) -> DataFrame:
-    """Unflagged rows of one log kind whose log_id the ledger lacks for that stage."""
+def pending_stage_rows(tag_log: DataFrame, ledger: DataFrame, kind: str,
+                       applied: DataFrame | None = None) -> DataFrame:
+    """Unflagged rows of one log kind whose log_id the ledger lacks for that stage.
+
+    `applied` holds the seq of rows applied earlier without a log_id, which are done as well.
+    """
     log_type = LOG_TYPE_PICKING if kind == "picking" else LOG_TYPE_RECEIVING
-    return not_in_ledger(pending_rows(stage_log(tag_log, kind)), ledger, log_type)
+    rows = not_in_ledger(pending_rows(stage_log(tag_log, kind)), ledger, log_type)
+    if applied is None:
+        return rows
+    done = applied.select(F.col("seq").alias("_done"))
+    return rows.join(done, rows["seq"] == done["_done"], "left_anti")
 
 
 def stage_summary(pending: DataFrame, inventory: DataFrame, stage: str) -> DataFrame:
@@ -145,42 +145,19 @@ def stage_summary(pending: DataFrame, inventory: DataFrame, stage: str) -> DataF
         F.col("conflicts").cast("bigint"))
 
 
-def whole_submissions(valid: DataFrame, max_rows: int) -> DataFrame:
-    """Valid rows of the oldest submissions whose rows add up to at most max_rows.
-
-    Submissions are ordered by their lowest seq and taken whole; the first one is taken even
-    when it alone is larger. A top-k over per-submission counts picks the candidates (each has
-    at least one row, so max_rows of them suffice) and only those reach the running sum.
-    """
-    unit = F.coalesce(F.col("log_id"), F.concat(F.lit("#"), F.col("seq").cast("string")))
-    v = valid.withColumn("_unit", unit)
-    per = v.groupBy("_unit").agg(F.min("seq").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    top = per.orderBy("_first").limit(max_rows)
-    w = Window.orderBy("_first").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    top = (top.withColumn("_cum", F.sum("_n").over(w))
-              .withColumn("_rank", F.row_number().over(Window.orderBy("_first")))
-              .filter((F.col("_cum") <= F.lit(max_rows)) | (F.col("_rank") == 1))
-              .select("_unit"))
-    return v.join(top, "_unit", "left_semi").drop("_unit")
-
-
 def apply_stage(tag_log: DataFrame, inventory: DataFrame, ledger: DataFrame, skipped: DataFrame,
-                stage: str, run_ts=DEFAULT_RUN_TS, max_rows: int | None = None) -> StageResult:
+                stage: str, run_ts=DEFAULT_RUN_TS, applied: DataFrame | None = None
+                ) -> StageResult:
     """One inventory-update stage: pending valid rows of a log kind, newest row per tag wins.
 
     The same pending set feeds validation, the merge and the ledger, so a row is applied and
     ledgered together or not at all. Invalid rows stay unledgered and are skip-logged once.
-    With `max_rows`, only the oldest whole submissions not yet ledgered, up to that many rows,
-    are applied.
+    The ledger can't mark a row without a log_id as done; such rows are returned by seq, and
+    those that `applied` lists from earlier runs are not applied again over newer state.
     """
     kind, log_type = STAGES[stage]
-    pending = pending_stage_rows(tag_log, ledger, kind)
+    pending = pending_stage_rows(tag_log, ledger, kind, applied)
     valid, rejected = split_valid(pending)
-    if max_rows is not None:
-        # Under a cap, rows the ledger already records (a NULL log_id keeps them pending) are
-        # not taken again; otherwise they would fill the cap of every run and starve the rest.
-        fresh = new_entries(valid.withColumn("log_type", F.lit(log_type)), ledger, LEDGER_KEY)
-        valid = whole_submissions(fresh.drop("log_type"), max_rows)
     winners = latest_per_tag(valid)
     if kind == "picking":
         nxt = merge_picking(inventory, winners)
@@ -190,14 +167,15 @@ def apply_stage(tag_log: DataFrame, inventory: DataFrame, ledger: DataFrame, ski
         processed_at = F.lit(None).cast("timestamp")
     ledger_rows = new_entries(record_processed(valid, log_type, processed_at), ledger, LEDGER_KEY)
     skips = new_skips(to_skip_log(rejected, log_type, instant(run_ts), REASON_MISSING), skipped)
-    return StageResult(nxt, ledger_rows, skips, winners, pending, inventory, stage)
+    return StageResult(nxt, ledger_rows, skips, valid.filter(F.col("log_id").isNull()).select("seq"),
+                       winners, pending, inventory, stage)
 
 
 def _stage_job(stage: str):
     def job(spark: SparkSession, root: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
         t = Tables(spark, root)
         return apply_stage(t["tag_log"], t["tag_inventory"], t["processed_ledger"],
-                           t["skipped_tags"], stage, run_ts).inventory
+                           t["skipped_tags"], stage, run_ts, t["applied_rows"]).inventory
     return job
 
 

@@ -18,19 +18,19 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tagflow.plans.common import DEFAULT_RUN_TS, Tables
 from tagflow.plans.picking import sync_picking
 from tagflow.plans.receiving import apply_stage, sync_handheld
-from tagflow.schemas import TABLES, TAG_LOG
-from tagflow.sources.tables import read_table, table_path
+from tagflow.schemas import TAG_LOG
+from tagflow.sources.tables import read_parts, read_table, stored_parts, table_path
 
 STATE_TABLES = ["handheld_submissions", "picking_details", "tag_log", "tag_inventory",
-                "processed_ledger", "skipped_tags"]
-SUMMARY_COLUMNS = ["step", "stage", "status", "log_rows", "ledger_rows", "skip_rows"]
+                "processed_ledger", "skipped_tags", "applied_rows"]
+SUMMARY_COLUMNS = ["step", "stage", "status", "log_rows", "ledger_rows", "skip_rows",
+                   "applied_rows"]
 SUMMARY_SCHEMA = ("step int, stage string, status string, log_rows bigint, ledger_rows bigint, "
-                  "skip_rows bigint")
+                  "skip_rows bigint, applied_rows bigint")
 # Tables that only grow, with the summary column counting the rows a stage appends to them.
-APPEND_ONLY = {"tag_log": "log_rows", "processed_ledger": "ledger_rows", "skipped_tags": "skip_rows"}
+APPEND_ONLY = {"tag_log": "log_rows", "processed_ledger": "ledger_rows", "skipped_tags": "skip_rows",
+               "applied_rows": "applied_rows"}
 TABLE_OF_METRIC = {m: t for t, m in APPEND_ONLY.items()}
-# The stage whose output an update stage applies.
-FEEDS = {"receive_small": "sync_handheld", "apply_picking": "sync_picking"}
 
 
 @dataclass
@@ -76,15 +76,14 @@ def _counts(stage: str, parts: dict[str, DataFrame | None], step: int = 0) -> Da
             F.lit(stage).alias("stage"), F.lit(metric).alias("metric"), "n")
         rows = r if rows is None else rows.unionByName(r)
     agg = [F.coalesce(F.sum(F.when(F.col("metric") == m, F.col("n"))), F.lit(0)).cast("bigint").alias(m)
-           for m in ("log_rows", "ledger_rows", "skip_rows")]
+           for m in TABLE_OF_METRIC]
     return rows.groupBy("stage").agg(*agg).select(
         F.lit(step).alias("step"), "stage", F.lit("completed").alias("status"),
-        "log_rows", "ledger_rows", "skip_rows")
+        *TABLE_OF_METRIC)
 
 
-def stage_sync_handheld(t: dict[str, DataFrame], run_ts, caps: dict | None = None) -> tuple[str, dict]:
-    s1 = sync_handheld(t["handheld_submissions"], t["skipped_tags"], run_ts,
-                       limit=(caps or {}).get("submissions"))
+def stage_sync_handheld(t: dict[str, DataFrame], run_ts) -> tuple[str, dict]:
+    s1 = sync_handheld(t["handheld_submissions"], t["skipped_tags"], run_ts)
     new = _appended(s1.log, "small", t["tag_log"])
     t["tag_log"] = t["tag_log"].unionByName(new)
     t["handheld_submissions"] = s1.staging
@@ -92,19 +91,18 @@ def stage_sync_handheld(t: dict[str, DataFrame], run_ts, caps: dict | None = Non
     return "sync_handheld", {"log_rows": new, "skip_rows": s1.skips}
 
 
-def stage_apply(t: dict[str, DataFrame], stage: str, run_ts, caps: dict | None = None
-                ) -> tuple[str, dict]:
+def stage_apply(t: dict[str, DataFrame], stage: str, run_ts) -> tuple[str, dict]:
     r = apply_stage(t["tag_log"], t["tag_inventory"], t["processed_ledger"], t["skipped_tags"],
-                    stage, run_ts, max_rows=(caps or {}).get("rows"))
+                    stage, run_ts, t["applied_rows"])
     t["tag_inventory"] = r.inventory
     t["processed_ledger"] = t["processed_ledger"].unionByName(r.ledger)
     t["skipped_tags"] = t["skipped_tags"].unionByName(r.skips)
-    return stage, {"ledger_rows": r.ledger, "skip_rows": r.skips}
+    t["applied_rows"] = t["applied_rows"].unionByName(r.applied)
+    return stage, {"ledger_rows": r.ledger, "skip_rows": r.skips, "applied_rows": r.applied}
 
 
-def stage_sync_picking(t: dict[str, DataFrame], run_ts, caps: dict | None = None) -> tuple[str, dict]:
-    s4 = sync_picking(t["picking_details"], t["cleaning_tours"], t["skipped_tags"], run_ts,
-                      limit=(caps or {}).get("submissions"))
+def stage_sync_picking(t: dict[str, DataFrame], run_ts) -> tuple[str, dict]:
+    s4 = sync_picking(t["picking_details"], t["cleaning_tours"], t["skipped_tags"], run_ts)
     new = _appended(s4.log, "picking", t["tag_log"])
     t["tag_log"] = t["tag_log"].unionByName(new)
     t["picking_details"] = s4.staging
@@ -114,13 +112,13 @@ def stage_sync_picking(t: dict[str, DataFrame], run_ts, caps: dict | None = None
 
 STAGE_ORDER = [
     ("sync_handheld", stage_sync_handheld, ["tag_log", "handheld_submissions", "skipped_tags"]),
-    ("receive_small", lambda t, ts, caps=None: stage_apply(t, "receive_small", ts, caps),
-     ["tag_inventory", "processed_ledger", "skipped_tags"]),
-    ("receive_large", lambda t, ts, caps=None: stage_apply(t, "receive_large", ts, caps),
-     ["tag_inventory", "processed_ledger", "skipped_tags"]),
+    ("receive_small", lambda t, ts: stage_apply(t, "receive_small", ts),
+     ["tag_inventory", "processed_ledger", "skipped_tags", "applied_rows"]),
+    ("receive_large", lambda t, ts: stage_apply(t, "receive_large", ts),
+     ["tag_inventory", "processed_ledger", "skipped_tags", "applied_rows"]),
     ("sync_picking", stage_sync_picking, ["tag_log", "picking_details", "skipped_tags"]),
-    ("apply_picking", lambda t, ts, caps=None: stage_apply(t, "apply_picking", ts, caps),
-     ["tag_inventory", "processed_ledger", "skipped_tags"]),
+    ("apply_picking", lambda t, ts: stage_apply(t, "apply_picking", ts),
+     ["tag_inventory", "processed_ledger", "skipped_tags", "applied_rows"]),
 ]
 
 
@@ -148,12 +146,12 @@ def run_refresh(spark: SparkSession, source_root: str, target_root: str, run_ts=
 
     See write_refresh. The source tables are only read. Returns the per-stage summary.
     """
-    parts_of = {name: [table_path(source_root, name)] for name in APPEND_ONLY}
+    parts_of = {name: stored_parts(spark, source_root, name) for name in APPEND_ONLY}
     return write_refresh(spark, _state(spark, source_root), target_root, run_ts, parts_of=parts_of)
 
 
 def materialize_stages(spark: SparkSession, tables: dict[str, DataFrame], target_root: str,
-                       run_ts=DEFAULT_RUN_TS, mode: str = "errorifexists", caps: dict | None = None,
+                       run_ts=DEFAULT_RUN_TS, mode: str = "errorifexists",
                        parts_of: dict[str, list[str]] | None = None
                        ) -> tuple[dict[str, DataFrame], DataFrame]:
     """Run the stages in order with write_stages under target_root/stages/<n>_<stage>/.
@@ -173,14 +171,14 @@ def materialize_stages(spark: SparkSession, tables: dict[str, DataFrame], target
             t[name] = read_parts(spark, name, parts_of[name])
     else:
         parts_of = {k: list(v) for k, v in parts_of.items()}
-    rows = write_stages(spark, t, parts_of, f"{root}/stages", run_ts, caps)
+    rows = write_stages(spark, t, parts_of, f"{root}/stages", run_ts)
     spark.createDataFrame(rows, SUMMARY_SCHEMA).write.mode(mode).parquet(
         table_path(root, "stages_summary"))
     return t, spark.read.parquet(table_path(root, "stages_summary"))
 
 
 def write_refresh(spark: SparkSession, tables: dict[str, DataFrame], target_root: str,
-                  run_ts=DEFAULT_RUN_TS, mode: str = "errorifexists", caps: dict | None = None,
+                  run_ts=DEFAULT_RUN_TS, mode: str = "errorifexists",
                   parts_of: dict[str, list[str]] | None = None) -> DataFrame:
     """Run the refresh stage by stage and write every table to `target_root`.
 
@@ -189,11 +187,10 @@ def write_refresh(spark: SparkSession, tables: dict[str, DataFrame], target_root
     tables: the lineage stays short, a lost executor only repeats work of the current stage,
     and no table the run still reads is overwritten. A failing stage raises, which fails the
     refresh. The final tables, cleaning_tours and the per-stage summary land in target_root.
-    `caps` ({"submissions": n, "rows": m}) limits the work of a run as drain_backlog does;
     `parts_of` is as in materialize_stages. Returns the summary.
     """
     root = target_root.rstrip("/")
-    t, summary = materialize_stages(spark, tables, root, run_ts, mode, caps, parts_of)
+    t, summary = materialize_stages(spark, tables, root, run_ts, mode, parts_of)
     for name in STATE_TABLES + ["cleaning_tours"]:
         t[name].write.mode(mode).parquet(table_path(root, name))
     summary.write.mode(mode).parquet(table_path(root, "refresh_summary"))
@@ -201,14 +198,8 @@ def write_refresh(spark: SparkSession, tables: dict[str, DataFrame], target_root
 
 
 
-def read_parts(spark: SparkSession, name: str, paths: list[str]) -> DataFrame:
-    """One table stored as several folders (the base and the rows appended since), one scan."""
-    return spark.read.schema(TABLES[name]).parquet(*paths)
-
-
 def write_stages(spark: SparkSession, t: dict[str, DataFrame], parts_of: dict[str, list[str]],
-                 folder: str, run_ts, caps: dict | None = None, finished: set[str] | None = None
-                 ) -> list[tuple]:
+                 folder: str, run_ts) -> list[tuple]:
     """Run the five stages in order, writing after each only what it changed.
 
     Rows a stage appends to a growing table (log, ledger, skip log) go to a folder of their
@@ -217,19 +208,13 @@ def write_stages(spark: SparkSession, t: dict[str, DataFrame], parts_of: dict[st
     step reads, so a failed run restarts from stored tables, and no run rewrites the history it
     only adds to. `t` and `parts_of` are updated in place.
 
-    With `finished` (a set the caller keeps across runs whose inputs do not grow), a stage joins
-    it once it does nothing while nothing can feed it more work, and is skipped from then on.
-    Returns one (step, stage, status, log_rows, ledger_rows, skip_rows) row per stage.
+    Returns one row of SUMMARY_SCHEMA per stage.
     """
     rows = []
     for i, (stage, fn, changed) in enumerate(STAGE_ORDER):
-        if finished is not None and stage in finished:
-            rows.append((i + 1, stage, "idle", 0, 0, 0))
-            continue
-        feeder_done = finished is not None and (FEEDS.get(stage) is None or FEEDS[stage] in finished)
-        _, parts = fn(t, run_ts, caps)
+        _, parts = fn(t, run_ts)
         step_dir = f"{folder.rstrip('/')}/{i}_{stage}"
-        counts = {"log_rows": 0, "ledger_rows": 0, "skip_rows": 0}
+        counts = dict.fromkeys(TABLE_OF_METRIC, 0)
         for metric, delta in parts.items():
             if delta is None:
                 continue
@@ -246,10 +231,7 @@ def write_stages(spark: SparkSession, t: dict[str, DataFrame], parts_of: dict[st
                 t[name].write.mode("overwrite").parquet(table_path(step_dir, name))
                 parts_of[name] = [table_path(step_dir, name)]
                 t[name] = read_table(spark, step_dir, name)
-        if feeder_done and not (counts["log_rows"] or counts["ledger_rows"]):
-            finished.add(stage)
-        rows.append((i + 1, stage, "completed", counts["log_rows"], counts["ledger_rows"],
-                     counts["skip_rows"]))
+        rows.append((i + 1, stage, "completed", *counts.values()))
     return rows
 
 

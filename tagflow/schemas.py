@@ -83,7 +83,11 @@ PAYLOAD_ENVELOPE = _struct(
     ("commandCode", S), ("hardwareKey", S), ("tagRecNums", S), ("tagRecords", T.ArrayType(S)))
 PAYLOAD_RECORD = _struct(("Epc", S), ("antNo", S), ("Len", S))
 
+# Log rows applied to the inventory that have no log_id, which the ledger can't mark as done.
+APPLIED_ROWS = T.StructType([T.StructField("seq", T.LongType())])
+
 TABLES: dict[str, T.StructType] = {
+    "applied_rows": APPLIED_ROWS,
     "handheld_submissions": HANDHELD_SUBMISSIONS,
     "picking_details": PICKING_DETAILS,
     "cleaning_tours": CLEANING_TOURS,

@@ -7,6 +7,9 @@ distributed writes; a snapshot is never written over a path its own plan still r
 
 from __future__ import annotations
 
+import re
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from tagflow.schemas import TABLES
@@ -29,20 +32,58 @@ def read_table(spark: SparkSession, root: str, name: str,
     return scan_table(spark, table_path(root, name), TABLES[name], columns)
 
 
+def stored(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet table has been written to path. Any other trouble in reading is raised."""
+    try:
+        return bool(spark.read.parquet(path).schema)
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
+
+
+def stored_parts(spark: SparkSession, root: str, name: str) -> list[str]:
+    """The folder that holds a table, as a list; empty before the table is first written."""
+    path = table_path(root, name)
+    return [path] if stored(spark, path) else []
+
+
+def read_parts(spark: SparkSession, name: str, paths: list[str]) -> DataFrame:
+    """One table stored as several folders (the base and the rows appended since), one scan."""
+    if not paths:
+        return spark.createDataFrame([], TABLES[name])
+    return spark.read.schema(TABLES[name]).parquet(*paths)
+
+
+#: Cells are quoted as in RFC 4180: a quote inside a cell is doubled, a backslash is itself.
+SHEET_OPTIONS = {"header": True, "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False,
+                 "ignoreTrailingWhiteSpace": False}
+
+
 def scan_sheet(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a sheet export: the first row is the header and every cell is text.
 
-    Blank cells and short rows arrive as NULL. With a schema, columns are bound by position.
+    Cells may hold line breaks. A sheet has no NULL: every blank cell is ''. With a schema, its
+    columns are found by their exact header names and a missing one is an error.
     """
-    reader = spark.read.option("header", True).option("inferSchema", False)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.csv(path)
+    sheet = (spark.read.options(**SHEET_OPTIONS).option("multiLine", True)
+             .option("inferSchema", False).csv(path))
+    sheet = sheet.fillna("")
+    if schema is None:
+        return sheet
+    missing = [c for c in schema.fieldNames() if c not in sheet.columns]
+    if missing:
+        raise ValueError(f"columns missing from the sheet {path}: {', '.join(missing)}")
+    return sheet.select(*[F.col(f"`{f.name}`").cast(f.dataType) for f in schema.fields])
+
+
+def _plain_path(path: str) -> str:
+    return re.sub(r"^file:/+", "/", path).rstrip("/")
 
 
 def _reads_path(df: DataFrame, path: str) -> bool:
-    target = path.rstrip("/")
-    return any(f.startswith(target) or target in f for f in df.inputFiles())
+    target = _plain_path(path)
+    return any(f == target or f.startswith(target + "/") for f in map(_plain_path, df.inputFiles()))
 
 
 def append_log(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -78,5 +119,4 @@ def sheet_text(df: DataFrame) -> DataFrame:
 
 def export_sheet(df: DataFrame, path: str) -> None:
     """Overwrite a sheet export (CSV with a header row, written even when there are no rows)."""
-    (sheet_text(df).write.mode("overwrite").option("header", True)
-     .option("emptyValue", "").csv(path))
+    sheet_text(df).write.mode("overwrite").options(**SHEET_OPTIONS).csv(path)

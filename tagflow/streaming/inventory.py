@@ -19,10 +19,10 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tagflow.plans.common import Tables
 from tagflow.plans.refresh import (
-    APPEND_ONLY, STATE_TABLES, SUMMARY_SCHEMA, compact, read_parts, write_stages,
+    APPEND_ONLY, STATE_TABLES, SUMMARY_SCHEMA, compact, write_stages,
 )
 from tagflow.schemas import HANDHELD_SUBMISSIONS, PICKING_DETAILS
-from tagflow.sources.tables import table_path
+from tagflow.sources.tables import read_parts, stored, stored_parts, table_path
 from tagflow.streaming.sources import stream_table
 
 _STAGING = {"handheld": ("handheld_submissions", HANDHELD_SUBMISSIONS),
@@ -33,14 +33,6 @@ def _batch_dir(state_root: str, batch_id: int) -> str:
     return f"{state_root.rstrip('/')}/b{batch_id:012d}"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
-
-
 MANIFEST = "_tables"
 
 
@@ -51,12 +43,12 @@ def initial_state(spark: SparkSession, root: str) -> tuple[dict[str, DataFrame],
     state = {k: t[k] for k in STATE_TABLES + ["cleaning_tours"]}
     for name, schema in _STAGING.values():
         state[name] = spark.createDataFrame([], schema)
-    return state, {name: [table_path(root, name)] for name in APPEND_ONLY}
+    return state, {name: stored_parts(spark, root, name) for name in APPEND_ONLY}
 
 
 def _latest_committed(spark: SparkSession, state_root: str) -> int | None:
     pointer = f"{state_root.rstrip('/')}/_latest"
-    if not _exists(spark, pointer):
+    if not stored(spark, pointer):
         return None
     return int(spark.read.parquet(pointer).agg(F.max("batch_id")).first()[0])
 
@@ -77,7 +69,7 @@ def committed_state(spark: SparkSession, root: str, state_root: str, before: int
     """
     latest = _latest_committed(spark, state_root)
     if latest is not None and before is not None and latest >= before:
-        latest = before - 1 if _exists(spark, f"{_batch_dir(state_root, before - 1)}/_committed") else None
+        latest = before - 1 if stored(spark, f"{_batch_dir(state_root, before - 1)}/_committed") else None
     if latest is None or latest < 0:
         return initial_state(spark, root)
     rows = spark.read.parquet(f"{_batch_dir(state_root, latest)}/{MANIFEST}").orderBy(
@@ -85,7 +77,7 @@ def committed_state(spark: SparkSession, root: str, state_root: str, before: int
     parts_of: dict[str, list[str]] = {}
     for r in rows:
         parts_of.setdefault(r["table"], []).append(r["path"])
-    state = {k: read_parts(spark, k, parts_of[k]) for k in STATE_TABLES}
+    state = {k: read_parts(spark, k, parts_of.setdefault(k, [])) for k in STATE_TABLES}
     state["cleaning_tours"] = Tables(spark, root)["cleaning_tours"]
     return state, parts_of
 
@@ -94,11 +86,11 @@ def _apply_batch(root: str, state_root: str, run_ts):
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         out = _batch_dir(state_root, batch_id)
-        if _exists(spark, f"{out}/_committed"):
+        if stored(spark, f"{out}/_committed"):
             _point_to(spark, state_root, batch_id)
             return
         meta = f"{out}/_run_ts"
-        if _exists(spark, meta):
+        if stored(spark, meta):
             ts = spark.read.parquet(meta).first()[0]
         else:
             ts = run_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None).isoformat(sep=" ")

@@ -1,80 +1,69 @@
-"""Capped runs drain the backlog: each run stays within its caps, no work is left, and the
-runs together apply exactly what one uncapped refresh applies."""
+"""The drain leaves the inventory of one refresh, applies every row once and then finds no work."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
-from tagflow.plans import drain
+from oracle import rows_of_spark
+from tagflow.plans import drain, refresh
 from tagflow.plans.common import Tables
-from tagflow.plans.refresh import STATE_TABLES, compact, full_refresh, read_parts
-
-
-@pytest.fixture(scope="module", params=["sf0.001", "odd"])
-def drained(request, spark, data_root, tmp_path_factory):
-    root = os.path.join(data_root, request.param)
-    if not os.path.isdir(root):
-        pytest.skip(f"{root} missing")
-    out = str(tmp_path_factory.mktemp("drain") / "runs")
-    tables, summary = drain.drain_backlog(spark, root, out, submissions=10, rows=100)
-    return root, tables, summary
-
-
-def test_no_work_is_left(drained):
-    _, tables, _ = drained
-    assert drain.remaining_work(tables) == 0
-
-
-def test_runs_stay_within_caps(drained):
-    _, _, summary = drained
-    per_run = summary.groupBy("run", "stage").agg(F.sum("ledger_rows").alias("ledger"))
-    # a run applies at most 100 rows per stage unless one submission alone is larger
-    assert per_run.filter(F.col("ledger") > 100).count() == 0
-
-
-def test_idle_stages_stay_idle(drained):
-    _, _, summary = drained
-    rows = summary.select("run", "stage", "status").collect()
-    first_idle = {}
-    for r in sorted(rows):
-        if r.status == "idle":
-            first_idle.setdefault(r.stage, r.run)
-    for r in rows:
-        if r.stage in first_idle and r.run > first_idle[r.stage]:
-            assert r.status == "idle"
-    last = max(r.run for r in rows)
-    done = summary.filter(F.col("run") == last).agg(
-        F.sum(F.col("log_rows") + F.col("ledger_rows"))).first()[0]
-    assert done == 0
-
-
-def test_same_rows_applied_as_one_uncapped_refresh(spark, drained):
-    root, tables, _ = drained
-    tb = Tables(spark, root)
-    whole = full_refresh(spark, {k: tb[k] for k in STATE_TABLES + ["cleaning_tours"]}).tables
-    ledger_key = ["log_id", "rfid_id", "log_type"]
-    skip_key = ["log_type", "log_id", "rfid_id", "reason"]
-    for name, key in (("processed_ledger", ledger_key), ("skipped_tags", skip_key)):
-        got = tables[name].select(*key).distinct()
-        want = whole[name].select(*key).distinct()
-        assert got.exceptAll(want).count() == 0, name
-        assert want.exceptAll(got).count() == 0, name
-    log_key = ["log_kind", "log_id", "rfid_id", "warehouse_name", "listing_id"]
-    got = tables["tag_log"].groupBy(*log_key).count()
-    want = whole["tag_log"].groupBy(*log_key).count()
-    assert got.exceptAll(want).count() == 0
-    assert want.exceptAll(got).count() == 0
+from tagflow.schemas import TABLES
+from tagflow.sources.tables import read_parts, table_path
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_drain_equals_one_refresh(spark, data_root, tmp_path, name):
+    root = os.path.join(data_root, name)
+    tables, summary = drain.drain_backlog(spark, root, str(tmp_path / "runs"))
+    want = refresh.full_inventory_refresh(spark, root)
+    assert rows_of_spark(tables["tag_inventory"]) == rows_of_spark(want)
+    last = summary.agg(F.max("run")).first()[0]
+    work = F.col("log_rows") + F.col("ledger_rows") + F.col("applied_rows")
+    assert last == 1 and summary.filter((F.col("run") == last) & (work > 0)).count() == 0
+
+
+def made_up_tables(spark, root):
+    """Two tags without log ids and a session closed twice, made up for the test."""
+    day = dt.datetime(2026, 3, 1)
+    rows = {
+        "tag_log": [(i, 0, "small", None, "A", f"wh{i}", "L1", "AppSheet", None,
+                     day + dt.timedelta(days=i), False) for i in (1, 2)],
+        "picking_details": [(1, "p1", "c1", "END", "B,C", False, False),
+                            (2, "p2", "c1", "END", "D,E", False, False)],
+        "cleaning_tours": [(1, "c1", "L9", "room")],
+        "tag_inventory": [(t, "initial", None, None, None, None, None) for t in "ABCDE"],
+    }
+    for name in [*refresh.STATE_TABLES, "cleaning_tours"]:
+        if name != "applied_rows":
+            spark.createDataFrame(rows.get(name, []), TABLES[name]).write.parquet(
+                table_path(root, name))
+
+
+def test_rows_without_ids_and_twice_closed_sessions_are_applied_once(spark, tmp_path):
+    root, first, second = (str(tmp_path / x) for x in ("tables", "first", "second"))
+    made_up_tables(spark, root)
+    tables, _ = drain.drain_backlog(spark, root, str(tmp_path / "runs"))
+    got = {r.rfid_id: (r.status, r.wh_name) for r in tables["tag_inventory"].collect()}
+    assert got == {"A": ("receiving", "wh2")} | dict.fromkeys("BCDE", ("Picking", "room"))
+    refresh.run_refresh(spark, root, first)
+    newer = Tables(spark, first)["tag_inventory"].withColumn("wh_name", F.lit("newer"))
+    newer.write.parquet(table_path(second, "tag_inventory"))
+    t = refresh._state(spark, first) | {"tag_inventory": Tables(spark, second)["tag_inventory"]}
+    again = refresh.full_refresh(spark, t).tables["tag_inventory"]
+    assert {r.wh_name for r in again.collect()} == {"newer"}
 
 
 def test_compaction_keeps_every_row(spark, sf001, tmp_path):
     log = os.path.join(sf001, "tag_log.parquet")
-    parts_of = {"tag_log": [log, log], "processed_ledger": [os.path.join(sf001, "processed_ledger.parquet")],
+    parts_of = {"tag_log": [log, log], "applied_rows": [],
+                "processed_ledger": [os.path.join(sf001, "processed_ledger.parquet")],
                 "skipped_tags": [os.path.join(sf001, "skipped_tags.parquet")]}
     before = read_parts(spark, "tag_log", parts_of["tag_log"]).groupBy("seq").count()
-    compact(spark, parts_of, str(tmp_path / "compacted"), max_parts=1)
+    refresh.compact(spark, parts_of, str(tmp_path / "compacted"), max_parts=1)
     assert len(parts_of["tag_log"]) == 1 and parts_of["tag_log"][0] != log
     assert parts_of["processed_ledger"][0].startswith(sf001)
     after = read_parts(spark, "tag_log", parts_of["tag_log"]).groupBy("seq").count()

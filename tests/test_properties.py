@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from hypothesis import HealthCheck, given, settings, strategies as st
 from pyspark.sql import functions as F
 
@@ -17,9 +18,10 @@ from tagflow.sources.tables import read_table
 RUN = "2026-07-05 00:00:00"
 
 
-def test_second_refresh_changes_no_table(spark, sf001, tmp_path):
+@pytest.mark.parametrize("name", ["sf0.001", "sf0.01", "odd"])
+def test_second_refresh_changes_no_table(spark, data_root, tmp_path, name):
     first, second = str(tmp_path / "first"), str(tmp_path / "second")
-    refresh.run_refresh(spark, sf001, first, RUN)
+    refresh.run_refresh(spark, os.path.join(data_root, name), first, RUN)
     refresh.run_refresh(spark, first, second, RUN)
     for name in refresh.STATE_TABLES:
         a = rows_of_spark(read_table(spark, first, name))
