@@ -6,6 +6,7 @@ the place with the smallest hash inside a string is its trigger, so equal string
 triggers wherever they occur. The strings that follow one another with the same trigger form a
 phrase.
 
+0. A document whose whole text occurs before is removable as it is, and takes no further part.
 1. Documents lie in blocks; each block asks, with sorted arrays of triggers, which of them occur
    in more than one document. Phrases with other triggers can't repeat and are dropped.
 2. Equal phrases are found by grouping. Each repeats whole, except in its first document: these
@@ -150,21 +151,24 @@ def covered_suffixes(rows: pd.DataFrame) -> pd.DataFrame:
 
 def repeated_ranges(found: DataFrame) -> DataFrame:
     """Removable byte ranges (doc_id, start, stop) of the documents; they may overlap."""
-    key = [F.xxhash64("phrase").alias("key"), F.xxhash64(F.lit(1), "phrase").alias("key_too")]
-    places = found.select("doc_id", "start", F.octet_length("phrase").alias("size"), *key)
-    first = places.groupBy("key", "key_too").agg(F.min("doc_id").alias("first_id"))
-    whole = (places.join(first, ["key", "key_too"]).filter(F.col("doc_id") > F.col("first_id"))
+    places = stored(found.select(
+        "doc_id", "start", "trigger", F.octet_length("phrase").alias("size"),
+        F.xxhash64("phrase").alias("key"), F.xxhash64(F.lit(1), "phrase").alias("key_too")),
+        "phrase-places")
+    first = (places.groupBy("key", "key_too")
+             .agg(F.min("doc_id").alias("first_id"), F.first("trigger").alias("trigger")))
+    whole = (places.join(first.drop("trigger"), ["key", "key_too"])
+             .filter(F.col("doc_id") > F.col("first_id"))
              .select("doc_id", "start", (F.col("start") + F.col("size")).alias("stop")))
-    dictionary = (found.withColumns({"key": key[0], "key_too": key[1]})
-                  .join(first, ["key", "key_too"]).filter(F.col("doc_id") == F.col("first_id"))
-                  .select("trigger", "doc_id", "start", "phrase"))
-    crowds = (dictionary.groupBy("trigger").agg(F.count("*").alias("n")).filter(F.col("n") > 1)
+    crowds = (first.groupBy("trigger").agg(F.count("*").alias("n")).filter(F.col("n") > 1)
               .select("trigger", F.ceil(F.col("n") / PART_PHRASES).cast("int").alias("parts")))
+    repeats = whole.select("doc_id", "start")
+    dictionary = found.join(crowds, "trigger").join(repeats, ["doc_id", "start"], "left_anti")
     strings = F.sequence(F.lit(1), F.octet_length("phrase") - LENGTH + 1)
     parts = F.when(F.col("parts") == 1, F.array(F.lit(0))).otherwise(F.array_distinct(F.transform(
         strings, lambda i: F.pmod(F.xxhash64(F.substring("phrase", i, F.lit(LENGTH))),
                                   F.col("parts")).cast("int"))))
-    met = (dictionary.join(crowds, "trigger").withColumn("part", F.explode(parts))
+    met = (dictionary.withColumn("part", F.explode(parts))
            .select("trigger", "part", "doc_id", "start", "phrase"))
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -196,9 +200,15 @@ def drop_repeated_text(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     names one document: rows that repeat an id together with its text get equal results.
     """
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    found = stored(repeated_phrases(docs.filter(F.octet_length("text") >= LENGTH), block_bytes),
-                   "phrases")
-    ranges = stored(repeated_ranges(found).groupBy("doc_id").agg(
+    long = docs.filter(F.octet_length("text") >= LENGTH)
+    texts = stored(long.select("doc_id", F.sha2("text", 256).alias("digest"),
+                               F.octet_length("text").cast("long").alias("stop")), "texts")
+    first = texts.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
+    copies = stored(texts.join(first, "digest").filter(F.col("doc_id") > F.col("first_id"))
+                    .select("doc_id", F.lit(0).cast("long").alias("start"), "stop"), "copies")
+    found = stored(repeated_phrases(long.join(copies.select("doc_id"), "doc_id", "left_anti"),
+                                    block_bytes), "phrases")
+    ranges = stored(repeated_ranges(found).unionByName(copies).groupBy("doc_id").agg(
         F.array_sort(F.collect_set(F.struct("start", "stop"))).alias("ranges")), "ranges")
 
     @pandas_udf("removed array<struct<start: long, stop: long>>, kept binary")
