@@ -51,6 +51,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "assign_submission_ids": audit.assign_submission_ids,
     "parse_entry_dates": stock.parse_entry_dates,
     "skip_reason_summary": audit.skip_reason_summary,
+    "stage_run_history": audit.stage_run_history,
     "inventory_log_drift": audit.inventory_log_drift,
     "distinct_tags_per_reader_day_approx": reader_reports.distinct_tags_per_reader_day_approx,
     "read_burst_quantiles_approx": reader_reports.read_burst_quantiles_approx,

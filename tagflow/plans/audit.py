@@ -304,3 +304,12 @@ def pending_backlog_by_stage(spark: SparkSession, root: str) -> DataFrame:
     all_stages = spark.createDataFrame([(s,) for s in stages], "stage string")
     return all_stages.join(counts, "stage", "left").select(
         "stage", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"))
+
+
+def stage_run_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each stage of each refresh run as its latest summary tells it, with the attempts made."""
+    rows = Tables(spark, root)["refresh_summaries"]
+    told = F.struct("status", "pending", "updated", "skipped")
+    return rows.groupBy("run_ts", "stage").agg(
+        F.max_by(told, "seq").alias("told"), F.count(F.lit(1)).alias("attempts")).select(
+        "run_ts", "stage", "told.*", "attempts")

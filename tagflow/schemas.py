@@ -86,7 +86,14 @@ PAYLOAD_RECORD = _struct(("Epc", S), ("antNo", S), ("Len", S))
 # Log rows applied to the inventory that have no log_id, which the ledger can't mark as done.
 APPLIED_ROWS = T.StructType([T.StructField("seq", T.LongType())])
 
+REFRESH_SUMMARIES = T.StructType([
+    T.StructField("seq", T.LongType()), T.StructField("run_ts", T.TimestampType()),
+    T.StructField("stage", T.StringType()), T.StructField("status", T.StringType()),
+    T.StructField("pending", T.LongType()), T.StructField("updated", T.LongType()),
+    T.StructField("skipped", T.LongType())])
+
 TABLES: dict[str, T.StructType] = {
+    "refresh_summaries": REFRESH_SUMMARIES,
     "applied_rows": APPLIED_ROWS,
     "handheld_submissions": HANDHELD_SUBMISSIONS,
     "picking_details": PICKING_DETAILS,
