@@ -137,7 +137,8 @@ def identify_language(docs: DataFrame, profile: dict[str, list],
         for texts in batches:
             yield pd.DataFrame([scorer.text(t) for t in texts], columns=["lang_pred", "score"])
 
-    return predict(F.col(text_col))
+    # A filter on the result would otherwise be pushed below it and predict a second time.
+    return predict.asNondeterministic()(F.col(text_col))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
