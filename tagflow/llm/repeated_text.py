@@ -6,15 +6,18 @@ the place with the smallest hash inside a string is its trigger, so equal string
 triggers wherever they occur. The strings that follow one another with the same trigger form a
 phrase.
 
+Documents lie in blocks, which keep their texts throughout; only short messages travel.
+
 0. A document whose whole text occurs before is removable as it is, and takes no further part.
-1. Documents lie in blocks; each block asks, with sorted arrays of triggers, which of them occur
-   in more than one document. Phrases with other triggers can't repeat and are dropped.
-2. Equal phrases are found by grouping. Each repeats whole, except in its first document: these
-   first phrases are the dictionary.
+1. Each block asks, with sorted arrays of shortened triggers, which of them occur in more than one
+   document. Phrases with other triggers can't repeat and go nowhere.
+2. The other phrases meet by trigger, sorted. Equal phrases repeat whole, except in their first
+   document: these first phrases are the dictionary.
 3. Strings may also be shared by phrases that differ. The suffixes of the dictionary's phrases,
    cut after 50 bytes, are sorted; neighbours in this order that are equal belong together, and
-   all but those of the smallest document are removable. Phrases meet by trigger; triggers with
-   very many different phrases are dealt into parts by the strings they hold.
+   all but those of the smallest document are removable. Triggers with very many phrases are
+   dealt into parts by the strings they hold.
+4. The removable ranges return to the blocks, which cut them out.
 """
 
 from __future__ import annotations
@@ -25,17 +28,18 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.functions import pandas_udf
 
-from tagflow.llm.lm_scoring import BLOCK_BYTES, mixed, shard_edges
+from tagflow.llm.lm_scoring import BLOCK_BYTES, mixed
 from tagflow.llm.tables import read_table, stored
 
 LENGTH = 50
 TRIGGER = 16
-PART_PHRASES = 4096
-BATCH_BYTES = 8 << 20
+PART_PHRASES = 1 << 14
+BATCH_BYTES = 4 << 20
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
+_RANGES = "block int, row int, start int, stop int"
 
 
 def _running_min(values: np.ndarray, width: int) -> np.ndarray:
@@ -76,119 +80,203 @@ def _joined(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     texts = pc.fill_null(texts.combine_chunks(), "").cast(pa.large_binary())
     size = np.asarray(pc.binary_length(texts)).astype(np.int64)
     raw = np.frombuffer(b"".join(texts.to_pylist()), np.uint8)
-    return raw, np.repeat(np.arange(len(size)), size), np.r_[0, np.cumsum(size)][:-1]
-
-
-def repeated_phrases(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Phrases (doc_id, start, trigger, phrase) whose trigger occurs in several documents."""
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = shards = size // block_bytes + 1
-    dealt = docs.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int"))
-
-    def ask(table: pa.Table) -> pa.Table:
-        raw, owner, _ = _joined(table["text"])
-        trigger, start, _ = phrases(raw, owner)
-        seen = np.unique(np.rec.fromarrays([trigger, owner[start]]))  # once per document
-        keys, times = np.unique(seen["f0"], return_counts=True)
-        times, edges = np.minimum(times, 2).astype(np.uint8), shard_edges(keys, shards)
-        parts = [(shard, a, b) for shard, (a, b) in enumerate(zip(edges, edges[1:])) if b > a]
-        return pa.table({"block": pa.array([table["block"][0].as_py()] * len(parts), pa.int32()),
-                         "shard": pa.array([p[0] for p in parts], pa.int32()),
+    return raw, np.repeat(np.arange(len(size), dtype=np.int32), size), np.r_[0, np.cumsum(size)]
+
+
+def _log2(counts: np.ndarray) -> np.ndarray:
+    return np.ceil(np.log2(counts)).astype(np.uint8)
+
+
+class _Block:
+    """Texts of a block in an order of their own, and the phrases of those not settled yet.
+
+    `code` holds the distinct triggers, shortened to the shard's number and 32 bits, and `place`
+    the code of each phrase. Two triggers may share a code; their phrases are then compared in
+    vain, with no effect on the result.
+    """
+
+    def __init__(self, texts: pa.Table, copies: np.ndarray, shard_bits: int):
+        self.texts = texts.sort_by("key")
+        self.raw, owner, self.first = _joined(self.texts["text"])
+        self.copied = np.isin(np.asarray(self.texts["key"]), copies)
+        known = np.asarray(pc.is_valid(self.texts["doc_id"]))
+        trigger, start, size = phrases(self.raw, owner)
+        open_ = (known & ~self.copied)[owner[start]]
+        self.trigger, self.start, self.size = trigger[open_], start[open_], size[open_]
+        self.row = owner[self.start]
+        self.code, self.place = np.unique(self.trigger >> np.uint64(32 - shard_bits),
+                                          return_inverse=True)
+
+
+def _copied(messages: pa.Table) -> np.ndarray:
+    """Keys of the copied texts among a block's messages."""
+    keys = messages.filter(pc.equal(messages["shard"], -1))["data"].to_pylist()
+    return np.frombuffer(b"".join(keys), ">i8")
+
+
+def repeat_candidates(dealt: DataFrame, copies: DataFrame, shard_bits: int) -> DataFrame:
+    """Phrases whose trigger occurs in several documents, with the part in which they meet.
+
+    Ranges that a block can settle by itself are rows without a phrase: copied texts, and
+    phrases that a smaller document of the block has as well.
+    """
+    shards = 1 << shard_bits
+
+    def ask(texts: pa.Table, messages: pa.Table) -> pa.Table:
+        block = _Block(texts, _copied(messages), shard_bits)
+        order = np.argsort(block.place, kind="stable")
+        count = np.bincount(block.place, minlength=len(block.code))
+        stop = np.cumsum(count)
+        several = block.row[order[stop - count]] != block.row[order[stop - 1]]
+        notes = 2 * _log2(count) + several.astype(np.uint8)
+        edges = np.searchsorted(block.code >> np.uint64(32), np.arange(shards + 1, dtype="<u8"))
+        keys = block.code.astype("<u4")
+        parts = [(i, a, b) for i, (a, b) in enumerate(zip(edges, edges[1:])) if b > a]
+        return pa.table({"block": pa.array([texts["block"][0].as_py()] * len(parts), pa.int32()),
+                         "shard": pa.array([i for i, _, _ in parts], pa.int32()),
                          "keys": pa.array([keys[a:b].tobytes() for _, a, b in parts], pa.binary()),
-                         "times": pa.array([times[a:b].tobytes() for _, a, b in parts],
+                         "notes": pa.array([notes[a:b].tobytes() for _, a, b in parts],
                                            pa.binary())})
 
     def reply(table: pa.Table) -> pa.Table:
-        keys = [np.frombuffer(k, "<u8") for k in table["keys"].to_pylist()]
-        times = np.frombuffer(b"".join(table["times"].to_pylist()), np.uint8)
-        known, place = np.unique(np.concatenate(keys), return_inverse=True)
-        shared = np.bincount(place, times, len(known)) > 1
-        mine = np.split(shared[place], np.cumsum([len(k) for k in keys])[:-1])
-        return pa.table({"block": table["block"],
-                         "keys": [k[m].tobytes() for k, m in zip(keys, mine)]})
-
-    def choose(table: pa.Table, replies: pa.Table) -> pa.Table:
-        raw, owner, first = _joined(table["text"])
-        trigger, start, length = phrases(raw, owner)
-        shared = np.frombuffer(b"".join(replies["keys"].to_pylist()), "<u8")
-        chosen = np.isin(trigger, shared)
-        trigger, start, length = trigger[chosen], start[chosen], length[chosen]
-        text = raw.tobytes()
-        return pa.table({
-            "doc_id": table["doc_id"].combine_chunks().take(pa.array(owner[start])),
-            "start": start - first[owner[start]], "trigger": trigger.view("<i8"),
-            "phrase": pa.array([text[a:a + n] for a, n in zip(start.tolist(), length.tolist())],
-                               pa.binary())})
-
-    replies = dealt.groupBy("block").applyInArrow(
-        ask, "block int, shard int, keys binary, times binary").groupBy("shard").applyInArrow(
-        reply, "block int, keys binary")
-    return dealt.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(
-        choose, "doc_id long, start long, trigger long, phrase binary")
+        keys = [np.frombuffer(k, "<u4") for k in table["keys"].to_pylist()]
+        notes = np.frombuffer(b"".join(table["notes"].to_pylist()), np.uint8)
+        _, place = np.unique(np.concatenate(keys), return_inverse=True)
+        shared = (np.bincount(place) > 1) | (np.bincount(place, notes & 1) > 0)
+        parts = np.ceil(np.bincount(place, np.ldexp(1.0, notes >> 1)) / PART_PHRASES)
+        answer = np.where(shared, 1 + _log2(parts), 0).astype(np.uint8)[place]
+        mine = np.split(answer, np.cumsum([len(k) for k in keys])[:-1])
+        return pa.table({"block": table["block"], "shard": table["shard"],
+                         "data": pa.array([m.tobytes() for m in mine], pa.binary())})
+
+    def choose(texts: pa.Table, messages: pa.Table) -> pa.Table:
+        block = _Block(texts, _copied(messages), shard_bits)
+        answers = messages.filter(pc.greater_equal(messages["shard"], 0)).sort_by("shard")
+        level = np.frombuffer(b"".join(answers["data"].to_pylist()), np.uint8)[block.place]
+        chosen = np.flatnonzero(level)
+        text, begin, size = block.raw.tobytes(), block.start[chosen], block.size[chosen]
+        row = block.row[chosen]
+        found = pd.DataFrame({
+            "doc_id": np.asarray(block.texts["doc_id"].fill_null(0))[row], "row": row,
+            "start": begin - block.first[row], "stop": begin - block.first[row] + size,
+            "trigger": block.trigger[chosen].view("<i8"), "parts": 1 << (level[chosen] - 1),
+            "phrase": [text[a:a + n] for a, n in zip(begin.tolist(), size.tolist())]})
+        repeat = found["doc_id"] > found.groupby("phrase")["doc_id"].transform("min")
+        copied = np.flatnonzero(block.copied)
+        settled = pd.concat([_merged(found[repeat]), pd.DataFrame({
+            "row": copied, "start": 0, "stop": np.diff(block.first)[copied]})])
+        found = found[~repeat]
+        found["part"] = [_parts(p, n) for p, n in zip(found["phrase"], found["parts"])]
+        rows = pd.concat([found.explode("part"), settled.assign(
+            doc_id=0, trigger=settled["row"], part=0, phrase=None)])
+        return pa.Table.from_pandas(rows.assign(block=texts["block"][0].as_py()), pa.schema([
+            ("trigger", pa.int64()), ("part", pa.int32()), ("phrase", pa.binary()),
+            ("doc_id", pa.int64()), ("block", pa.int32()), ("row", pa.int32()),
+            ("start", pa.int32()), ("stop", pa.int32())]), preserve_index=False)
+
+    asked = dealt.groupBy("block").cogroup(copies.groupBy("block")).applyInArrow(
+        ask, "block int, shard int, keys binary, notes binary")
+    replies = asked.groupBy("shard").applyInArrow(reply, "block int, shard int, data binary")
+    return dealt.groupBy("block").cogroup(replies.unionByName(copies).groupBy("block")).applyInArrow(
+        choose, f"trigger long, part int, phrase binary, doc_id long, {_RANGES}")
+
+
+def _parts(phrase: bytes, parts: int) -> list[int]:
+    """Parts in which the strings of a phrase meet their equals."""
+    if parts == 1:
+        return [0]
+    return list({xxhash.xxh64_intdigest(phrase[i:i + LENGTH]) % int(parts)
+                 for i in range(len(phrase) - LENGTH + 1)})
+
+
+def _merged(ranges: pd.DataFrame) -> pd.DataFrame:
+    """Ranges (row, start, stop) in ascending order, those that touch joined."""
+    row, start, stop = (ranges[c].to_numpy() for c in ("row", "start", "stop"))
+    new = np.r_[True, (row[1:] != row[:-1]) | (start[1:] > stop[:-1])][:len(row)]
+    return pd.DataFrame({"row": row[new], "start": start[new],
+                         "stop": stop[np.r_[new[1:], True][:len(row)]]})
 
 
 def covered_suffixes(rows: pd.DataFrame) -> pd.DataFrame:
     """Strings of the phrases that also start in a phrase of a smaller document, as ranges."""
+    rows = rows[rows.duplicated(["trigger", "part"], keep=False)]
+    if rows.empty:
+        return rows[["block", "row", "start", "stop"]]
     size = rows["phrase"].str.len().to_numpy()
     raw = np.frombuffer(b"".join(rows["phrase"]), np.uint8)
     strings = np.lib.stride_tricks.sliding_window_view(raw, LENGTH)
     count = size - LENGTH + 1
-    row = np.repeat(np.arange(len(rows)), count)
-    offset = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
-    at = (np.cumsum(size) - size)[row] + offset
+    phrase = np.repeat(np.arange(len(rows)), count)
+    offset = np.arange(len(phrase)) - np.repeat(np.cumsum(count) - count, count)
+    at = (np.cumsum(size) - size)[phrase] + offset
     suffix = np.ascontiguousarray(strings[at]).view(f"V{LENGTH}").ravel()
     _, group = np.unique(suffix, return_inverse=True)
-    doc = rows["doc_id"].to_numpy()[row]
+    doc = rows["doc_id"].to_numpy()[phrase]
     smallest = np.full(group.max() + 1, np.iinfo(np.int64).max)
     np.minimum.at(smallest, group, doc)
     hit = np.flatnonzero(smallest[group] < doc)
-    begins = np.r_[True, (np.diff(hit) > 1) | (np.diff(row[hit]) > 0)][:len(hit)]
+    begins = np.r_[True, (np.diff(hit) > 1) | (np.diff(phrase[hit]) > 0)][:len(hit)]
     first, last = hit[begins], hit[np.r_[begins[1:], True][:len(hit)]]
-    start = rows["start"].to_numpy()
-    return pd.DataFrame({"doc_id": doc[first], "start": start[row[first]] + offset[first],
-                         "stop": start[row[last]] + offset[last] + LENGTH})
-
-
-def repeated_ranges(found: DataFrame) -> DataFrame:
-    """Removable byte ranges (doc_id, start, stop) of the documents; they may overlap."""
-    places = stored(found.select(
-        "doc_id", "start", "trigger", F.octet_length("phrase").alias("size"),
-        F.xxhash64("phrase").alias("key"), F.xxhash64(F.lit(1), "phrase").alias("key_too")),
-        "phrase-places")
-    first = (places.groupBy("key", "key_too")
-             .agg(F.min("doc_id").alias("first_id"), F.first("trigger").alias("trigger")))
-    whole = (places.join(first.drop("trigger"), ["key", "key_too"])
-             .filter(F.col("doc_id") > F.col("first_id"))
-             .select("doc_id", "start", (F.col("start") + F.col("size")).alias("stop")))
-    crowds = (first.groupBy("trigger").agg(F.count("*").alias("n")).filter(F.col("n") > 1)
-              .select("trigger", F.ceil(F.col("n") / PART_PHRASES).cast("int").alias("parts")))
-    repeats = whole.select("doc_id", "start")
-    dictionary = found.join(crowds, "trigger").join(repeats, ["doc_id", "start"], "left_anti")
-    strings = F.sequence(F.lit(1), F.octet_length("phrase") - LENGTH + 1)
-    parts = F.when(F.col("parts") == 1, F.array(F.lit(0))).otherwise(F.array_distinct(F.transform(
-        strings, lambda i: F.pmod(F.xxhash64(F.substring("phrase", i, F.lit(LENGTH))),
-                                  F.col("parts")).cast("int"))))
-    met = (dictionary.withColumn("part", F.explode(parts))
-           .select("trigger", "part", "doc_id", "start", "phrase"))
+    found = rows.iloc[phrase[first]]
+    return found[["block", "row"]].assign(start=found["start"] + offset[first],
+                                          stop=found["start"] + offset[last] + LENGTH)
+
+
+def repeated_ranges(candidates: DataFrame) -> DataFrame:
+    """Removable byte ranges (block, row, start, stop) of the texts; they may overlap."""
+    ranges = ["block", "row", "start", "stop"]
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held: list[pd.DataFrame] = []
+        held, lead = pd.DataFrame(), pd.DataFrame()
         for rows in batches:
-            held.append(rows)
-            if sum(int(h["phrase"].str.len().sum()) for h in held) < BATCH_BYTES:
+            settled = rows["phrase"].isna()
+            yield rows.loc[settled, ranges]
+            rows = pd.concat([lead, rows[~settled]], ignore_index=True)
+            if rows.empty:
                 continue
-            rows = pd.concat(held, ignore_index=True)
-            last = ((rows["trigger"] == rows["trigger"].iloc[-1])
-                    & (rows["part"] == rows["part"].iloc[-1])).to_numpy()
-            held = [rows[last]]
-            if not last.all():
-                yield covered_suffixes(rows[~last])
-        if held and len(held[0]):
-            yield covered_suffixes(pd.concat(held, ignore_index=True))
-
-    partial = (met.repartition("trigger", "part").sortWithinPartitions("trigger", "part")
-               .mapInPandas(compare, "doc_id long, start long, stop long"))
-    return whole.unionByName(partial)
+            key = rows[["trigger", "part", "phrase"]]
+            new = (key != key.shift()).any(axis=1).to_numpy()
+            first = np.maximum.accumulate(np.where(new, np.arange(len(rows)), 0))
+            doc = rows["doc_id"].to_numpy()
+            repeat = doc > doc[first]
+            yield rows.loc[repeat, ranges]
+            held = pd.concat([held, rows[~repeat].iloc[len(lead):]], ignore_index=True)
+            lead = rows.iloc[[first[-1]]]
+            if held["phrase"].str.len().sum() >= BATCH_BYTES:
+                last = (held[["trigger", "part"]] == held[["trigger", "part"]].iloc[-1]).all(axis=1)
+                yield covered_suffixes(held[~last])
+                held = held[last]
+        if len(held):
+            yield covered_suffixes(held)
+
+    return (candidates.repartition("trigger", "part")
+            .sortWithinPartitions("trigger", "part", "phrase", "doc_id")
+            .mapInPandas(compare, _RANGES))
+
+
+def _cut(texts: pa.Table, ranges: pa.Table) -> pa.Table:
+    """The texts of a block without the ranges."""
+    texts = texts.sort_by("key")
+    raw, owner, first = _joined(texts["text"])
+    begin = first[np.asarray(ranges["row"])]
+    depth = np.zeros(len(raw) + 1, np.int32)
+    np.add.at(depth, begin + np.asarray(ranges["start"]), 1)
+    np.add.at(depth, begin + np.asarray(ranges["stop"]), -1)
+    out = np.cumsum(depth[:-1]) > 0
+    edge = np.r_[True, owner[1:] != owner[:-1]][:len(raw)]  # a text's first byte
+    start = np.flatnonzero(out & (edge | ~np.r_[False, out[:-1]][:len(raw)]))
+    stop = np.flatnonzero(out & np.r_[edge[1:] | ~out[1:], True][:len(raw)]) + 1
+    row = owner[start]
+
+    def offsets(rows: np.ndarray) -> np.ndarray:
+        return np.r_[0, np.cumsum(np.bincount(rows, minlength=len(texts)))].astype(np.int32)
+
+    spans = pa.StructArray.from_arrays([pa.array(start - first[row]), pa.array(stop - first[row])],
+                                       ["start", "stop"])
+    kept = pa.Array.from_buffers(pa.binary(), len(texts), [
+        None, pa.py_buffer(offsets(owner[~out])), pa.py_buffer(raw[~out].tobytes())])
+    return pa.table({"doc_id": texts["doc_id"], "n_bytes": np.diff(first),
+                     "removed": pa.ListArray.from_arrays(offsets(row), spans), "kept": kept})
 
 
 def drop_repeated_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -196,42 +284,24 @@ def drop_repeated_text(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """Every document without the bytes that repeat from documents with smaller ids.
 
     Returns doc_id, n_bytes, removed (array of struct<start, stop>, maximal byte ranges) and kept
-    (binary, the remaining bytes; a cut may fall inside a character). A NULL text is empty. An id
-    names one document: rows that repeat an id together with its text get equal results.
+    (binary, the remaining bytes; a cut may fall inside a character). A NULL text is empty. Rows
+    that repeat an id together with its text get equal results; texts that share an id don't
+    remove each other. A document without an id stays whole and removes nothing elsewhere.
     """
-    docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    long = docs.filter(F.octet_length("text") >= LENGTH)
-    texts = stored(long.select("doc_id", F.sha2("text", 256).alias("digest"),
-                               F.octet_length("text").cast("long").alias("stop")), "texts")
+    docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    blocks = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes + 1
+    dealt = (docs.withColumn("key", F.xxhash64("doc_id", "text"))
+             .withColumn("block", F.pmod("key", F.lit(blocks)).cast("int")))
+    texts = stored(dealt.filter((F.octet_length("text") >= LENGTH) & F.col("doc_id").isNotNull())
+                   .select("doc_id", "key", "block", F.sha2("text", 256).alias("digest")), "texts")
     first = texts.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
     copies = stored(texts.join(first, "digest").filter(F.col("doc_id") > F.col("first_id"))
-                    .select("doc_id", F.lit(0).cast("long").alias("start"), "stop"), "copies")
-    found = stored(repeated_phrases(long.join(copies.select("doc_id"), "doc_id", "left_anti"),
-                                    block_bytes), "phrases")
-    ranges = stored(repeated_ranges(found).unionByName(copies).groupBy("doc_id").agg(
-        F.array_sort(F.collect_set(F.struct("start", "stop"))).alias("ranges")), "ranges")
-
-    @pandas_udf("removed array<struct<start: long, stop: long>>, kept binary")
-    def cut(texts: pd.Series, ranges: pd.Series) -> pd.DataFrame:
-        removed, kept = [], []
-        for text, spans in zip(texts, ranges):
-            raw, merged, end, parts = (text or "").encode(), [], 0, []
-            for span in spans if spans is not None else ():
-                if merged and span["start"] <= merged[-1]["stop"]:
-                    merged[-1]["stop"] = max(merged[-1]["stop"], span["stop"])
-                else:
-                    merged.append({"start": span["start"], "stop": span["stop"]})
-            for span in merged:
-                parts.append(raw[end:span["start"]])
-                end = span["stop"]
-            removed.append(merged)
-            kept.append(b"".join([*parts, raw[end:]]))
-        return pd.DataFrame({"removed": removed, "kept": kept})
-
-    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
-    return (docs.join(ranges, "doc_id", "left")
-            .select("doc_id", size.alias("n_bytes"), cut("text", "ranges").alias("cut"))
-            .select("doc_id", "n_bytes", "cut.removed", "cut.kept"))
+                    .select("block", F.lit(-1).alias("shard"),
+                            F.unhex(F.lpad(F.hex("key"), 16, "0")).alias("data")), "copies")
+    ranges = repeated_ranges(repeat_candidates(dealt, copies, (blocks - 1).bit_length()))
+    return dealt.groupBy("block").cogroup(ranges.groupBy("block")).applyInArrow(
+        _cut, "doc_id long, n_bytes long, removed array<struct<start: long, stop: long>>, "
+              "kept binary")
 
 
 def repeated_text_report(spark: SparkSession, folder: str) -> DataFrame:
