@@ -15,10 +15,10 @@ import re
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf
 
 from tagflow.llm.tables import read_table
 
@@ -79,27 +79,27 @@ def _tree_bpe(rank_file: bytes) -> TreeBpe:
     return TreeBpe(rank_file)
 
 
-def bpe_functions(vocabulary: str):
-    """(encode, decode) column functions for a rank file of fixed size, read here once.
+def bpe_codes(text: str, vocabulary: str) -> Column:
+    """Column struct<token_ids, decoded> of a text column, for a rank file that is read here once.
 
-    encode turns text (NULL: empty) into the ids packed as little-endian unsigned 32-bit
-    integers; decode turns such a column back into the text's bytes.
+    token_ids are packed as little-endian unsigned 32-bit integers; decoded is what they decode to.
     """
     with open(vocabulary, "rb") as f:
         rank_file = f.read()
 
-    @pandas_udf("binary")
-    def encode(texts: pd.Series) -> pd.Series:
+    @arrow_udf("token_ids binary, decoded binary")
+    def code(texts: pa.Array) -> pa.Array:
         bpe = _tree_bpe(rank_file)
-        return pd.Series([bpe.encode(t or "").tobytes() for t in texts], dtype=object)
+        ids, decoded = [], []
+        for text in texts:
+            found = bpe.encode(text.as_py() or "")
+            ids.append(found.tobytes())
+            decoded.append(bpe.decode(found))
+        return pa.StructArray.from_arrays([pa.array(ids, pa.binary()),
+                                           pa.array(decoded, pa.binary())],
+                                          ["token_ids", "decoded"])
 
-    @pandas_udf("binary")
-    def decode(packed: pd.Series) -> pd.Series:
-        bpe = _tree_bpe(rank_file)
-        return pd.Series([bpe.decode(np.frombuffer(ids or b"", dtype="<u4")) for ids in packed],
-                         dtype=object)
-
-    return encode, decode
+    return code(F.col(text))
 
 
 def encode_documents(docs: DataFrame, vocabulary: str, id_col: str = "doc_id",
@@ -109,11 +109,10 @@ def encode_documents(docs: DataFrame, vocabulary: str, id_col: str = "doc_id",
     Returns the id, the columns listed in `keep`, n_tokens, token_ids (binary, four little-endian
     bytes an id) and decoded (binary). A NULL text is an empty one: no tokens, no bytes.
     """
-    encode, decode = bpe_functions(vocabulary)
-    ids = docs.select(id_col, *(keep or []), encode(F.col(text_col)).alias("token_ids"))
-    return ids.select(*ids.columns[:-1],
-                      (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
-                      "token_ids", decode(F.col("token_ids")).alias("decoded"))
+    coded = docs.select(id_col, *(keep or []), bpe_codes(text_col, vocabulary).alias("_codes"))
+    return coded.select(*coded.columns[:-1],
+                        (F.octet_length("_codes.token_ids") / 4).cast("long").alias("n_tokens"),
+                        "_codes.token_ids", "_codes.decoded")
 
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:

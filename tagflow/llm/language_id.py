@@ -12,12 +12,13 @@ language, so its size has a fixed bound and it can be sent to every task.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf
 
 from tagflow.llm.tables import crc32_remainder, read_table, stored
 
@@ -78,29 +79,32 @@ class Scorer:
 
     def __init__(self, profile: dict[str, list]):
         self.languages = sorted(profile)
-        counts: dict[tuple[int, str], np.ndarray] = {}
+        self.words: dict[str, int] = {}
+        self.grams: dict[str, int] = {}
+        kinds: list[int] = []
+        for kind, entry, _ in chain.from_iterable(profile.values()):
+            if (self.grams if kind else self.words).setdefault(entry, len(kinds)) == len(kinds):
+                kinds.append(kind)
+        counts = np.zeros((len(kinds), len(self.languages)))
         for at, lang in enumerate(self.languages):
             for kind, entry, n in profile[lang]:
-                counts.setdefault((kind, entry), np.zeros(len(self.languages)))[at] = n
+                counts[(self.grams if kind else self.words)[entry], at] = n
         total = np.zeros((LONGEST + 1, len(self.languages)))
-        for (kind, _), n in counts.items():
-            total[kind] += n
-        scores = {key: np.log((n + 0.5) / (total[key[0]] + 1)) for key, n in counts.items()}
-        self.words = {entry: score for (kind, entry), score in scores.items() if kind == 0}
-        self.grams = {entry: score for (kind, entry), score in scores.items() if kind}
+        np.add.at(total, kinds, counts)
+        self.scores = np.log((counts + 0.5) / (total[kinds] + 1))
         self.rows: dict[str, int] = {}
         self.table = np.zeros((self.cached, len(self.languages)))
 
     def word(self, word: str) -> np.ndarray:
         known = self.words.get(word)
         if known is not None:
-            return known
+            return self.scores[known]
         padded = f" {word} "
         for size in range(LONGEST, 0, -1):
             parts = (self.grams.get(padded[i:i + size]) for i in range(len(padded) - size + 1))
             found = [p for p in parts if p is not None]
             if found:
-                return np.mean(found, axis=0)
+                return self.scores[found].mean(axis=0)
         return np.zeros(len(self.languages))
 
     def text(self, text: str | None) -> tuple[str, float]:
@@ -131,11 +135,14 @@ def identify_language(docs: DataFrame, profile: dict[str, list],
     """
     sent = docs.sparkSession.sparkContext.broadcast(profile)
 
-    @pandas_udf("lang_pred string, score double")
-    def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @arrow_udf("lang_pred string, score double")
+    def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scorer = Scorer(sent.value)
         for texts in batches:
-            yield pd.DataFrame([scorer.text(t) for t in texts], columns=["lang_pred", "score"])
+            found = [scorer.text(t.as_py()) for t in texts]
+            yield pa.StructArray.from_arrays(
+                [pa.array([lang for lang, _ in found], pa.string()),
+                 pa.array([score for _, score in found], pa.float64())], ["lang_pred", "score"])
 
     # A filter on the result would otherwise be pushed below it and predict a second time.
     return predict.asNondeterministic()(F.col(text_col))

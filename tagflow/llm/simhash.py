@@ -15,9 +15,10 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf
 
 from tagflow.llm.components import connected_components, smallest_reachable
 from tagflow.llm.tables import read_table, stored
@@ -50,9 +51,9 @@ def text_fingerprint(text: str | None, words: int = SHINGLE_WORDS) -> int:
 
 def fingerprint(text: str = "text", words: int = SHINGLE_WORDS) -> Column:
     """Column of text_fingerprint over a text column."""
-    @pandas_udf("long")
-    def of(texts: pd.Series) -> pd.Series:
-        return pd.Series([text_fingerprint(t, words) for t in texts], dtype="int64")
+    @arrow_udf("long")
+    def of(texts: pa.Array) -> pa.Array:
+        return pa.array([text_fingerprint(t.as_py(), words) for t in texts], pa.int64())
     return of(F.col(text))
 
 
