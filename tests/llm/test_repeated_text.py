@@ -52,3 +52,13 @@ def test_removes_what_direct_lookup_removes(spark, monkeypatch, block_bytes, par
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert repeated_text.drop_repeated_text(docs).count() == 0
+
+
+def test_missing_and_shared_ids(spark):
+    passage = "0123456789" * 6 + "the end"
+    rows = [(None, passage), (2, "x" + passage), (2, "y" + passage), (3, passage), (3, "short")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [(r.doc_id, bytes(r.kept).decode())
+           for r in repeated_text.drop_repeated_text(docs).collect()]
+    assert sorted(got, key=str) == sorted(
+        [(None, passage), (2, "x" + passage), (2, "y" + passage), (3, ""), (3, "short")], key=str)
