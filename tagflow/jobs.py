@@ -1,9 +1,11 @@
 """Every job by name, and a command line to run one and write its result.
 
-    python -m tagflow.jobs NAME TABLES_FOLDER OUTPUT_FOLDER
+    python -m tagflow.jobs NAME TABLES_FOLDER OUTPUT_FOLDER [RUN_TIME]
 
 reads the tables from TABLES_FOLDER (one `<table>.parquet` per table), runs the job with its
-default parameters and writes the result as Parquet to OUTPUT_FOLDER.
+default parameters and writes the result as Parquet to OUTPUT_FOLDER. `run_refresh` and
+`run_stock_sync` write every table they change to OUTPUT_FOLDER instead, each under its own name;
+they take the time of the run, such as "2026-07-05 00:00:00", as a fourth argument.
 """
 
 from __future__ import annotations
@@ -99,14 +101,25 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 }
 
 
+#: Jobs that write the next state of several tables to the output folder themselves.
+WRITERS: dict[str, Callable[..., object]] = {
+    "run_refresh": refresh.run_refresh,
+    "run_stock_sync": stock.run_stock_sync,
+}
+
+
 def main(argv: list[str]) -> int:
-    if len(argv) != 3 or argv[0] not in JOBS:
+    if (len(argv) not in (3, 4) or argv[0] not in JOBS | WRITERS
+            or len(argv) == 4 and argv[0] not in WRITERS):
         print(__doc__)
-        print("jobs:", ", ".join(sorted(JOBS)))
+        print("jobs:", ", ".join(sorted(JOBS | WRITERS)))
         return 2
     from tagflow.session import build_session
-    name, tables, out = argv
+    name, tables, out, *run_ts = argv
     spark = build_session(app_name=f"tagflow-{name}")
+    if name in WRITERS:
+        WRITERS[name](spark, tables, out, *run_ts)
+        return 0
     JOBS[name](spark, tables).write.mode("errorifexists").parquet(out)
     return 0
 

@@ -16,7 +16,7 @@ from tagflow.plans.common import DEFAULT_RUN_TS, Tables
 from tagflow.schemas import (
     ENTRY_ID_COLUMNS, INBOUND_CATEGORIES, OUTBOUND_CATEGORIES, SKU_IDS,
 )
-from tagflow.sources.tables import export_sheet
+from tagflow.sources.tables import export_sheet, table_path
 
 
 @dataclass
@@ -70,6 +70,19 @@ def sync_stock_entries(spark: SparkSession, root: str, run_ts=DEFAULT_RUN_TS) ->
     return sync_stock(t["stock_entries"], t["stock_balances"], run_ts).stock
 
 
+def run_stock_sync(spark: SparkSession, root: str, out: str, run_ts=DEFAULT_RUN_TS) -> None:
+    """Apply the open entries and write the balances, ticked entries and vertical sheet to `out`.
+
+    `out` is a new folder; the tables in `root` stay as they are. Go on from `out`: its entries
+    are ticked, so that a next run adds none of them again.
+    """
+    t = Tables(spark, root)
+    done = sync_stock(t["stock_entries"], t["stock_balances"], run_ts)
+    done.stock.write.parquet(table_path(out, "stock_balances"))
+    done.entries.write.parquet(table_path(out, "stock_entries"))
+    export_sheet(vertical_sheet(t["stock_entries"]), f"{out}/vertical_sheet")
+
+
 def apply_stock_sheet_first_match(spark: SparkSession, root: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
     """Sheet form: only the lowest-seq balance row of each key receives its delta."""
     t = Tables(spark, root)
