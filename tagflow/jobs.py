@@ -3,9 +3,10 @@
     python -m tagflow.jobs NAME TABLES_FOLDER OUTPUT_FOLDER [RUN_TIME]
 
 reads the tables from TABLES_FOLDER (one `<table>.parquet` per table), runs the job with its
-default parameters and writes the result as Parquet to OUTPUT_FOLDER. `run_refresh` and
-`run_stock_sync` write every table they change to OUTPUT_FOLDER instead, each under its own name;
-they take the time of the run, such as "2026-07-05 00:00:00", as a fourth argument.
+default parameters and writes the result as Parquet to OUTPUT_FOLDER. `run_refresh`,
+`run_stock_sync` and `run_skip_expiry` write every table they change to OUTPUT_FOLDER instead,
+each under its own name; they take the time of the run, such as "2026-07-05 00:00:00", as a
+fourth argument.
 """
 
 from __future__ import annotations
@@ -105,6 +106,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 WRITERS: dict[str, Callable[..., object]] = {
     "run_refresh": refresh.run_refresh,
     "run_stock_sync": stock.run_stock_sync,
+    "run_skip_expiry": audit.run_skip_expiry,
 }
 
 

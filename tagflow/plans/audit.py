@@ -14,6 +14,7 @@ from tagflow.plans.common import DEFAULT_RUN_TS, Tables
 from tagflow.schemas import HANDHELD_ID_PREFIX, PICKING_ID_PREFIX
 from tagflow.functions.ids import fill_id
 from tagflow.operators.sequence import prior_chunk_max, with_chunk
+from tagflow.sources.tables import table_path
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[tuple[str, str]], how: str) -> DataFrame:
@@ -93,6 +94,12 @@ def expire_skips(spark: SparkSession, root: str, run_ts=DEFAULT_RUN_TS, days: in
     return s.filter(F.col("logged_at") >= cutoff)
 
 
+def run_skip_expiry(spark: SparkSession, root: str, out: str, run_ts=DEFAULT_RUN_TS,
+                    days: int = 30) -> None:
+    """Write the skip log without expired rows to `out`, a new folder; `root` stays as it is."""
+    expire_skips(spark, root, run_ts, int(days)).write.parquet(table_path(out, "skipped_tags"))
+
+
 def dedupe_skip_log(spark: SparkSession, root: str) -> DataFrame:
     """One row per distinct reject with first and last time logged and the repeat count."""
     s = Tables(spark, root)["skipped_tags"]
