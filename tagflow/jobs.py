@@ -4,7 +4,7 @@
 
 reads the tables from TABLES_FOLDER (one `<table>.parquet` per table), runs the job with its
 default parameters and writes the result as Parquet to OUTPUT_FOLDER. `run_refresh`,
-`run_stock_sync` and `run_skip_expiry` write every table they change to OUTPUT_FOLDER instead,
+`run_stock_sync`, `run_skip_expiry` and `run_reader_messages` write every table they change to OUTPUT_FOLDER instead,
 each under its own name; they take the time of the run, such as "2026-07-05 00:00:00", as a
 fourth argument.
 """
@@ -16,7 +16,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagflow.plans import audit, drain, picking, reader_reports, readers, receiving, refresh, stock
+from tagflow.plans import (
+    audit, drain, gate_messages, picking, reader_reports, readers, receiving, refresh, stock,
+    whereabouts,
+)
 from tagflow.streaming import alerts as stream_alerts
 from tagflow.streaming import ingest as stream_ingest
 from tagflow.streaming import inventory as stream_inventory
@@ -99,6 +102,10 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "validate_tag_log": receiving.validate_tag_log,
     "completed_picking_sessions": picking.completed_picking_sessions,
     "lookup_session_tour": picking.lookup_session_tour,
+    "apply_reader_messages": gate_messages.apply_reader_messages,
+    "tag_location_history": whereabouts.tag_location_history,
+    "linen_on_hand_by_day": whereabouts.linen_on_hand_by_day,
+    "stocktake_variance": whereabouts.stocktake_variance,
 }
 
 
@@ -107,6 +114,7 @@ WRITERS: dict[str, Callable[..., object]] = {
     "run_refresh": refresh.run_refresh,
     "run_stock_sync": stock.run_stock_sync,
     "run_skip_expiry": audit.run_skip_expiry,
+    "run_reader_messages": gate_messages.run_reader_messages,
 }
 
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tagflow.plans.common import DEFAULT_RUN_TS, Tables
 from tagflow.plans.picking import sync_picking
@@ -48,7 +48,7 @@ class RefreshResult:
         return out
 
 
-def _appended(new_rows: DataFrame, kind: str, tag_log: DataFrame) -> DataFrame:
+def appended_rows(new_rows: DataFrame, kind: str, tag_log: DataFrame) -> DataFrame:
     """New log rows as tag_log rows with fresh seq values.
 
     seq = base + 1 + submission seq * width + pos, where base is the highest existing seq and
@@ -56,14 +56,16 @@ def _appended(new_rows: DataFrame, kind: str, tag_log: DataFrame) -> DataFrame:
     unique, and keep (submission seq, pos) order. Both numbers are scalar subqueries, so they
     are computed inside the same plan instead of by separate jobs on the driver.
     """
+    def text(name: str) -> Column:
+        return F.col(name) if name in new_rows.columns else F.lit(None).cast("string").alias(name)
+
     base = tag_log.agg(F.coalesce(F.max("seq"), F.lit(-1)).cast("bigint")).scalar()
     width = new_rows.agg((F.coalesce(F.max("pos"), F.lit(0)) + 1).cast("bigint")).scalar()
     seq = base + F.lit(1) + F.col("seq") * width + F.col("pos")
     return new_rows.select(
         seq.cast("bigint").alias("seq"), F.col("pos").cast("int"), F.lit(kind).alias("log_kind"),
-        "log_id", "rfid_id", "warehouse_name", "listing_id", "source",
-        F.lit(None).cast("string").alias("hardwareKey"), "received_at", "processed"
-    ).select(*TAG_LOG.fieldNames())
+        "log_id", "rfid_id", "warehouse_name", "listing_id", text("source"), text("hardwareKey"),
+        "received_at", "processed").select(*TAG_LOG.fieldNames())
 
 
 def _counts(stage: str, parts: dict[str, DataFrame | None], step: int = 0) -> DataFrame:
@@ -84,7 +86,7 @@ def _counts(stage: str, parts: dict[str, DataFrame | None], step: int = 0) -> Da
 
 def stage_sync_handheld(t: dict[str, DataFrame], run_ts) -> tuple[str, dict]:
     s1 = sync_handheld(t["handheld_submissions"], t["skipped_tags"], run_ts)
-    new = _appended(s1.log, "small", t["tag_log"])
+    new = appended_rows(s1.log, "small", t["tag_log"])
     t["tag_log"] = t["tag_log"].unionByName(new)
     t["handheld_submissions"] = s1.staging
     t["skipped_tags"] = t["skipped_tags"].unionByName(s1.skips)
@@ -103,7 +105,7 @@ def stage_apply(t: dict[str, DataFrame], stage: str, run_ts) -> tuple[str, dict]
 
 def stage_sync_picking(t: dict[str, DataFrame], run_ts) -> tuple[str, dict]:
     s4 = sync_picking(t["picking_details"], t["cleaning_tours"], t["skipped_tags"], run_ts)
-    new = _appended(s4.log, "picking", t["tag_log"])
+    new = appended_rows(s4.log, "picking", t["tag_log"])
     t["tag_log"] = t["tag_log"].unionByName(new)
     t["picking_details"] = s4.staging
     t["skipped_tags"] = t["skipped_tags"].unionByName(s4.skips)

@@ -14,9 +14,9 @@ from tagflow.operators.prepare import (
 from tagflow.operators.update import apply_deltas, tick_entries
 from tagflow.plans.common import DEFAULT_RUN_TS, Tables
 from tagflow.schemas import (
-    ENTRY_ID_COLUMNS, INBOUND_CATEGORIES, OUTBOUND_CATEGORIES, SKU_IDS,
+    ENTRY_ID_COLUMNS, INBOUND_CATEGORIES, OUTBOUND_CATEGORIES, SKU_IDS, STOCK_ENTRIES,
 )
-from tagflow.sources.tables import export_sheet, table_path
+from tagflow.sources.tables import export_sheet, scan_sheet, table_path
 
 
 @dataclass
@@ -70,17 +70,25 @@ def sync_stock_entries(spark: SparkSession, root: str, run_ts=DEFAULT_RUN_TS) ->
     return sync_stock(t["stock_entries"], t["stock_balances"], run_ts).stock
 
 
-def run_stock_sync(spark: SparkSession, root: str, out: str, run_ts=DEFAULT_RUN_TS) -> None:
+def load_stock_form(spark: SparkSession, path: str) -> DataFrame:
+    """The stock form from a sheet export: columns by header name, every cell as its exact text."""
+    return scan_sheet(spark, path, STOCK_ENTRIES)
+
+
+def run_stock_sync(spark: SparkSession, root: str, out: str, run_ts=DEFAULT_RUN_TS,
+                   sheet: str | None = None) -> None:
     """Apply the open entries and write the balances, ticked entries and vertical sheet to `out`.
 
     `out` is a new folder; the tables in `root` stay as they are. Go on from `out`: its entries
-    are ticked, so that a next run adds none of them again.
+    are ticked, so that a next run adds none of them again. With `sheet`, the entries come from
+    that sheet export instead of the table.
     """
     t = Tables(spark, root)
-    done = sync_stock(t["stock_entries"], t["stock_balances"], run_ts)
+    entries = load_stock_form(spark, sheet) if sheet else t["stock_entries"]
+    done = sync_stock(entries, t["stock_balances"], run_ts)
     done.stock.write.parquet(table_path(out, "stock_balances"))
     done.entries.write.parquet(table_path(out, "stock_entries"))
-    export_sheet(vertical_sheet(t["stock_entries"]), f"{out}/vertical_sheet")
+    export_sheet(vertical_sheet(entries), f"{out}/vertical_sheet")
 
 
 def apply_stock_sheet_first_match(spark: SparkSession, root: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:

@@ -17,7 +17,7 @@ from tagflow.schemas import (
     CLEANING_TOURS, HANDHELD_SUBMISSIONS, PICKING_DETAILS, PROCESSED_LEDGER, READER_MESSAGES,
     READ_LOG, SKIPPED_TAGS, STOCK_BALANCES, STOCK_ENTRIES, TAG_INVENTORY, TAG_LOG, TAG_READS,
 )
-from tagflow.plans.refresh import _appended
+from tagflow.plans.refresh import appended_rows
 
 RUN = "2025-04-07 15:00:00"
 LOCAL = dt.datetime(2025, 4, 8, 0, 0)
@@ -28,7 +28,7 @@ def inv_rows(*tags, epc=None):
 
 
 def as_log(spark, sync_log, kind):
-    return _appended(sync_log, kind, spark.createDataFrame([], TAG_LOG))
+    return appended_rows(sync_log, kind, spark.createDataFrame([], TAG_LOG))
 
 
 def test_receiving_case(spark):

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from tagflow.plans.stock import run_stock_sync
+from tagflow.sources.tables import export_sheet
 
 
 def test_second_stock_sync_changes_nothing(spark, tmp_path):
@@ -18,3 +19,14 @@ def test_second_stock_sync_changes_nothing(spark, tmp_path):
     assert rows(once, "stock_balances") != rows(source, "stock_balances")
     for table in ("stock_balances", "stock_entries"):
         assert rows(once, table) == rows(twice, table)
+
+
+def test_stock_sync_from_a_sheet(spark, tmp_path):
+    source = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    entries = spark.read.parquet(f"{source}/stock_entries.parquet")
+    export_sheet(entries.select(*reversed(entries.columns)), str(tmp_path / "sheet"))
+    run_stock_sync(spark, source, str(tmp_path / "table"))
+    run_stock_sync(spark, source, str(tmp_path / "form"), sheet=str(tmp_path / "sheet"))
+    stock = [sorted(map(str, spark.read.parquet(str(tmp_path / n / "stock_balances.parquet")).collect()))
+             for n in ("table", "form")]
+    assert stock[0] == stock[1]
