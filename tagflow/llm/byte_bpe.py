@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import os
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -25,6 +26,8 @@ from tagflow.llm.tables import read_table
 #: How the vocabulary's tokenizer cuts a text before it merges bytes.
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 PIECE_CHARS = 1 << 14
+#: Texts whose ids and bytes a task holds before it hands them on.
+ROWS_AT_ONCE = 256
 EDGE = re.compile(r"(?<=[A-Za-z])(?=[ \n])")
 
 
@@ -88,16 +91,14 @@ def bpe_codes(text: str, vocabulary: str) -> Column:
         rank_file = f.read()
 
     @arrow_udf("token_ids binary, decoded binary")
-    def code(texts: pa.Array) -> pa.Array:
+    def code(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = _tree_bpe(rank_file)
-        ids, decoded = [], []
-        for text in texts:
-            found = bpe.encode(text.as_py() or "")
-            ids.append(found.tobytes())
-            decoded.append(bpe.decode(found))
-        return pa.StructArray.from_arrays([pa.array(ids, pa.binary()),
-                                           pa.array(decoded, pa.binary())],
-                                          ["token_ids", "decoded"])
+        for texts in batches:
+            for start in range(0, len(texts), ROWS_AT_ONCE):
+                ids = [bpe.encode(text.as_py() or "") for text in texts[start:start + ROWS_AT_ONCE]]
+                yield pa.StructArray.from_arrays(
+                    [pa.array([i.tobytes() for i in ids], pa.binary()),
+                     pa.array(map(bpe.decode, ids), pa.binary())], ["token_ids", "decoded"])
 
     return code(F.col(text))
 

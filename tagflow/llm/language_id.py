@@ -92,8 +92,9 @@ class Scorer:
         total = np.zeros((LONGEST + 1, len(self.languages)))
         np.add.at(total, kinds, counts)
         self.scores = np.log((counts + 0.5) / (total[kinds] + 1))
+        # Scores of the words met so far; the table grows from nothing in the tasks.
         self.rows: dict[str, int] = {}
-        self.table = np.zeros((self.cached, len(self.languages)))
+        self.table = np.zeros((0, len(self.languages)))
 
     def word(self, word: str) -> np.ndarray:
         known = self.words.get(word)
@@ -115,8 +116,7 @@ class Scorer:
         new = [w for w in set(words) if w not in self.rows]
         if len(self.rows) + len(new) > len(self.table):
             self.rows, new = {}, list(set(words))
-            if len(new) > len(self.table):
-                self.table = np.zeros((len(new), len(self.languages)))
+            self.table = np.zeros((max(len(new), self.cached), len(self.languages)))
         for row, word in enumerate(new, len(self.rows)):
             self.rows[word] = row
             self.table[row] = self.word(word)
@@ -133,11 +133,11 @@ def identify_language(docs: DataFrame, profile: dict[str, list],
     lang_pred is a language of the profile, or 'und' with score 0 where the text is NULL or has
     no letter or the profile is empty. Equal likelihoods go to the language first in order.
     """
-    sent = docs.sparkSession.sparkContext.broadcast(profile)
+    sent = docs.sparkSession.sparkContext.broadcast(Scorer(profile))
 
     @arrow_udf("lang_pred string, score double")
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        scorer = Scorer(sent.value)
+        scorer = sent.value
         for texts in batches:
             found = [scorer.text(t.as_py()) for t in texts]
             yield pa.StructArray.from_arrays(
