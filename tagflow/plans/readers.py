@@ -15,6 +15,7 @@ from tagflow.operators.prepare import (
 from tagflow.operators.update import mark_processed
 from tagflow.plans.common import Tables
 from tagflow.schemas import READ_LOG
+from tagflow.sources.tables import table_path
 
 
 @dataclass
@@ -122,6 +123,17 @@ def sync_reads_latest(spark: SparkSession, root: str, readers=None) -> DataFrame
     return reads_latest(Tables(spark, root)["tag_reads"], readers).log
 
 
+def run_read_sync(spark: SparkSession, root: str, out: str, readers=None) -> None:
+    """Log the newest pending read per reader and tag; write the read log and flagged reads to `out`.
+
+    `out` is a new folder. A next run from there finds these reads processed and logs none again.
+    """
+    t = Tables(spark, root)
+    done = reads_latest(t["tag_reads"], readers)
+    t["read_log"].unionByName(done.log).write.parquet(table_path(out, "read_log"))
+    done.staging.write.parquet(table_path(out, "tag_reads"))
+
+
 def new_reads_only(spark: SparkSession, root: str, read_log: DataFrame | None = None) -> DataFrame:
     """Staged reads whose id is not yet logged, one row per id with its copy count.
 

@@ -95,6 +95,7 @@ REFRESH_SUMMARIES = T.StructType([
 TABLES: dict[str, T.StructType] = {
     "refresh_summaries": REFRESH_SUMMARIES,
     "applied_rows": APPLIED_ROWS,
+    "read_log": READ_LOG,
     "handheld_submissions": HANDHELD_SUBMISSIONS,
     "picking_details": PICKING_DETAILS,
     "cleaning_tours": CLEANING_TOURS,
