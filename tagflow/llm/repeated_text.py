@@ -159,7 +159,8 @@ def repeat_candidates(dealt: DataFrame, copies: DataFrame, shard_bits: int) -> D
         found = pd.DataFrame({
             "doc_id": np.asarray(block.texts["doc_id"].fill_null(0))[row], "row": row,
             "start": begin - block.first[row], "stop": begin - block.first[row] + size,
-            "trigger": block.trigger[chosen].view("<i8"), "parts": 1 << (level[chosen] - 1),
+            "trigger": block.trigger[chosen].view("<i8"),
+            "parts": 1 << (level[chosen].astype(np.int64) - 1),
             "phrase": [text[a:a + n] for a, n in zip(begin.tolist(), size.tolist())]})
         repeat = found["doc_id"] > found.groupby("phrase")["doc_id"].transform("min")
         copied = np.flatnonzero(block.copied)

@@ -49,6 +49,21 @@ def test_removes_what_direct_lookup_removes(spark, monkeypatch, block_bytes, par
     assert {r.doc_id: (r.n_bytes, len(r.removed), bytes(r.kept)) for r in got} == want
 
 
+def shared_passage():
+    rng = random.Random(5)
+    passage, *around = ("".join(rng.choice("abcdefgh ") for _ in range(90)) for _ in range(601))
+    return {i: around[2 * i] + passage + around[2 * i + 1] for i in range(300)}
+
+
+def test_passage_shared_by_very_many_documents(spark, monkeypatch):
+    monkeypatch.setattr(repeated_text, "PART_PHRASES", 1)
+    texts = shared_passage()
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = repeated_text.drop_repeated_text(docs, block_bytes=20_000).collect()
+    assert {r.doc_id: (r.n_bytes, len(r.removed), bytes(r.kept)) for r in got} == directly(
+        {i: t.encode() for i, t in texts.items()})
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert repeated_text.drop_repeated_text(docs).count() == 0
