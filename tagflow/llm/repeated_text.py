@@ -15,8 +15,9 @@ Documents lie in blocks, which keep their texts throughout; only short messages
    document: these first phrases are the dictionary.
 3. Strings may also be shared by phrases that differ. The suffixes of the dictionary's phrases,
    cut after 50 bytes, are sorted; neighbours in this order that are equal belong together, and
-   all but those of the smallest document are removable. Triggers with very many phrases are
-   dealt into parts by the strings they hold.
+   all but those of the smallest document are removable. Where a trigger has very many phrases,
+   each block compares the strings of its own, and only the first of equal strings travels, as a
+   phrase that meets its equals alone: a string comes once from a block, however common it is.
 4. The removable ranges return to the blocks, which cut them out.
 """
 
@@ -28,7 +29,6 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tagflow.llm.lm_scoring import BLOCK_BYTES, mixed
@@ -40,6 +40,10 @@ PART_PHRASES = 1 << 14
 BATCH_BYTES = 4 << 20
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 _RANGES = "block int, row int, start int, stop int"
+_CANDIDATES = pa.schema([
+    ("trigger", pa.int64()), ("single", pa.bool_()), ("phrase", pa.binary()),
+    ("doc_id", pa.int64()), ("block", pa.int32()), ("row", pa.int32()), ("start", pa.int32()),
+    ("stop", pa.int32())])
 
 
 def _running_min(values: np.ndarray, width: int) -> np.ndarray:
@@ -115,10 +119,10 @@ def _copied(messages: pa.Table) -> np.ndarray:
 
 
 def repeat_candidates(dealt: DataFrame, copies: DataFrame, shard_bits: int) -> DataFrame:
-    """Phrases whose trigger occurs in several documents, with the part in which they meet.
+    """Phrases whose trigger occurs in several documents, or their single strings if it is frequent.
 
     Ranges that a block can settle by itself are rows without a phrase: copied texts, and
-    phrases that a smaller document of the block has as well.
+    phrases or single strings that a smaller document of the block has as well.
     """
     shards = 1 << shard_bits
 
@@ -143,8 +147,8 @@ def repeat_candidates(dealt: DataFrame, copies: DataFrame, shard_bits: int) -> D
         notes = np.frombuffer(b"".join(table["notes"].to_pylist()), np.uint8)
         _, place = np.unique(np.concatenate(keys), return_inverse=True)
         shared = (np.bincount(place) > 1) | (np.bincount(place, notes & 1) > 0)
-        parts = np.ceil(np.bincount(place, np.ldexp(1.0, notes >> 1)) / PART_PHRASES)
-        answer = np.where(shared, 1 + _log2(parts), 0).astype(np.uint8)[place]
+        frequent = np.bincount(place, np.ldexp(1.0, notes >> 1)) > PART_PHRASES
+        answer = np.where(shared, 1 + frequent, 0).astype(np.uint8)[place]
         mine = np.split(answer, np.cumsum([len(k) for k in keys])[:-1])
         return pa.table({"block": table["block"], "shard": table["shard"],
                          "data": pa.array([m.tobytes() for m in mine], pa.binary())})
@@ -159,35 +163,25 @@ def repeat_candidates(dealt: DataFrame, copies: DataFrame, shard_bits: int) -> D
         found = pd.DataFrame({
             "doc_id": np.asarray(block.texts["doc_id"].fill_null(0))[row], "row": row,
             "start": begin - block.first[row], "stop": begin - block.first[row] + size,
-            "trigger": block.trigger[chosen].view("<i8"),
-            "parts": 1 << (level[chosen].astype(np.int64) - 1),
+            "trigger": block.trigger[chosen].view("<i8"), "single": level[chosen] > 1,
             "phrase": [text[a:a + n] for a, n in zip(begin.tolist(), size.tolist())]})
         repeat = found["doc_id"] > found.groupby("phrase")["doc_id"].transform("min")
         copied = np.flatnonzero(block.copied)
         settled = pd.concat([_merged(found[repeat]), pd.DataFrame({
             "row": copied, "start": 0, "stop": np.diff(block.first)[copied]})])
-        found = found[~repeat]
-        found["part"] = [_parts(p, n) for p, n in zip(found["phrase"], found["parts"])]
-        rows = pd.concat([found.explode("part"), settled.assign(
-            doc_id=0, trigger=settled["row"], part=0, phrase=None)])
-        return pa.Table.from_pandas(rows.assign(block=texts["block"][0].as_py()), pa.schema([
-            ("trigger", pa.int64()), ("part", pa.int32()), ("phrase", pa.binary()),
-            ("doc_id", pa.int64()), ("block", pa.int32()), ("row", pa.int32()),
-            ("start", pa.int32()), ("stop", pa.int32())]), preserve_index=False)
+        found = found[~repeat].assign(block=texts["block"][0].as_py())
+        rows = pd.concat([found[~found["single"]], settled.assign(
+            doc_id=0, trigger=settled["row"], single=False, phrase=None,
+            block=texts["block"][0].as_py())])
+        return pa.concat_tables([
+            pa.Table.from_pandas(rows, _CANDIDATES, preserve_index=False),
+            *single_strings(found[found["single"]])])
 
     asked = dealt.groupBy("block").cogroup(copies.groupBy("block")).applyInArrow(
         ask, "block int, shard int, keys binary, notes binary")
     replies = asked.groupBy("shard").applyInArrow(reply, "block int, shard int, data binary")
     return dealt.groupBy("block").cogroup(replies.unionByName(copies).groupBy("block")).applyInArrow(
-        choose, f"trigger long, part int, phrase binary, doc_id long, {_RANGES}")
-
-
-def _parts(phrase: bytes, parts: int) -> list[int]:
-    """Parts in which the strings of a phrase meet their equals."""
-    if parts == 1:
-        return [0]
-    return list({xxhash.xxh64_intdigest(phrase[i:i + LENGTH]) % int(parts)
-                 for i in range(len(phrase) - LENGTH + 1)})
+        choose, f"trigger long, single boolean, phrase binary, doc_id long, {_RANGES}")
 
 
 def _merged(ranges: pd.DataFrame) -> pd.DataFrame:
@@ -198,11 +192,11 @@ def _merged(ranges: pd.DataFrame) -> pd.DataFrame:
                          "stop": stop[np.r_[new[1:], True][:len(row)]]})
 
 
-def covered_suffixes(rows: pd.DataFrame) -> pd.DataFrame:
-    """Strings of the phrases that also start in a phrase of a smaller document, as ranges."""
-    rows = rows[rows.duplicated(["trigger", "part"], keep=False)]
-    if rows.empty:
-        return rows[["block", "row", "start", "stop"]]
+def _strings(rows: pd.DataFrame) -> tuple[np.ndarray, ...]:
+    """All strings of the phrases in order: bytes, phrase, place in it, group of equals, covered.
+
+    A string is covered if it also starts in a phrase of a smaller document.
+    """
     size = rows["phrase"].str.len().to_numpy()
     raw = np.frombuffer(b"".join(rows["phrase"]), np.uint8)
     strings = np.lib.stride_tricks.sliding_window_view(raw, LENGTH)
@@ -215,7 +209,13 @@ def covered_suffixes(rows: pd.DataFrame) -> pd.DataFrame:
     doc = rows["doc_id"].to_numpy()[phrase]
     smallest = np.full(group.max() + 1, np.iinfo(np.int64).max)
     np.minimum.at(smallest, group, doc)
-    hit = np.flatnonzero(smallest[group] < doc)
+    return suffix, phrase, offset, group, smallest[group] < doc
+
+
+def _covered(rows: pd.DataFrame, phrase: np.ndarray, offset: np.ndarray,
+             covered: np.ndarray) -> pd.DataFrame:
+    """The covered strings as ranges, those that follow one another joined."""
+    hit = np.flatnonzero(covered)
     begins = np.r_[True, (np.diff(hit) > 1) | (np.diff(phrase[hit]) > 0)][:len(hit)]
     first, last = hit[begins], hit[np.r_[begins[1:], True][:len(hit)]]
     found = rows.iloc[phrase[first]]
@@ -223,6 +223,44 @@ def covered_suffixes(rows: pd.DataFrame) -> pd.DataFrame:
                                           stop=found["start"] + offset[last] + LENGTH)
 
 
+def covered_suffixes(rows: pd.DataFrame) -> pd.DataFrame:
+    """Strings of the phrases that also start in a phrase of a smaller document, as ranges."""
+    rows = rows[rows.duplicated("trigger", keep=False)]
+    if rows.empty:
+        return rows[["block", "row", "start", "stop"]]
+    _, phrase, offset, _, covered = _strings(rows)
+    return _covered(rows, phrase, offset, covered)
+
+
+def single_strings(rows: pd.DataFrame) -> Iterator[pa.Table]:
+    """Strings of a block's phrases as candidates of their own, from their smallest document only.
+
+    Those of the other documents are settled. Where a string overlaps itself, as in a run of one
+    character, its places are one range.
+    """
+    rows = rows.sort_values("trigger", kind="stable")
+    trigger = rows["trigger"].to_numpy()
+    batch = np.cumsum(rows["phrase"].str.len().to_numpy(np.int64)) // BATCH_BYTES
+    for _, some in rows.groupby(batch[np.searchsorted(trigger, trigger)]):
+        suffix, phrase, offset, group, covered = _strings(some)
+        settled = _covered(some, phrase, offset, covered)
+        yield pa.Table.from_pandas(settled.assign(
+            trigger=settled["row"], single=False, phrase=None, doc_id=0), _CANDIDATES,
+            preserve_index=False)
+        order = np.lexsort((offset, phrase, group))
+        order = order[~covered[order]]
+        new = np.r_[True, (np.diff(group[order]) > 0) | (np.diff(phrase[order]) != 0)
+                    | (np.diff(offset[order]) > LENGTH)]
+        first, last = order[new], order[np.r_[new[1:], True]]
+        found, start = some.iloc[phrase[first]], some["start"].to_numpy()[phrase[first]]
+        strings = pa.FixedSizeBinaryArray.from_buffers(
+            pa.binary(LENGTH), len(first), [None, pa.py_buffer(suffix[first].tobytes())])
+        yield pa.table([
+            found["trigger"], np.ones(len(first), bool), strings.cast(pa.binary()),
+            found["doc_id"], found["block"], found["row"], start + offset[first],
+            start + offset[last] + LENGTH], _CANDIDATES.names).cast(_CANDIDATES)
+
+
 def repeated_ranges(candidates: DataFrame) -> DataFrame:
     """Removable byte ranges (block, row, start, stop) of the texts; they may overlap."""
     ranges = ["block", "row", "start", "stop"]
@@ -235,23 +273,24 @@ def repeated_ranges(candidates: DataFrame) -> DataFrame:
             rows = pd.concat([lead, rows[~settled]], ignore_index=True)
             if rows.empty:
                 continue
-            key = rows[["trigger", "part", "phrase"]]
+            key = rows[["trigger", "phrase"]]
             new = (key != key.shift()).any(axis=1).to_numpy()
             first = np.maximum.accumulate(np.where(new, np.arange(len(rows)), 0))
             doc = rows["doc_id"].to_numpy()
             repeat = doc > doc[first]
             yield rows.loc[repeat, ranges]
-            held = pd.concat([held, rows[~repeat].iloc[len(lead):]], ignore_index=True)
+            fresh = rows[~repeat].iloc[len(lead):]
+            held = pd.concat([held, fresh[~fresh["single"].astype(bool)]], ignore_index=True)
             lead = rows.iloc[[first[-1]]]
-            if held["phrase"].str.len().sum() >= BATCH_BYTES:
-                last = (held[["trigger", "part"]] == held[["trigger", "part"]].iloc[-1]).all(axis=1)
+            if len(held) and held["phrase"].str.len().sum() >= BATCH_BYTES:
+                last = held["trigger"] == held["trigger"].iloc[-1]
                 yield covered_suffixes(held[~last])
                 held = held[last]
         if len(held):
             yield covered_suffixes(held)
 
-    return (candidates.repartition("trigger", "part")
-            .sortWithinPartitions("trigger", "part", "phrase", "doc_id")
+    return (candidates.repartition("trigger", F.when(F.col("single"), F.col("phrase")))
+            .sortWithinPartitions("trigger", "phrase", "doc_id")
             .mapInPandas(compare, _RANGES))
 
 

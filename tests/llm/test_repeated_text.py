@@ -64,6 +64,21 @@ def test_passage_shared_by_very_many_documents(spark, monkeypatch):
         {i: t.encode() for i, t in texts.items()})
 
 
+def test_common_string_travels_once_from_a_block(spark, monkeypatch):
+    monkeypatch.setattr(repeated_text, "PART_PHRASES", 4)
+    sent, ranges = [], repeated_text.repeated_ranges
+    monkeypatch.setattr(repeated_text, "repeated_ranges",
+                        lambda candidates: sent.append(candidates) or ranges(candidates))
+    texts = shared_passage()
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    repeated_text.drop_repeated_text(docs, block_bytes=20_000)
+    rows = sent[0].filter("phrase IS NOT NULL").collect()
+    blocks = sum(map(len, texts.values())) // 20_000 + 1
+    passage = texts[0][90:180].encode()
+    most = max(sum(passage[at:at + 50] in r.phrase for r in rows) for at in range(41))
+    assert 0 < most <= blocks
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert repeated_text.drop_repeated_text(docs).count() == 0
