@@ -1,12 +1,16 @@
-"""Licences of files, by TF-IDF similarity of their lines to known notices and by directory.
+"""Licences of files, by TF-IDF similarity to licence texts, headers and notices and by directory.
 
 Each line of a text is compared with licence notices by the cosine of their sparse TF-IDF
-vectors. A file without a notice of its own takes the licence of the licence file (LICENSE,
-COPYING or NOTICE, with any ending) in its nearest directory upwards.
+vectors. Full licence texts, file headers and notices are also compared with passages of their own
+length, wherever these lie in the file. An SPDX line names the licence and goes before both; a
+text or header goes before a notice, since several licences share sentences. A file without a
+licence of its own takes that of the licence file (LICENSE, COPYING or NOTICE, with any ending) in
+its nearest directory upwards.
 
 Only lines that can reach the cosine are turned into vectors: if the words a line shares with a
 notice leave out the notice's heaviest words, the others may be too light together, so a line
-must hold one of these heaviest words. This loses no match.
+must hold one of these heaviest words. Likewise only files are cut into passages whose words
+cover enough of a text's vector. This loses no match.
 """
 
 from __future__ import annotations
@@ -14,6 +18,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from math import log, sqrt
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, functions as F
 
@@ -31,6 +36,22 @@ NOTICES = [
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, "
                 "v. 2.0."),
 ]
+_GNU = ("This {0} is free software; you can redistribute it and/or modify it under the terms of the "
+        "GNU {1}General Public License as published by the Free Software Foundation; either "
+        "version {2} of the License, or (at your option) any later version.")
+#: File headers, and full texts by the name of their file.
+TEXTS = [
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use "
+                   "this file except in compliance with the License. You may obtain a copy of the "
+                   "License at http://www.apache.org/licenses/LICENSE-2.0"),
+    ("GPL-2.0", _GNU.format("program", "", "2")),
+    ("GPL-3.0", _GNU.format("program", "", "3")),
+    ("LGPL-2.1", _GNU.format("library", "Lesser ", "2.1")),
+    ("LGPL-3.0", _GNU.format("library", "Lesser ", "3")),
+    ("AGPL-3.0", _GNU.format("program", "Affero ", "3")),
+] + [(p.stem, p.read_text()) for p in sorted((Path(__file__).parent / "license_texts").glob("*.txt"))]
+SPDX = (r"SPDX-License-Identifier:[ \t]*([(]*[A-Za-z0-9][A-Za-z0-9.+-]*[)]*"
+        r"(?:[ \t]+(?:AND|OR|WITH)[ \t]+[(]*[A-Za-z0-9][A-Za-z0-9.+-]*[)]*)*)")
 MIN_COSINE = 0.7
 LICENSE_FILE = r"(?i)(^|/)(licen[sc]e|copying|notice)([.][^/]*)?$"
 
@@ -39,13 +60,23 @@ def _words(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), "[^a-z0-9]+"), lambda w: w != "")
 
 
-def word_weights(files: DataFrame, notices: list[tuple[str, str]]) -> tuple[dict, float]:
-    """Inverse document frequency of the notices' words, and that of any word no file has."""
+def _word_list(words: list[str]) -> Column:
+    return F.split(F.lit(" ".join(words)), " ")
+
+
+def known_words(files: DataFrame, notices: list[tuple[str, str]]) -> DataFrame:
+    """(path, word): the notices' words that each file has."""
     terms = sorted({w for _, text in notices for w in re.findall("[a-z0-9]+", text.lower())})
-    found = files.select(F.explode(F.array_intersect(_words(F.col("text")), F.lit(terms)))
-                         .alias("word")).groupBy("word").count()
-    n, count = files.count(), dict(map(tuple, found.collect()))
-    return {w: log((n + 1) / (count.get(w, 0) + 1)) + 1 for w in terms}, log(n + 1) + 1
+    return files.select("path", F.explode(F.array_intersect(_words(F.col("text")),
+                                                            _word_list(terms))).alias("word"))
+
+
+def word_weights(files: DataFrame, known: DataFrame,
+                 notices: list[tuple[str, str]]) -> tuple[dict, float]:
+    """Inverse document frequency of the notices' words, and that of any word no file has."""
+    n, count = files.count(), dict(map(tuple, known.groupBy("word").count().collect()))
+    return {w: log((n + 1) / (count.get(w, 0) + 1)) + 1 for _, text in notices
+            for w in re.findall("[a-z0-9]+", text.lower())}, log(n + 1) + 1
 
 
 def notice_vectors(notices: list[tuple[str, str]], weights: dict) -> list[tuple]:
@@ -72,28 +103,75 @@ def needed_words(vectors: list[tuple], min_cosine: float) -> list[str]:
     return sorted(needed)
 
 
-def line_licenses(files: DataFrame, notices: list[tuple[str, str]] = NOTICES,
-                  min_cosine: float = MIN_COSINE) -> DataFrame:
-    """(path, license, score): the best notice found in each file's own lines."""
-    weights, unknown = word_weights(files, notices)
-    vectors = notice_vectors(notices, weights)
-    spark = files.sparkSession
+def _similar(units: DataFrame, vectors: list[tuple], weights: dict, unknown: float,
+             min_cosine: float) -> DataFrame:
+    """(path, number, license, score) of the units (path, unit, words) within min_cosine.
+
+    A unit is compared with all notices, or with that of its column `number`, if it has one.
+    """
+    spark = units.sparkSession
+    keys = [c for c in units.columns if c != "words"]
     notice = spark.createDataFrame(vectors, "license string, number int, word string, part double")
     idf = spark.createDataFrame(list(weights.items()), "word string, idf double")
-    lines = (files.select("path", F.posexplode(F.split("text", "\n")).alias("line", "line_text"))
-             .select("path", "line", _words(F.col("line_text")).alias("words"))
-             .filter(F.arrays_overlap("words", F.lit(needed_words(vectors, min_cosine)))))
-    words = (lines.select("path", "line", F.explode("words").alias("word"))
-             .groupBy("path", "line", "word").agg(F.count("*").alias("n"))
+    words = (units.select(*keys, F.explode("words").alias("word"))
+             .groupBy(*keys, "word").agg(F.count("*").alias("n"))
              .join(F.broadcast(idf), "word", "left")
              .withColumn("weight", F.col("n") * F.coalesce("idf", F.lit(unknown))))
-    words = stored(words.select("path", "line", "word", "weight"), "licence-lines")
-    length = words.groupBy("path", "line").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
-    dots = (words.join(F.broadcast(notice), "word").groupBy("path", "line", "license", "number")
+    words = stored(words.select(*keys, "word", "weight"), "licence-words")
+    length = words.groupBy(*keys).agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
+    dots = (words.join(F.broadcast(notice), ["word"] + [k for k in keys if k == "number"])
+            .groupBy("path", "unit", "number", "license")
             .agg(F.sum(F.col("weight") * F.col("part")).alias("dot")))
-    cosine = F.col("dot") / F.col("length")
-    return (dots.join(length, ["path", "line"]).filter(cosine >= min_cosine)
-            .groupBy("path").agg(F.max(F.struct(cosine.alias("score"), "license")).alias("best"))
+    return (dots.join(length, keys).withColumn("score", F.col("dot") / F.col("length"))
+            .filter(F.col("score") >= min_cosine).select("path", "number", "license", "score"))
+
+
+def _passages(files: DataFrame, known: DataFrame, vectors: list[tuple],
+              notices: list[tuple[str, str]], min_cosine: float) -> DataFrame:
+    """(path, unit, number, words): passages of each notice's length in files that may hold it."""
+    spark = files.sparkSession
+    enough = min_cosine * min_cosine * (1 - 1e-9)
+    squares = spark.createDataFrame([(n, w, x * x) for _, n, w, x in vectors],
+                                    "number int, word string, square double")
+    shapes = spark.createDataFrame(
+        [(number, len(re.findall("[a-z0-9]+", text.lower())),
+          needed_words([v for v in vectors if v[1] == number], min_cosine))
+         for number, (_, text) in enumerate(notices)], "number int, size int, needed array<string>")
+    likely = stored(known.distinct().join(F.broadcast(squares), "word").groupBy("path", "number")
+                    .agg(F.sum("square").alias("covered")).filter(F.col("covered") >= enough)
+                    .select("path", "number"), "licence-files")
+    last = F.greatest(F.size("all") - F.col("size"), F.lit(0))
+    starts = F.array_union(F.sequence(F.lit(0), last, F.greatest(F.floor(F.col("size") / 8), F.lit(1))
+                                      .cast("int")), F.array(last))
+    return (files.join(likely, "path").join(F.broadcast(shapes), "number")
+            .withColumn("all", _words(F.col("text")))
+            .select("path", "number", "size", "needed", "all", F.explode(starts).alias("unit"))
+            .select("path", "unit", "number", "needed",
+                    F.slice("all", F.col("unit") + 1, F.col("size")).alias("words"))
+            .filter(F.arrays_overlap("words", "needed")).drop("needed"))
+
+
+def own_licenses(files: DataFrame, notices: list[tuple[str, str]] = NOTICES,
+                 min_cosine: float = MIN_COSINE,
+                 texts: list[tuple[str, str]] = TEXTS) -> DataFrame:
+    """(path, license, score): the licence that each file names or holds itself."""
+    every = notices + texts
+    known = stored(known_words(files, every), "licence-vocabulary")
+    weights, unknown = word_weights(files, known, every)
+    vectors = notice_vectors(every, weights)
+    short = [v for v in vectors if v[1] < len(notices)]
+    lines = (files.select("path", F.posexplode(F.split("text", "\n")).alias("unit", "line_text"))
+             .select("path", "unit", _words(F.col("line_text")).alias("words"))
+             .filter(F.arrays_overlap("words", F.lit(needed_words(short, min_cosine)))))
+    passages = _passages(files, known, vectors, every, min_cosine)
+    similar = _similar(passages, vectors, weights, unknown, min_cosine).unionByName(
+        _similar(lines, short, weights, unknown, min_cosine))
+    named = (files.select("path", F.regexp_extract("text", SPDX, 1).alias("license"))
+             .filter("license <> ''").select("path", "license", F.lit(1.0).alias("score"),
+                                             F.lit(2).alias("rank")))
+    found = named.unionByName(similar.select(
+        "path", "license", "score", (F.col("number") >= len(notices)).cast("int").alias("rank")))
+    return (found.groupBy("path").agg(F.max(F.struct("rank", "score", "license")).alias("best"))
             .select("path", "best.license", "best.score"))
 
 
@@ -101,14 +179,14 @@ def scan_licenses(files: DataFrame, notices: list[tuple[str, str]] = NOTICES,
                   min_cosine: float = MIN_COSINE) -> DataFrame:
     """Licence of every path in files (path, text).
 
-    Returns path, license (NULL where none is found), score (cosine to the notice) and found_in:
-    'file' for a notice in the file itself, else the directory whose licence file covers it
+    Returns path, license (NULL where none is found), score (cosine to the notice or text, 1 for an
+    SPDX line, whose expression is the licence) and found_in: 'file' for a licence in the file itself, else the directory whose licence file covers it
     ('' for the top). Rows that repeat a path are one file; rows without a path are left out;
     a NULL text is empty. Of equally good notices the licence last in order is taken.
     """
     files = files.select("path", F.coalesce("text", F.lit("")).alias("text")).filter(
         F.col("path").isNotNull())
-    own = stored(line_licenses(files, notices, min_cosine), "file-licences")
+    own = stored(own_licenses(files, notices, min_cosine), "file-licences")
     parent = F.regexp_replace(F.regexp_replace("path", "[^/]*$", ""), "/$", "")
     directories = (own.filter(F.col("path").rlike(LICENSE_FILE)).groupBy(parent.alias("directory"))
                    .agg(F.max(F.struct("score", "license")).alias("covers")))
