@@ -96,49 +96,67 @@ def start_reader_activity(spark: SparkSession, root: str, sink: str, checkpoint:
 # TTL dedupe ---------------------------------------------------------------------------------
 
 DEDUPE_OUT = "epc string, read_time timestamp_ntz, seq bigint, hardwareKey string"
-DEDUPE_STATE = "last_kept long"
+DEDUPE_STATE = "last_kept long, times array<long>, seqs array<long>, readers array<string>"
 
 
-def _dedupe_with_state(ttl_us: int):
+def _dedupe_with_state(ttl_us: int, in_order: bool):
     """Per tag: keep a read unless the last kept read lies less than ttl before it.
 
-    The state is the last kept read time; it expires once the watermark is a ttl past it,
-    because no later read can be suppressed by it then. Event times are compared as UTC wall
-    clock, so the session time zone must be UTC (as tagflow.session sets it).
+    The state is the last kept read time and, with in_order, the reads that the watermark has not
+    passed yet. It expires once the watermark is a ttl past the last kept read, because no later
+    read can be suppressed by it then. Event times are compared as UTC wall clock, so the session
+    time zone must be UTC (as tagflow.session sets it).
     """
     def fn(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
+        last, *held = state.get if state.exists else (None, [], [], [])
+        reads = list(zip(*held))
+        for pdf in [] if state.hasTimedOut else batches:
+            times = pdf["read_time"].to_numpy(dtype="datetime64[us]").astype("int64")
+            seqs = [None if pd.isna(n) else int(n) for n in pdf["seq"]]
+            reads += zip(times.tolist(), seqs, pdf["hardwareKey"].tolist())
+        reads.sort(key=lambda r: (r[0], r[1] is None, r[1] or 0))
+        passed = state.getCurrentWatermarkMs() * 1000
+        keep, wait = [], []
+        for read in reads:
+            if in_order and read[0] > passed:
+                wait.append(read)
+            elif last is None or read[0] - last >= ttl_us:
+                keep.append(read)
+                last = read[0]
+        until = wait[0][0] if wait else last + ttl_us
+        if until > passed:
+            state.update((last, *(list(c) for c in zip(*wait))) if wait else (last, [], [], []))
+            state.setTimeoutTimestamp(-(-until // 1000))
+        elif state.exists:
             state.remove()
-            return
-        pdf = pd.concat(list(batches), ignore_index=True)
-        pdf = pdf.sort_values(["read_time", "seq"], kind="mergesort")
-        last = state.get[0] if state.exists else None
-        times = pdf["read_time"].to_numpy(dtype="datetime64[us]").astype("int64")
-        keep = []
-        for i, t in enumerate(times):
-            if last is None or t - last >= ttl_us:
-                keep.append(i)
-                last = int(t)
-        state.update((last,))
-        state.setTimeoutTimestamp(last // 1000 + ttl_us // 1000)
         if keep:
-            yield pdf.iloc[keep][["epc", "read_time", "seq", "hardwareKey"]]
+            times, seqs, readers = zip(*keep)
+            yield pd.DataFrame({"epc": key[0], "read_time": pd.to_datetime(list(times), unit="us"),
+                                "seq": pd.array(seqs, "Int64"), "hardwareKey": readers})
     return fn
 
 
-def build_dedupe_stream(reads: DataFrame, ttl_seconds: int = 60, delay: str = "10 minutes") -> DataFrame:
-    """Streaming TTL dedupe with per-tag state held for ttl only."""
+def build_dedupe_stream(reads: DataFrame, ttl_seconds: int = 60, delay: str = "10 minutes",
+                        in_order: bool = False) -> DataFrame:
+    """Streaming TTL dedupe with per-tag state.
+
+    With in_order, reads wait until the watermark has passed them and are then taken in time
+    order, so reads that arrive out of order within `delay` give what the batch form gives. Without
+    it reads are written at once, and one older than the last kept read of its tag is dropped.
+    """
     d = _event_time(reads).filter(present("epc")).withWatermark("event_ts", delay)
     return (d.select("epc", "read_time", "seq", "hardwareKey", "event_ts")
              .groupBy("epc")
-             .applyInPandasWithState(_dedupe_with_state(ttl_seconds * 1_000_000), DEDUPE_OUT,
-                                     DEDUPE_STATE, "append", GroupStateTimeout.EventTimeTimeout))
+             .applyInPandasWithState(_dedupe_with_state(ttl_seconds * 1_000_000, in_order),
+                                     DEDUPE_OUT, DEDUPE_STATE, "append",
+                                     GroupStateTimeout.EventTimeTimeout))
 
 
 def start_dedupe_reads(spark: SparkSession, root: str, sink: str, checkpoint: str,
                        ttl_seconds: int = 60, available_now: bool = True,
-                       max_files: int | None = None):
-    out = build_dedupe_stream(stream_table(spark, root, "tag_reads", max_files), ttl_seconds)
+                       max_files: int | None = None, in_order: bool = False):
+    out = build_dedupe_stream(stream_table(spark, root, "tag_reads", max_files), ttl_seconds,
+                              in_order=in_order)
     w = (out.writeStream.outputMode("append").format("parquet")
          .option("path", sink).option("checkpointLocation", checkpoint))
     return (w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")).start()

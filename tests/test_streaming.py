@@ -114,6 +114,19 @@ def test_dedupe_stream_keeps_same_reads_as_batch(spark, tmp_path):
     assert {s for e, s in got if e == "E1"} == {t0 + dt.timedelta(seconds=s) for s in (0, 60, 121, 500)}
 
 
+def test_dedupe_stream_in_order_keeps_reads_that_arrive_late(spark, tmp_path):
+    root, sink, cp = (str(tmp_path / n) for n in ("tables", "sink", "cp"))
+    folder = os.path.join(root, "tag_reads.parquet")
+    t0 = dt.datetime(2026, 1, 5, 10, 0)
+    for batch in ([300, 330], [0, 280], [3600]):
+        _reads(spark, folder, [_read(s, t0 + dt.timedelta(seconds=s)) for s in batch])
+        reads.start_dedupe_reads(spark, root, sink, cp, 60, in_order=True).awaitTermination()
+    got = sorted(r.read_time for r in spark.read.parquet(sink).collect())
+    want = sorted(r.read_time for r in dedupe_reads_ttl(spark, root, 60).collect())
+    assert got == want[:-1] == [t0, t0 + dt.timedelta(seconds=280)]
+    assert want[-1] == t0 + dt.timedelta(seconds=3600)  # still waits for the watermark
+
+
 def test_skip_alert_stream(spark, tmp_path):
     root = str(tmp_path / "tables")
     folder = os.path.join(root, "skipped_tags.parquet")
