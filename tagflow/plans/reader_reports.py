@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tagflow.functions import parse_read_time, present
+from tagflow.operators.bursts import keep_first_of_bursts
 from tagflow.operators.sequence import with_previous, with_session_start
 from tagflow.plans.common import Tables
 
@@ -118,52 +119,9 @@ def read_sessions_by_gap(spark: SparkSession, root: str, gap_minutes: int = 15)
         *keys, "session_start", "session_end", "reads")
 
 
-DEDUPE_SCHEMA = "epc string, read_time timestamp_ntz, seq bigint, hardwareKey string"
-
-
-def _keep_first_of_bursts(ttl_us: int):
-    """Walk reads sorted by (epc, run, read_time, seq) and keep the first read of each burst.
-
-    The state (current run and last kept time) is carried across the Arrow batches of one
-    partition, so a run split over two batches is still walked in one pass.
-    """
-    def run(batches):
-        key = None
-        last = None
-        for pdf in batches:
-            times = pdf["read_time"].to_numpy(dtype="datetime64[us]").astype("int64")
-            epcs = pdf["epc"].to_numpy()
-            runs = pdf["_run"].to_numpy(dtype="datetime64[us]").astype("int64")
-            keep = []
-            for i in range(len(pdf)):
-                k = (epcs[i], runs[i])
-                if k != key:
-                    key, last = k, None
-                t = times[i]
-                if last is None or t - last >= ttl_us:
-                    keep.append(i)
-                    last = t
-            yield pdf.iloc[keep][["epc", "read_time", "seq", "hardwareKey"]]
-    return run
-
-
 def dedupe_reads_ttl(spark: SparkSession, root: str, ttl_seconds: int = 60) -> DataFrame:
     """First read of each burst per tag: a read is kept unless a kept read of the same tag lies
-    less than ttl before it.
-
-    A read at least ttl after the previous read of its tag is always kept, so such gaps cut a
-    tag's reads into independent runs (found per tag and hour, see operators.sequence). Only
-    inside one run must reads be walked in order: rows are partitioned by (epc, run), sorted,
-    and walked per partition with pandas.
-    """
-    keys = ["epc"]
+    less than ttl before it. A tag read without a pause for days is decided hour by hour, see
+    operators.bursts."""
     r = timed_reads(spark, root, need_epc=True).select("epc", "read_time", "seq", "hardwareKey")
-    d = with_previous(r, keys, "read_time", "_prev", tiebreak=["seq"])
-    starts = F.col("_prev").isNull() | (
-        F.col("read_time") >= F.col("_prev") + F.expr(f"make_dt_interval(0, 0, 0, {int(ttl_seconds)})"))
-    d = with_session_start(d, keys, "read_time", starts, "_run", tiebreak=["seq"])
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return (d.select("epc", "read_time", "seq", "hardwareKey", "_run")
-             .repartition(parts, "epc", "_run")
-             .sortWithinPartitions("epc", "_run", "read_time", "seq")
-             .mapInPandas(_keep_first_of_bursts(int(ttl_seconds) * 1_000_000), DEDUPE_SCHEMA))
+    return keep_first_of_bursts(r, "epc", "read_time", "seq", ttl_seconds)

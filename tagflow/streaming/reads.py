@@ -99,11 +99,12 @@ DEDUPE_OUT = "epc string, read_time timestamp_ntz, seq bigint, hardwareKey strin
 DEDUPE_STATE = "last_kept long, times array<long>, seqs array<long>, readers array<string>"
 
 
-def _dedupe_with_state(ttl_us: int, in_order: bool):
+def _dedupe_with_state(ttl_us: int):
     """Per tag: keep a read unless the last kept read lies less than ttl before it.
 
-    The state is the last kept read time and, with in_order, the reads that the watermark has not
-    passed yet. It expires once the watermark is a ttl past the last kept read, because no later
+    Reads wait until the watermark has passed them and are then taken in time order, so that one
+    that arrives late counts like any other. The state is the last kept read time and the reads
+    that still wait. It expires once the watermark is a ttl past the last kept read, because no later
     read can be suppressed by it then. Event times are compared as UTC wall clock, so the session
     time zone must be UTC (as tagflow.session sets it).
     """
@@ -118,7 +119,7 @@ def _dedupe_with_state(ttl_us: int, in_order: bool):
         passed = state.getCurrentWatermarkMs() * 1000
         keep, wait = [], []
         for read in reads:
-            if in_order and read[0] > passed:
+            if read[0] > passed:
                 wait.append(read)
             elif last is None or read[0] - last >= ttl_us:
                 keep.append(read)
@@ -136,27 +137,25 @@ def _dedupe_with_state(ttl_us: int, in_order: bool):
     return fn
 
 
-def build_dedupe_stream(reads: DataFrame, ttl_seconds: int = 60, delay: str = "10 minutes",
-                        in_order: bool = False) -> DataFrame:
+def build_dedupe_stream(reads: DataFrame, ttl_seconds: int = 60,
+                        delay: str = "10 minutes") -> DataFrame:
     """Streaming TTL dedupe with per-tag state.
 
-    With in_order, reads wait until the watermark has passed them and are then taken in time
-    order, so reads that arrive out of order within `delay` give what the batch form gives. Without
-    it reads are written at once, and one older than the last kept read of its tag is dropped.
+    A read is written once the watermark, `delay` behind the newest read, has passed it. Reads that
+    arrive out of order within the delay give what the batch form gives.
     """
     d = _event_time(reads).filter(present("epc")).withWatermark("event_ts", delay)
     return (d.select("epc", "read_time", "seq", "hardwareKey", "event_ts")
              .groupBy("epc")
-             .applyInPandasWithState(_dedupe_with_state(ttl_seconds * 1_000_000, in_order),
+             .applyInPandasWithState(_dedupe_with_state(ttl_seconds * 1_000_000),
                                      DEDUPE_OUT, DEDUPE_STATE, "append",
                                      GroupStateTimeout.EventTimeTimeout))
 
 
 def start_dedupe_reads(spark: SparkSession, root: str, sink: str, checkpoint: str,
                        ttl_seconds: int = 60, available_now: bool = True,
-                       max_files: int | None = None, in_order: bool = False):
-    out = build_dedupe_stream(stream_table(spark, root, "tag_reads", max_files), ttl_seconds,
-                              in_order=in_order)
+                       max_files: int | None = None):
+    out = build_dedupe_stream(stream_table(spark, root, "tag_reads", max_files), ttl_seconds)
     w = (out.writeStream.outputMode("append").format("parquet")
          .option("path", sink).option("checkpointLocation", checkpoint))
     return (w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")).start()

@@ -108,19 +108,22 @@ def test_dedupe_stream_keeps_same_reads_as_batch(spark, tmp_path):
            + [_read(50, t0, epc="E2"), _read(51, t0 + dt.timedelta(seconds=30), epc="E2")])
     sink, cp = str(tmp_path / "sink"), str(tmp_path / "cp")
     reads.start_dedupe_reads(spark, root, sink, cp, 60).awaitTermination()
-    got = {(r.epc, r.read_time) for r in spark.read.parquet(sink).collect()}
     want = {(r.epc, r.read_time) for r in dedupe_reads_ttl(spark, root, 60).collect()}
+    # a later read of another tag moves the watermark past all of them
+    _reads(spark, folder, [_read(99, t0 + dt.timedelta(hours=1), epc="E3")])
+    reads.start_dedupe_reads(spark, root, sink, cp, 60).awaitTermination()
+    got = {(r.epc, r.read_time) for r in spark.read.parquet(sink).collect()}
     assert got == want
     assert {s for e, s in got if e == "E1"} == {t0 + dt.timedelta(seconds=s) for s in (0, 60, 121, 500)}
 
 
-def test_dedupe_stream_in_order_keeps_reads_that_arrive_late(spark, tmp_path):
+def test_dedupe_stream_keeps_reads_that_arrive_late(spark, tmp_path):
     root, sink, cp = (str(tmp_path / n) for n in ("tables", "sink", "cp"))
     folder = os.path.join(root, "tag_reads.parquet")
     t0 = dt.datetime(2026, 1, 5, 10, 0)
     for batch in ([300, 330], [0, 280], [3600]):
         _reads(spark, folder, [_read(s, t0 + dt.timedelta(seconds=s)) for s in batch])
-        reads.start_dedupe_reads(spark, root, sink, cp, 60, in_order=True).awaitTermination()
+        reads.start_dedupe_reads(spark, root, sink, cp, 60).awaitTermination()
     got = sorted(r.read_time for r in spark.read.parquet(sink).collect())
     want = sorted(r.read_time for r in dedupe_reads_ttl(spark, root, 60).collect())
     assert got == want[:-1] == [t0, t0 + dt.timedelta(seconds=280)]
