@@ -24,11 +24,15 @@ def pending_rows(df: DataFrame, flag: str = "processed") -> DataFrame:
     return df.filter(c == F.lit(False))
 
 
+def awaits_formatting() -> Column:
+    """A picking row that closes a session (selected_sku exactly 'END') and is not formatted."""
+    return ((F.col("selected_sku") == F.lit(CLOSING_SKU)) & (F.col("is_formatted") == F.lit(False))
+            & (F.col("is_processing") == F.lit(False)))
+
+
 def completed_sessions(df: DataFrame) -> DataFrame:
-    """Picking rows that close a session (selected_sku exactly 'END') and await formatting."""
-    return df.filter((F.col("selected_sku") == F.lit(CLOSING_SKU))
-                     & (F.col("is_formatted") == F.lit(False))
-                     & (F.col("is_processing") == F.lit(False)))
+    """Picking rows that close a session and await formatting."""
+    return df.filter(awaits_formatting())
 
 
 def scope_to(df: DataFrame, key: str, values=None) -> DataFrame:

@@ -69,9 +69,10 @@ def merge_picking(inventory: DataFrame, winners: DataFrame) -> DataFrame:
     return merge_tag_state(inventory, winners, picking_rules())
 
 
-def record_processed(valid: DataFrame, log_type: str, processed_at: Column) -> DataFrame:
+def record_processed(valid: DataFrame, log_type: str | Column, processed_at: Column) -> DataFrame:
     """Ledger rows (log_id, rfid_id, log_type, processed_at) for applied log rows."""
-    return valid.select("log_id", "rfid_id", F.lit(log_type).alias("log_type"),
+    log_type = F.lit(log_type) if isinstance(log_type, str) else log_type
+    return valid.select("log_id", "rfid_id", log_type.alias("log_type"),
                         processed_at.cast("timestamp").alias("processed_at"))
 
 

@@ -24,6 +24,6 @@ class Tables:
     def __getitem__(self, name: str) -> DataFrame:
         if name in self.overrides:
             return self.overrides[name]
-        if name in ("applied_rows", "read_log"):  # made by the first run that writes them
+        if name in ("applied_rows", "read_log", "refresh_summaries"):  # made by the first run that writes them
             return read_parts(self.spark, name, stored_parts(self.spark, self.root, name))
         return read_table(self.spark, self.root, name)

@@ -1,9 +1,8 @@
 """Refresh runs repeated until no stage finds work.
 
-Every run is the five-stage refresh with the same run time, written stage by stage to its own
-folder; the next run reads those tables, so a failed drain can start again from any of them. One
-run applies the whole backlog, and the run after it confirms that nothing is left. A run counts
-as idle when it adds no log row and applies no row; invalid rows, empty lists and sessions
+Every run is the five-stage refresh with the same run time, written to its own folder; the next run
+reads those tables, so a failed drain can start again from any of them. One run applies the whole
+backlog, and the run after it confirms that nothing is left. Invalid rows, empty lists and sessions
 without a tour stay pending by rule and are no work.
 """
 
@@ -11,35 +10,29 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagflow.plans.common import DEFAULT_RUN_TS, Tables
-from tagflow.plans.refresh import APPEND_ONLY, STATE_TABLES, SUMMARY_SCHEMA, write_stages
+from tagflow.plans.common import DEFAULT_RUN_TS
+from tagflow.plans.refresh import refresh_state, write_run
 from tagflow.session import work_dir
-from tagflow.sources.tables import stored_parts
+from tagflow.sources.tables import table_path
 
 
 def drain_backlog(spark: SparkSession, source_root: str, target_root: str, run_ts=DEFAULT_RUN_TS
-                  ) -> tuple[dict[str, DataFrame], DataFrame]:
-    """The tables once no stage finds work, and one summary row per run and stage.
+                  ) -> dict[str, DataFrame]:
+    """The tables once no stage finds work, with every run in the refresh history.
 
     The source tables are only read. Growing tables are read as the source table plus the
     folders of rows the runs appended.
     """
-    tables = Tables(spark, source_root)
-    t = {k: tables[k] for k in STATE_TABLES + ["cleaning_tours"]}
-    parts_of = {name: stored_parts(spark, source_root, name) for name in APPEND_ONLY}
-    summary: list[tuple] = []
-    work = 1
+    t, run, work = refresh_state(spark, source_root), 0, True
     while work:
-        run = summary[-1][0] + 1 if summary else 0
-        rows = write_stages(spark, t, parts_of, f"{target_root.rstrip('/')}/run{run:06d}", run_ts)
-        summary += [(run, *row) for row in rows]
-        work = sum(log + ledger + applied for *_, log, ledger, _, applied in rows)
-    return t, spark.createDataFrame(summary, f"run int, {SUMMARY_SCHEMA}")
+        folder = f"{target_root.rstrip('/')}/run{run:06d}"
+        counts = write_run(spark, t, lambda name: table_path(folder, name), run_ts)
+        work, run = any(updated for _, updated in counts.values()), run + 1
+    return t
 
 
 def drain_backlog_capped(spark: SparkSession, root: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
     """Tag inventory after the whole pending backlog has been applied.
 
     The runs' tables are written under a fresh folder in spark.checkpoint.dir."""
-    tables, _ = drain_backlog(spark, root, work_dir(spark, "drain_backlog"), run_ts)
-    return tables["tag_inventory"]
+    return drain_backlog(spark, root, work_dir(spark, "drain_backlog"), run_ts)["tag_inventory"]

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tagflow.functions import instant, local_time
 from tagflow.operators.joins import lookup_first, top_one
 from tagflow.operators.prepare import (
-    assign_ids, completed_sessions, explode_tag_list, to_skip_log, to_tag_log,
+    assign_ids, awaits_formatting, completed_sessions, explode_tag_list, to_skip_log, to_tag_log,
 )
 from tagflow.operators.update import mark_formatted
 from tagflow.plans.common import DEFAULT_RUN_TS, Tables
@@ -48,7 +48,8 @@ def sync_picking(details: DataFrame, tours: DataFrame, skipped: DataFrame,
     skips = new_skips(to_skip_log(rejected, LOG_TYPE_PICKING, instant(run_ts)), skipped)
     stamp = top_one(handled.select("cleaning_id", "log_id", "seq"), ["cleaning_id"],
                     [F.col("seq").desc()])
-    staging = mark_formatted(details, stamp)
+    staging = mark_formatted(details.withColumn("pending", awaits_formatting()), stamp).withColumn(
+        "done", F.col("pending") & F.col("is_formatted") & has_tokens("scanned_rfid_list_str"))
     counts = (log.join(handled.select("seq", "cleaning_id"), "seq")
                  .groupBy("cleaning_id").agg(F.count(F.lit(1)).alias("tags")))
     return SyncResult(log, staging, skips, counts)

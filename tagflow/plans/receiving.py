@@ -36,10 +36,15 @@ STAGES = {
 @dataclass
 class SyncResult:
     log: DataFrame        # new tag-log rows
-    staging: DataFrame    # next state of the staging table
+    marked: DataFrame     # next state of the staging table, with rows marked pending and done
     skips: DataFrame      # skip rows to append
     counts: DataFrame     # tags per submission
 
+    @property
+    def staging(self) -> DataFrame:
+        """Next state of the staging table."""
+        return self.marked.drop("pending", "done")
+
 
 @dataclass
 class StageResult:
@@ -93,7 +98,8 @@ def sync_handheld(staging: DataFrame, skipped: DataFrame, run_ts=DEFAULT_RUN_TS)
         "seq",
         F.coalesce(F.col("_id"), F.col("log_id")).alias("log_id"),
         "rfid_list", "warehouse_name", "listing_id",
-        F.when(F.col("_has"), F.lit(True)).otherwise(F.col("processed")).alias("processed"))
+        F.when(F.col("_has"), F.lit(True)).otherwise(F.col("processed")).alias("processed"),
+        F.col("_s").isNotNull().alias("pending"), F.coalesce("_has", F.lit(False)).alias("done"))
     counts = log.groupBy("log_id").agg(F.count(F.lit(1)).alias("tags"))
     return SyncResult(log, next_staging, skips, counts)
 

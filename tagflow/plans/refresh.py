@@ -1,51 +1,53 @@
 """The full inventory refresh: five stages in order, each seeing the tables the previous left.
 
 Order: handheld sync, handheld receiving, fixed-reader receiving, picking sync, picking apply.
-Picking runs last and therefore wins within one refresh whatever the timestamps.
+Picking runs last and therefore wins within one refresh whatever the timestamps. Since a later
+stage overrides an earlier one, the log rows of all stages are looked at once: the last row per tag,
+by stage and then by time, is what remains of them, and one merge brings it into the inventory.
 
-`full_refresh` returns the next state of every table as one lazy plan. `run_refresh` writes
-after each stage the rows it appended and the tables it rewrote to new folders and reads them
-back for the next stage, which cuts the lineage, survives lost executors, never overwrites a
-table the run still reads, and never rewrites the growing tables' history.
+`full_inventory_refresh` is that as one lazy plan. `run_refresh` writes what the refresh adds and
+the tables it changes, and its stages to the refresh history.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, functions as F
 
+from tagflow.functions import instant
+from tagflow.operators.joins import not_in_ledger, stage_type
+from tagflow.operators.prepare import is_valid, pending_rows, to_skip_log
+from tagflow.operators.update import (
+    merge_tag_state, new_entries, picking_rules, receiving_rules, record_processed,
+)
 from tagflow.plans.common import DEFAULT_RUN_TS, Tables
 from tagflow.plans.picking import sync_picking
-from tagflow.plans.receiving import apply_stage, sync_handheld
-from tagflow.schemas import TAG_LOG
-from tagflow.sources.tables import read_parts, read_table, stored_parts, table_path
-
-STATE_TABLES = ["handheld_submissions", "picking_details", "tag_log", "tag_inventory",
-                "processed_ledger", "skipped_tags", "applied_rows"]
-SUMMARY_COLUMNS = ["step", "stage", "status", "log_rows", "ledger_rows", "skip_rows",
-                   "applied_rows"]
-SUMMARY_SCHEMA = ("step int, stage string, status string, log_rows bigint, ledger_rows bigint, "
-                  "skip_rows bigint, applied_rows bigint")
-# Tables that only grow, with the summary column counting the rows a stage appends to them.
-APPEND_ONLY = {"tag_log": "log_rows", "processed_ledger": "ledger_rows", "skipped_tags": "skip_rows",
-               "applied_rows": "applied_rows"}
-TABLE_OF_METRIC = {m: t for t, m in APPEND_ONLY.items()}
-
-
-@dataclass
-class RefreshResult:
-    tables: dict[str, DataFrame]
-    stage_outputs: list[tuple[str, dict[str, DataFrame | None]]]
-
-    @property
-    def summary(self) -> DataFrame:
-        """One row per stage with status and the rows it wrote, built only when asked for."""
-        out = None
-        for step, (stage, parts) in enumerate(self.stage_outputs, start=1):
-            row = _counts(stage, parts, step)
-            out = row if out is None else out.unionByName(row)
-        return out
+from tagflow.plans.receiving import LEDGER_KEY, SyncResult, new_skips, sync_handheld
+from tagflow.schemas import PENDING_WORK, REASON_MISSING, TABLES, TAG_LOG
+from tagflow.sources.tables import scan_table, table_path
+
+#: Tables that only grow, and those that a refresh writes anew.
+GROWING = ["tag_log", "processed_ledger", "skipped_tags", "applied_rows"]
+REWRITTEN = ["handheld_submissions", "picking_details", "tag_inventory"]
+STATE_TABLES = [*REWRITTEN, *GROWING]
+HISTORY = "refresh_summaries"
+STAGES = ["sync_handheld_submissions", "receive_handheld_scans", "receive_gate_scans",
+          "sync_picking_sessions", "apply_picking_scans"]
+#: The kinds of log rows in the order in which their stages apply them.
+KINDS = {"small": "receive_handheld_scans", "large": "receive_gate_scans",
+         "picking": "apply_picking_scans"}
+
+
+def log_rows(new_rows: DataFrame, kind: str) -> DataFrame:
+    """New log rows in the shape of the tag log; seq is still that of the submission."""
+    def text(name: str) -> Column:
+        return F.col(name) if name in new_rows.columns else F.lit(None).cast("string").alias(name)
+
+    return new_rows.select(
+        F.col("seq").cast("bigint"), F.col("pos").cast("int"), F.lit(kind).alias("log_kind"),
+        "log_id", "rfid_id", "warehouse_name", "listing_id", text("source"), text("hardwareKey"),
+        "received_at", "processed")
 
 
 def appended_rows(new_rows: DataFrame, kind: str, tag_log: DataFrame) -> DataFrame:
@@ -56,193 +58,169 @@ def appended_rows(new_rows: DataFrame, kind: str, tag_log: DataFrame) -> DataFra
     unique, and keep (submission seq, pos) order. Both numbers are scalar subqueries, so they
     are computed inside the same plan instead of by separate jobs on the driver.
     """
-    def text(name: str) -> Column:
-        return F.col(name) if name in new_rows.columns else F.lit(None).cast("string").alias(name)
-
     base = tag_log.agg(F.coalesce(F.max("seq"), F.lit(-1)).cast("bigint")).scalar()
     width = new_rows.agg((F.coalesce(F.max("pos"), F.lit(0)) + 1).cast("bigint")).scalar()
     seq = base + F.lit(1) + F.col("seq") * width + F.col("pos")
-    return new_rows.select(
-        seq.cast("bigint").alias("seq"), F.col("pos").cast("int"), F.lit(kind).alias("log_kind"),
-        "log_id", "rfid_id", "warehouse_name", "listing_id", text("source"), text("hardwareKey"),
-        "received_at", "processed").select(*TAG_LOG.fieldNames())
-
-
-def _counts(stage: str, parts: dict[str, DataFrame | None], step: int = 0) -> DataFrame:
-    """One summary row: rows of each output of a stage, as a union of single aggregates."""
-    rows = None
-    for metric, df in parts.items():
-        if df is None:
-            continue
-        r = df.agg(F.count(F.lit(1)).alias("n")).select(
-            F.lit(stage).alias("stage"), F.lit(metric).alias("metric"), "n")
-        rows = r if rows is None else rows.unionByName(r)
-    agg = [F.coalesce(F.sum(F.when(F.col("metric") == m, F.col("n"))), F.lit(0)).cast("bigint").alias(m)
-           for m in TABLE_OF_METRIC]
-    return rows.groupBy("stage").agg(*agg).select(
-        F.lit(step).alias("step"), "stage", F.lit("completed").alias("status"),
-        *TABLE_OF_METRIC)
-
-
-def stage_sync_handheld(t: dict[str, DataFrame], run_ts) -> tuple[str, dict]:
-    s1 = sync_handheld(t["handheld_submissions"], t["skipped_tags"], run_ts)
-    new = appended_rows(s1.log, "small", t["tag_log"])
-    t["tag_log"] = t["tag_log"].unionByName(new)
-    t["handheld_submissions"] = s1.staging
-    t["skipped_tags"] = t["skipped_tags"].unionByName(s1.skips)
-    return "sync_handheld", {"log_rows": new, "skip_rows": s1.skips}
-
-
-def stage_apply(t: dict[str, DataFrame], stage: str, run_ts) -> tuple[str, dict]:
-    r = apply_stage(t["tag_log"], t["tag_inventory"], t["processed_ledger"], t["skipped_tags"],
-                    stage, run_ts, t["applied_rows"])
-    t["tag_inventory"] = r.inventory
-    t["processed_ledger"] = t["processed_ledger"].unionByName(r.ledger)
-    t["skipped_tags"] = t["skipped_tags"].unionByName(r.skips)
-    t["applied_rows"] = t["applied_rows"].unionByName(r.applied)
-    return stage, {"ledger_rows": r.ledger, "skip_rows": r.skips, "applied_rows": r.applied}
-
-
-def stage_sync_picking(t: dict[str, DataFrame], run_ts) -> tuple[str, dict]:
-    s4 = sync_picking(t["picking_details"], t["cleaning_tours"], t["skipped_tags"], run_ts)
-    new = appended_rows(s4.log, "picking", t["tag_log"])
-    t["tag_log"] = t["tag_log"].unionByName(new)
-    t["picking_details"] = s4.staging
-    t["skipped_tags"] = t["skipped_tags"].unionByName(s4.skips)
-    return "sync_picking", {"log_rows": new, "skip_rows": s4.skips}
-
-
-STAGE_ORDER = [
-    ("sync_handheld", stage_sync_handheld, ["tag_log", "handheld_submissions", "skipped_tags"]),
-    ("receive_small", lambda t, ts: stage_apply(t, "receive_small", ts),
-     ["tag_inventory", "processed_ledger", "skipped_tags", "applied_rows"]),
-    ("receive_large", lambda t, ts: stage_apply(t, "receive_large", ts),
-     ["tag_inventory", "processed_ledger", "skipped_tags", "applied_rows"]),
-    ("sync_picking", stage_sync_picking, ["tag_log", "picking_details", "skipped_tags"]),
-    ("apply_picking", lambda t, ts: stage_apply(t, "apply_picking", ts),
-     ["tag_inventory", "processed_ledger", "skipped_tags", "applied_rows"]),
-]
-
-
-def full_refresh(spark: SparkSession, tables: dict[str, DataFrame], run_ts=DEFAULT_RUN_TS
-                 ) -> RefreshResult:
-    """All five stages as one lineage. `tables` holds the state tables and cleaning_tours."""
-    t = dict(tables)
-    outputs = [fn(t, run_ts) for _, fn, _ in STAGE_ORDER]
-    return RefreshResult({k: t[k] for k in STATE_TABLES}, outputs)
-
-
-def _state(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    tb = Tables(spark, root)
-    return {k: tb[k] for k in STATE_TABLES + ["cleaning_tours"]}
+    return log_rows(new_rows, kind).withColumn("seq", seq).select(*TAG_LOG.fieldNames())
 
 
-def full_inventory_refresh(spark: SparkSession, root: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
-    """Tag inventory after one full refresh over the tables in `root`."""
-    return full_refresh(spark, _state(spark, root), run_ts).tables["tag_inventory"]
+def pending_work(tag_log: DataFrame, ledger: DataFrame, applied: DataFrame,
+                 new_rows: DataFrame | None = None) -> DataFrame:
+    """Log rows that the three applying stages find, each marked as valid or not.
 
-
-def run_refresh(spark: SparkSession, source_root: str, target_root: str, run_ts=DEFAULT_RUN_TS
-                ) -> DataFrame:
-    """Run the refresh over the tables of `source_root`, writing every table to `target_root`.
-
-    See write_refresh. The source tables are only read. Returns the per-stage summary.
+    Left out are rows that the ledger or `applied` (seq of rows without a log_id) list as done, and
+    fixed-reader rows whose log_id a valid handheld row of the same refresh enters in the ledger.
+    `new_rows` are not in the log yet and count as newer than its rows.
     """
-    parts_of = {name: stored_parts(spark, source_root, name) for name in APPEND_ONLY}
-    return write_refresh(spark, _state(spark, source_root), target_root, run_ts, parts_of=parts_of)
-
+    done = applied.select(F.col("seq").alias("_done"))
+    rows = pending_rows(tag_log).filter(F.col("log_kind").isin(list(KINDS)))
+    rows = rows.join(done, rows["seq"] == done["_done"], "left_anti").withColumn("fresh", F.lit(False))
+    if new_rows is not None:
+        rows = rows.unionByName(new_rows.withColumn("fresh", F.lit(True)))
+    rows = not_in_ledger(rows, ledger).withColumn("valid", is_valid())
+    taken = (rows.filter((F.col("log_kind") == "small") & F.col("valid"))
+             .select(F.col("log_id").alias("_taken")).filter(F.col("_taken").isNotNull()))
+    hidden = (rows["log_kind"] == "large") & (rows["log_id"] == taken["_taken"])
+    return rows.join(taken, hidden, "left_anti")
+
+
+def merge_work(inventory: DataFrame, work: DataFrame) -> DataFrame:
+    """The inventory after all stages have applied their valid rows.
+
+    Per tag the last stage that has a row for it wins, with its newest row. Only the epc depends on
+    more than that: receiving sets it, while picking keeps one that is there.
+    """
+    stage = F.array_position(F.array(*map(F.lit, KINDS)), F.col("log_kind"))
+    newest = F.struct(stage.alias("stage"), "received_at", "fresh", "seq", "pos", "log_kind",
+                      "warehouse_name", "listing_id", "source", "hardwareKey")
+    last = work.filter("valid").groupBy("rfid_id").agg(
+        F.max(newest).alias("row"), F.bool_or(F.col("log_kind") != "picking").alias("received"))
+    picked, by_reader = F.col("w_log_kind") == "picking", F.col("w_log_kind") == "large"
+    received, picking = receiving_rules(), picking_rules()
+    return merge_tag_state(inventory, last.select("rfid_id", "received", "row.*"), received | {
+        "status": F.when(picked, picking["status"]).otherwise(received["status"]),
+        "epc": F.when(F.col("w_received"), received["epc"]).otherwise(picking["epc"]),
+        "hardwareKey": F.when(picked, picking["hardwareKey"]).when(by_reader, F.col("w_hardwareKey"))
+                        .otherwise(received["hardwareKey"])})
+
+
+def refresh_state(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The tables that a refresh reads."""
+    tables = Tables(spark, root)
+    return {name: tables[name] for name in [*STATE_TABLES, HISTORY, "cleaning_tours"]}
 
-def materialize_stages(spark: SparkSession, tables: dict[str, DataFrame], target_root: str,
-                       run_ts=DEFAULT_RUN_TS, mode: str = "errorifexists",
-                       parts_of: dict[str, list[str]] | None = None
-                       ) -> tuple[dict[str, DataFrame], DataFrame]:
-    """Run the stages in order with write_stages under target_root/stages/<n>_<stage>/.
 
-    `parts_of` names the stored folders of the growing tables; without it they are written
-    once under target_root/base/ first. Returns the tables (read from the folders that hold
-    them) and the per-stage summary.
+def full_inventory_refresh(spark: SparkSession, root: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
+    """Tag inventory after one full refresh over the tables in `root`."""
+    t = refresh_state(spark, root)
+    new = log_rows(sync_handheld(t["handheld_submissions"], t["skipped_tags"], run_ts).log, "small")
+    picked = sync_picking(t["picking_details"], t["cleaning_tours"], t["skipped_tags"], run_ts).log
+    work = pending_work(t["tag_log"], t["processed_ledger"], t["applied_rows"],
+                        new.unionByName(log_rows(picked, "picking")))
+    return merge_work(t["tag_inventory"], work)
+
+
+def write_run(spark: SparkSession, t: dict[str, DataFrame], place: Callable[[str], str],
+              run_ts=DEFAULT_RUN_TS) -> dict[str, tuple[int, int]]:
+    """Run a refresh over the tables `t`, which then hold what it made of them.
+
+    What the refresh appends to a growing table, and the next state of the others, is written to
+    place(table name) and read back, so no table is overwritten that the run still reads and a
+    lost executor repeats no more than one write. Writing again to the same places replaces them.
+    Stages are counted while their rows are written. If one fails, the history gets it as an error
+    and the refresh fails. Returns (pending, updated) of every stage.
     """
-    root = target_root.rstrip("/")
-    t = dict(tables)
-    if parts_of is None:
-        parts_of = {}
-        for name in APPEND_ONLY:
-            path = table_path(f"{root}/base", name)
-            t[name].write.mode(mode).parquet(path)
-            parts_of[name] = [path]
-            t[name] = read_parts(spark, name, parts_of[name])
-    else:
-        parts_of = {k: list(v) for k, v in parts_of.items()}
-    rows = write_stages(spark, t, parts_of, f"{root}/stages", run_ts)
-    spark.createDataFrame(rows, SUMMARY_SCHEMA).write.mode(mode).parquet(
-        table_path(root, "stages_summary"))
-    return t, spark.read.parquet(table_path(root, "stages_summary"))
+    counts: dict[str, tuple[int, int]] = {}
+
+    def keep(name: str, rows: DataFrame, mode: str = "overwrite") -> DataFrame:
+        rows.write.mode(mode).parquet(place(name))
+        return scan_table(spark, place(name), TABLES.get(name, PENDING_WORK))
+
+    def sync(stage: str, name: str, found: SyncResult) -> None:
+        seen = Observation()
+        keep(name, found.marked.observe(seen, F.count_if("pending").alias("pending"),
+                                        F.count_if("done").alias("updated")).drop("pending", "done"))
+        counts[stage] = seen.get.get("pending", 0), seen.get.get("updated", 0)
+
+    before, log = dict(t), t["tag_log"]
+    try:
+        small = sync_handheld(before["handheld_submissions"], before["skipped_tags"], run_ts)
+        new = keep("tag_log", appended_rows(small.log, "small", log))
+        sync(STAGES[0], "handheld_submissions", small)
+        picked = sync_picking(before["picking_details"], before["cleaning_tours"],
+                              before["skipped_tags"], run_ts)
+        new = keep("tag_log", appended_rows(picked.log, "picking", log.unionByName(new)), "append")
+        sync(STAGES[3], "picking_details", picked)
+        t["tag_log"] = log.unionByName(new)
+
+        seen = Observation()
+        of = {(kind, valid): F.count_if((F.col("log_kind") == kind) & (F.col("valid") == valid))
+              for kind in KINDS for valid in (True, False)}
+        found = pending_work(t["tag_log"], before["processed_ledger"], before["applied_rows"])
+        work = keep("pending_work", found.observe(
+            seen, *[n.alias(f"{kind}_{valid}") for (kind, valid), n in of.items()]))
+        valid, rejected = work.filter("valid"), work.filter(~F.col("valid"))
+        kind = stage_type()
+        at = F.when(F.col("log_kind") == "picking", instant(run_ts))
+        entries = new_entries(record_processed(valid.withColumn("_at", at), kind, F.col("_at")),
+                              before["processed_ledger"], LEDGER_KEY)
+        skips = new_skips(to_skip_log(rejected, kind, instant(run_ts), REASON_MISSING),
+                          before["skipped_tags"])
+        added = {"processed_ledger": entries,
+                 "skipped_tags": small.skips.unionByName(picked.skips).unionByName(skips),
+                 "applied_rows": valid.filter(F.col("log_id").isNull()).select("seq")}
+        for name, rows in added.items():
+            t[name] = before[name].unionByName(keep(name, rows))
+        keep("tag_inventory", merge_work(before["tag_inventory"], work))
+        for name in REWRITTEN:
+            t[name] = scan_table(spark, place(name), TABLES[name])
+        for name, stage in KINDS.items():
+            good, bad = (seen.get.get(f"{name}_{valid}", 0) for valid in (True, False))
+            counts[stage] = good + bad, good
+    finally:
+        t[HISTORY] = before[HISTORY].unionByName(
+            keep(HISTORY, stage_history(spark, before[HISTORY], run_ts, counts)))
+    return counts
+
+
+def stage_history(spark: SparkSession, history: DataFrame, run_ts,
+                  counts: dict[str, tuple[int, int]]) -> DataFrame:
+    """History rows of one run; the first stage without counts failed and ends it."""
+    first = history.agg(F.coalesce(F.max("seq"), F.lit(-1)) + 1).first()[0]
+    rows = []
+    for stage in STAGES:
+        pending, updated = counts.get(stage, (None, None))
+        status = "error" if pending is None else "success" if updated else "skipped"
+        rows.append((first + len(rows), stage, status, pending, updated,
+                     None if pending is None else pending - updated))
+        if pending is None:
+            break
+    told = spark.createDataFrame(rows, "seq long, stage string, status string, pending long, "
+                                 "updated long, skipped long")
+    return told.withColumn("run_ts", instant(run_ts)).select(*TABLES[HISTORY].fieldNames())
 
 
 def write_refresh(spark: SparkSession, tables: dict[str, DataFrame], target_root: str,
-                  run_ts=DEFAULT_RUN_TS, mode: str = "errorifexists",
-                  parts_of: dict[str, list[str]] | None = None) -> DataFrame:
-    """Run the refresh stage by stage and write every table to `target_root`.
-
-    After each stage its new log, ledger and skip rows and the tables it rewrote are written
-    under target_root/stages/<n>_<stage>/ and read back, so the next stage starts from stored
-    tables: the lineage stays short, a lost executor only repeats work of the current stage,
-    and no table the run still reads is overwritten. A failing stage raises, which fails the
-    refresh. The final tables, cleaning_tours and the per-stage summary land in target_root.
-    `parts_of` is as in materialize_stages. Returns the summary.
-    """
-    root = target_root.rstrip("/")
-    t, summary = materialize_stages(spark, tables, root, run_ts, mode, parts_of)
-    for name in STATE_TABLES + ["cleaning_tours"]:
-        t[name].write.mode(mode).parquet(table_path(root, name))
-    summary.write.mode(mode).parquet(table_path(root, "refresh_summary"))
-    return spark.read.parquet(table_path(root, "refresh_summary"))
-
+                  run_ts=DEFAULT_RUN_TS) -> DataFrame:
+    """Run the refresh over `tables` and write every table to the new folder `target_root`.
 
+    What the run added lies in `run` below it. The refresh history is written also when the refresh
+    fails. Returns this run's rows of the history.
+    """
+    root, t = target_root.rstrip("/"), dict(tables)
+    try:
+        write_run(spark, t, lambda name: table_path(f"{root}/run", name), run_ts)
+    finally:
+        t[HISTORY].write.parquet(table_path(root, HISTORY))
+    for name in [*STATE_TABLES, "cleaning_tours"]:
+        t[name].write.parquet(table_path(root, name))
+    return scan_table(spark, table_path(f"{root}/run", HISTORY), TABLES[HISTORY])
 
-def write_stages(spark: SparkSession, t: dict[str, DataFrame], parts_of: dict[str, list[str]],
-                 folder: str, run_ts) -> list[tuple]:
-    """Run the five stages in order, writing after each only what it changed.
 
-    Rows a stage appends to a growing table (log, ledger, skip log) go to a folder of their
-    own, which joins that table's list in `parts_of`; a table a stage rewrites (staging tables,
-    inventory) goes to a new folder that replaces its list. Nothing is overwritten that a later
-    step reads, so a failed run restarts from stored tables, and no run rewrites the history it
-    only adds to. `t` and `parts_of` are updated in place.
+def run_refresh(spark: SparkSession, source_root: str, target_root: str, run_ts=DEFAULT_RUN_TS
+                ) -> DataFrame:
+    """Run the refresh over the tables of `source_root`, writing every table to `target_root`.
 
-    Returns one row of SUMMARY_SCHEMA per stage.
+    See write_refresh. The source tables are only read.
     """
-    rows = []
-    for i, (stage, fn, changed) in enumerate(STAGE_ORDER):
-        _, parts = fn(t, run_ts)
-        step_dir = f"{folder.rstrip('/')}/{i}_{stage}"
-        counts = dict.fromkeys(TABLE_OF_METRIC, 0)
-        for metric, delta in parts.items():
-            if delta is None:
-                continue
-            name = TABLE_OF_METRIC[metric]
-            path = table_path(step_dir, name)
-            delta.write.mode("overwrite").parquet(path)
-            counts[metric] = read_table(spark, step_dir, name).count()
-            if counts[metric]:
-                parts_of[name].append(path)
-        for name in changed:
-            if name in APPEND_ONLY:
-                t[name] = read_parts(spark, name, parts_of[name])
-            else:
-                t[name].write.mode("overwrite").parquet(table_path(step_dir, name))
-                parts_of[name] = [table_path(step_dir, name)]
-                t[name] = read_table(spark, step_dir, name)
-        rows.append((i + 1, stage, "completed", *counts.values()))
-    return rows
-
-
-def compact(spark: SparkSession, parts_of: dict[str, list[str]], folder: str,
-            max_parts: int = 64) -> None:
-    """Rewrite a growing table as one folder once it spans more than max_parts folders, so a
-    long-running stream keeps a short list while each row is rewritten only now and then."""
-    for name in APPEND_ONLY:
-        if len(parts_of[name]) > max_parts:
-            read_parts(spark, name, parts_of[name]).write.mode("overwrite").parquet(
-                table_path(folder, name))
-            parts_of[name] = [table_path(folder, name)]
+    return write_refresh(spark, refresh_state(spark, source_root), target_root, run_ts)

@@ -86,6 +86,10 @@ PAYLOAD_RECORD = _struct(("Epc", S), ("antNo", S), ("Len", S))
 # Log rows applied to the inventory that have no log_id, which the ledger can't mark as done.
 APPLIED_ROWS = T.StructType([T.StructField("seq", T.LongType())])
 
+# Log rows a refresh found: new ones (fresh) count as newer than those of the log.
+PENDING_WORK = T.StructType([*TAG_LOG.fields, T.StructField("fresh", T.BooleanType()),
+                             T.StructField("valid", T.BooleanType())])
+
 REFRESH_SUMMARIES = T.StructType([
     T.StructField("seq", T.LongType()), T.StructField("run_ts", T.TimestampType()),
     T.StructField("stage", T.StringType()), T.StructField("status", T.StringType()),

@@ -1,14 +1,11 @@
 """The inventory refresh as a restartable stream.
 
-Handheld submissions and picking details arrive as file streams. Every micro-batch runs the
-full refresh on the rows that arrived, starting from the tables the previous batch committed,
-with run_ts = the batch's trigger time. Each batch writes to its own folder, state/b<batch id>/,
-only the rows it adds to the growing tables and the tables it changes (see write_stages), then
-a manifest naming the folders of every table, a per-stage summary, a commit marker, and a
-pointer record in state/_latest. A replayed batch finds its marker and does nothing, and a batch
-retried after a crash rewrites its own folder with the run time it recorded first. So a retry
-gives the same tables, a restart resumes from the checkpoint, and no batch rewrites the history
-the earlier batches wrote, except when compaction merges a table's folders into one.
+Handheld submissions and picking details arrive as file streams. Every micro-batch runs the full
+refresh on the rows that arrived, starting from what the previous batch left, with run_ts = the
+batch's trigger time. Every table is a folder of ordinary partitions, state/<table>/batch_id=<n>/:
+of a growing table a batch writes the rows it adds, of the others their next state. A batch only
+reads partitions below its own and replaces its own, so a batch that is repeated after a crash, or
+replayed, leaves the same tables. Its rows in the refresh history are the last thing it writes.
 """
 
 from __future__ import annotations
@@ -17,100 +14,62 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tagflow.plans.common import Tables
-from tagflow.plans.refresh import (
-    APPEND_ONLY, STATE_TABLES, SUMMARY_SCHEMA, compact, write_stages,
-)
-from tagflow.schemas import HANDHELD_SUBMISSIONS, PICKING_DETAILS
-from tagflow.sources.tables import read_parts, stored, stored_parts, table_path
+from tagflow.plans.refresh import GROWING, HISTORY, REWRITTEN, refresh_state, write_run
+from tagflow.schemas import HANDHELD_SUBMISSIONS, PICKING_DETAILS, TABLES
+from tagflow.session import work_dir
+from tagflow.sources.tables import scan_table, stored
 from tagflow.streaming.sources import stream_table
 
-_STAGING = {"handheld": ("handheld_submissions", HANDHELD_SUBMISSIONS),
-            "picking": ("picking_details", PICKING_DETAILS)}
+_STAGING = {"handheld_submissions": HANDHELD_SUBMISSIONS, "picking_details": PICKING_DETAILS}
 
 
-def _batch_dir(state_root: str, batch_id: int) -> str:
-    return f"{state_root.rstrip('/')}/b{batch_id:012d}"
+def state_before(spark: SparkSession, root: str, state_root: str, batch_id: int | None = None
+                 ) -> dict[str, DataFrame]:
+    """The tables that the batches before `batch_id` (or all complete ones) left.
 
-
-MANIFEST = "_tables"
-
-
-def initial_state(spark: SparkSession, root: str) -> tuple[dict[str, DataFrame], dict[str, list[str]]]:
-    """The tables a stream starts from: the stored state with empty staging tables, since
-    staging rows arrive through the stream; and the folders of the growing tables."""
-    t = Tables(spark, root)
-    state = {k: t[k] for k in STATE_TABLES + ["cleaning_tours"]}
-    for name, schema in _STAGING.values():
-        state[name] = spark.createDataFrame([], schema)
-    return state, {name: stored_parts(spark, root, name) for name in APPEND_ONLY}
-
-
-def _latest_committed(spark: SparkSession, state_root: str) -> int | None:
-    pointer = f"{state_root.rstrip('/')}/_latest"
-    if not stored(spark, pointer):
-        return None
-    return int(spark.read.parquet(pointer).agg(F.max("batch_id")).first()[0])
-
-
-def _point_to(spark: SparkSession, state_root: str, batch_id: int) -> None:
-    """Record batch_id as the latest committed batch (appending keeps every earlier record)."""
-    spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(
-        f"{state_root.rstrip('/')}/_latest")
-
-
-def committed_state(spark: SparkSession, root: str, state_root: str, before: int | None = None
-                    ) -> tuple[dict[str, DataFrame], dict[str, list[str]]]:
-    """Tables of the latest committed batch (below `before` when given), else the initial state,
-    with the folders each table is read from.
-
-    A batch commits a manifest of (table, position, folder) rows; compaction keeps it to a few
-    hundred rows however long the stream runs, so reading it on the driver is cheap.
+    Before the first batch these are the tables in `root` with empty staging tables, since staging
+    rows arrive through the stream.
     """
-    latest = _latest_committed(spark, state_root)
-    if latest is not None and before is not None and latest >= before:
-        latest = before - 1 if stored(spark, f"{_batch_dir(state_root, before - 1)}/_committed") else None
-    if latest is None or latest < 0:
-        return initial_state(spark, root)
-    rows = spark.read.parquet(f"{_batch_dir(state_root, latest)}/{MANIFEST}").orderBy(
-        "table", "position").collect()
-    parts_of: dict[str, list[str]] = {}
-    for r in rows:
-        parts_of.setdefault(r["table"], []).append(r["path"])
-    state = {k: read_parts(spark, k, parts_of.setdefault(k, [])) for k in STATE_TABLES}
-    state["cleaning_tours"] = Tables(spark, root)["cleaning_tours"]
-    return state, parts_of
+    state = refresh_state(spark, root) | {
+        name: spark.createDataFrame([], schema) for name, schema in _STAGING.items()}
+    folder = state_root.rstrip("/")
+    if not stored(spark, f"{folder}/{HISTORY}"):
+        return state
+
+    def rows(name: str) -> DataFrame:
+        schema = f"{TABLES[name].toDDL()}, batch_id long"
+        return spark.read.schema(schema).parquet(f"{folder}/{name}")
+
+    runs = rows(HISTORY).groupBy("batch_id").agg(F.count_if(F.col("status") == "error").alias("errors"))
+    runs = runs.filter("errors = 0")
+    last = (runs if batch_id is None else runs.filter(F.col("batch_id") < batch_id)).agg(
+        F.max("batch_id")).first()[0]
+    if last is None:
+        return state
+    for name in [*GROWING, HISTORY]:
+        earlier = rows(name).filter(F.col("batch_id") <= last).drop("batch_id")
+        state[name] = state[name].unionByName(earlier)
+    for name in REWRITTEN:
+        state[name] = scan_table(spark, f"{folder}/{name}/batch_id={last}", TABLES[name])
+    return state
 
 
 def _apply_batch(root: str, state_root: str, run_ts):
+    folder = state_root.rstrip("/")
+
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        out = _batch_dir(state_root, batch_id)
-        if stored(spark, f"{out}/_committed"):
-            _point_to(spark, state_root, batch_id)
-            return
-        meta = f"{out}/_run_ts"
-        if stored(spark, meta):
-            ts = spark.read.parquet(meta).first()[0]
-        else:
-            ts = run_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None).isoformat(sep=" ")
-            spark.createDataFrame([(str(ts),)], "run_ts string").write.mode("overwrite").parquet(meta)
-        state, parts_of = committed_state(spark, root, state_root, batch_id)
-        for kind, (name, schema) in _STAGING.items():
-            arrived = (batch.filter(F.col("kind") == F.lit(kind))
+        started = f"{folder}/run_times/batch_id={batch_id}"
+        if not stored(spark, started):  # a repeated batch keeps the time of its first attempt
+            now = run_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None).isoformat(sep=" ")
+            spark.createDataFrame([(str(now),)], "run_ts string").write.parquet(started)
+        time = spark.read.parquet(started).first()[0]
+        state = state_before(spark, root, folder, batch_id)
+        for name, schema in _STAGING.items():
+            arrived = (batch.filter(F.col("name") == name)
                        .select(F.from_json("row", schema).alias("r")).select("r.*"))
             state[name] = state[name].unionByName(arrived)
-        summary = write_stages(spark, state, parts_of, f"{out}/stages", str(ts))
-        compact(spark, parts_of, f"{out}/compacted")
-        manifest = [(name, pos, path) for name in STATE_TABLES
-                    for pos, path in enumerate(parts_of[name])]
-        spark.createDataFrame(manifest, "table string, position int, path string").write.mode(
-            "overwrite").parquet(f"{out}/{MANIFEST}")
-        spark.createDataFrame(summary, SUMMARY_SCHEMA).write.mode("overwrite").parquet(
-            table_path(out, "refresh_summary"))
-        spark.createDataFrame([(batch_id, str(ts))], "batch_id long, run_ts string").write.mode(
-            "overwrite").parquet(f"{out}/_committed")
-        _point_to(spark, state_root, batch_id)
+        write_run(spark, state, lambda name: f"{folder}/{name}/batch_id={batch_id}", time)
     return apply
 
 
@@ -119,24 +78,22 @@ def start_inventory_refresh(spark: SparkSession, root: str, state_root: str, che
                             max_files: int | None = None):
     """Start the stream. With run_ts None each batch uses its trigger time."""
     parts = []
-    for kind, (name, _) in _STAGING.items():
+    for name in _STAGING:
         s = stream_table(spark, root, name, max_files)
-        parts.append(s.select(F.lit(kind).alias("kind"), F.to_json(F.struct(*s.columns)).alias("row")))
-    src = parts[0].unionByName(parts[1])
-    w = (src.writeStream.foreachBatch(_apply_batch(root, state_root, run_ts))
-         .option("checkpointLocation", checkpoint))
+        parts.append(s.select(F.lit(name).alias("name"), F.to_json(F.struct(*s.columns)).alias("row")))
+    w = (parts[0].unionByName(parts[1]).writeStream
+         .foreachBatch(_apply_batch(root, state_root, run_ts)).option("checkpointLocation", checkpoint))
     return (w.trigger(availableNow=True) if available_now
             else w.trigger(processingTime="5 minutes")).start()
 
 
 def latest_tables(spark: SparkSession, root: str, state_root: str) -> dict[str, DataFrame]:
-    """The tables of the last committed batch (the initial state when none)."""
-    return committed_state(spark, root, state_root)[0]
+    """The tables after the last complete batch (the initial state when there is none)."""
+    return state_before(spark, root, state_root)
 
 
 def stream_inventory_refresh(spark: SparkSession, root: str, run_ts: str = "2026-07-05 00:00:00") -> DataFrame:
     """Tag inventory after streaming every staged submission through the refresh."""
-    from tagflow.session import work_dir
     base = work_dir(spark, "stream_inventory_refresh")
     q = start_inventory_refresh(spark, root, f"{base}/state", f"{base}/checkpoint", run_ts)
     q.awaitTermination()

@@ -12,18 +12,18 @@ from oracle import rows_of_spark
 from tagflow.plans import drain, refresh
 from tagflow.plans.common import Tables
 from tagflow.schemas import TABLES
-from tagflow.sources.tables import read_parts, table_path
+from tagflow.sources.tables import table_path
 
 
 @pytest.mark.parametrize("name", ["sf0.001", "odd"])
 def test_drain_equals_one_refresh(spark, data_root, tmp_path, name):
     root = os.path.join(data_root, name)
-    tables, summary = drain.drain_backlog(spark, root, str(tmp_path / "runs"))
+    tables = drain.drain_backlog(spark, root, str(tmp_path / "runs"))
     want = refresh.full_inventory_refresh(spark, root)
     assert rows_of_spark(tables["tag_inventory"]) == rows_of_spark(want)
-    last = summary.agg(F.max("run")).first()[0]
-    work = F.col("log_rows") + F.col("ledger_rows") + F.col("applied_rows")
-    assert last == 1 and summary.filter((F.col("run") == last) & (work > 0)).count() == 0
+    runs = tables["refresh_summaries"].filter(F.col("run_ts") == F.lit("2026-07-05").cast("timestamp"))
+    updated = [r.updated for r in runs.orderBy("seq").collect()]
+    assert len(updated) == 10 and sum(updated[:5]) > 0 == sum(updated[5:])
 
 
 def made_up_tables(spark, root):
@@ -46,25 +46,14 @@ def made_up_tables(spark, root):
 def test_rows_without_ids_and_twice_closed_sessions_are_applied_once(spark, tmp_path):
     root, first, second = (str(tmp_path / x) for x in ("tables", "first", "second"))
     made_up_tables(spark, root)
-    tables, _ = drain.drain_backlog(spark, root, str(tmp_path / "runs"))
+    tables = drain.drain_backlog(spark, root, str(tmp_path / "runs"))
     got = {r.rfid_id: (r.status, r.wh_name) for r in tables["tag_inventory"].collect()}
     assert got == {"A": ("receiving", "wh2")} | dict.fromkeys("BCDE", ("Picking", "room"))
     refresh.run_refresh(spark, root, first)
     newer = Tables(spark, first)["tag_inventory"].withColumn("wh_name", F.lit("newer"))
     newer.write.parquet(table_path(second, "tag_inventory"))
-    t = refresh._state(spark, first) | {"tag_inventory": Tables(spark, second)["tag_inventory"]}
-    again = refresh.full_refresh(spark, t).tables["tag_inventory"]
+    t = refresh.refresh_state(spark, first) | {"tag_inventory": Tables(spark, second)["tag_inventory"]}
+    refresh.write_refresh(spark, t, str(tmp_path / "third"))
+    again = Tables(spark, str(tmp_path / "third"))["tag_inventory"]
     assert {r.wh_name for r in again.collect()} == {"newer"}
 
-
-def test_compaction_keeps_every_row(spark, sf001, tmp_path):
-    log = os.path.join(sf001, "tag_log.parquet")
-    parts_of = {"tag_log": [log, log], "applied_rows": [],
-                "processed_ledger": [os.path.join(sf001, "processed_ledger.parquet")],
-                "skipped_tags": [os.path.join(sf001, "skipped_tags.parquet")]}
-    before = read_parts(spark, "tag_log", parts_of["tag_log"]).groupBy("seq").count()
-    refresh.compact(spark, parts_of, str(tmp_path / "compacted"), max_parts=1)
-    assert len(parts_of["tag_log"]) == 1 and parts_of["tag_log"][0] != log
-    assert parts_of["processed_ledger"][0].startswith(sf001)
-    after = read_parts(spark, "tag_log", parts_of["tag_log"]).groupBy("seq").count()
-    assert before.exceptAll(after).count() == 0 and after.exceptAll(before).count() == 0

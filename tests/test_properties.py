@@ -32,8 +32,9 @@ def test_second_refresh_changes_no_table(spark, data_root, tmp_path, name):
 def test_refresh_written_equals_lazy(spark, sf001, tmp_path):
     out = str(tmp_path / "out")
     summary = refresh.run_refresh(spark, sf001, out, RUN)
-    assert [r.stage for r in summary.orderBy("step").collect()] == [
-        "sync_handheld", "receive_small", "receive_large", "sync_picking", "apply_picking"]
+    assert [r.stage for r in summary.orderBy("seq").collect()] == [
+        "sync_handheld_submissions", "receive_handheld_scans", "receive_gate_scans",
+        "sync_picking_sessions", "apply_picking_scans"]
     lazy = refresh.full_inventory_refresh(spark, sf001, RUN)
     assert rows_of_spark(read_table(spark, out, "tag_inventory")) == rows_of_spark(lazy)
 
@@ -101,12 +102,3 @@ def test_quantities_agree_with_python(spark, cells):
 def test_null_tag_list_gives_no_rows(spark):
     df = spark.createDataFrame([(1, None), (2, ""), (3, " , ,")], "seq long, l string")
     assert df.select(F.posexplode(tag_tokens("l"))).count() == 0
-
-
-def test_refresh_of_tables_without_stored_folders(spark, sf001, tmp_path):
-    # the growing tables are copied once under base/ when no stored folders are named
-    out = str(tmp_path / "out")
-    refresh.write_refresh(spark, refresh._state(spark, sf001), out, RUN)
-    lazy = refresh.full_refresh(spark, refresh._state(spark, sf001), RUN).tables
-    for name in ("tag_inventory", "processed_ledger", "skipped_tags"):
-        assert rows_of_spark(read_table(spark, out, name)) == rows_of_spark(lazy[name]), name

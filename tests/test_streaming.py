@@ -9,6 +9,8 @@ import datetime as dt
 import os
 import shutil
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from oracle import rows_of_spark
@@ -55,11 +57,32 @@ def test_inventory_stream_resumes_with_new_files(spark, sf001, tmp_path):
     inventory.start_inventory_refresh(spark, root, state, cp, RUN).awaitTermination()
     second = inventory.latest_tables(spark, root, state)
     # every submission was exploded exactly once over the two batches
-    total = refresh.full_refresh(spark, refresh._state(spark, sf001), RUN).tables["tag_log"].count()
+    refresh.run_refresh(spark, sf001, str(tmp_path / "once"), RUN)
+    total = spark.read.parquet(str(tmp_path / "once" / "tag_log.parquet")).count()
     assert n_first < second["tag_log"].count() == total
     assert second["handheld_submissions"].count() == staged.count()
 
 
+def test_inventory_stream_repeats_a_batch_that_broke_off(spark, sf001, tmp_path, monkeypatch):
+    state, cp = str(tmp_path / "state"), str(tmp_path / "cp")
+
+    def break_off(*_):
+        raise RuntimeError("made up for the test")
+
+    for step in ("pending_work", "new_entries", "merge_work"):  # between two writes each
+        with monkeypatch.context() as m:
+            m.setattr(refresh, step, break_off)
+            with pytest.raises(StreamingQueryException, match="made up"):
+                inventory.start_inventory_refresh(spark, sf001, state, cp, RUN).awaitTermination()
+        found = inventory.latest_tables(spark, sf001, state)
+        assert found["handheld_submissions"].count() == 0  # as before the first batch
+    inventory.start_inventory_refresh(spark, sf001, state, cp, RUN).awaitTermination()
+    refresh.run_refresh(spark, sf001, str(tmp_path / "once"), RUN)
+    for name, table in inventory.latest_tables(spark, sf001, state).items():
+        once = spark.read.parquet(str(tmp_path / "once" / f"{name}.parquet"))
+        assert rows_of_spark(table) == rows_of_spark(once.select(table.columns)), name
+
+
 def test_reader_ingest_stream_exactly_once(spark, sf001, tmp_path):
     base = str(tmp_path)
     for _ in range(2):
