@@ -1,12 +1,12 @@
 """Every job by name, and a command line to run one and write its result.
 
-    python -m tagflow.jobs NAME TABLES_FOLDER OUTPUT_FOLDER [RUN_TIME]
+    python -m tagflow.jobs NAME TABLES_FOLDER OUTPUT_FOLDER [RUN_TIME] [READERS]
 
 reads the tables from TABLES_FOLDER (one `<table>.parquet` per table), runs the job with its
-default parameters and writes the result as Parquet to OUTPUT_FOLDER. `run_refresh`,
-`run_stock_sync`, `run_skip_expiry` and `run_reader_messages` write every table they change to OUTPUT_FOLDER instead,
-each under its own name; they take the time of the run, such as "2026-07-05 00:00:00", as a
-fourth argument.
+default parameters and writes the result as Parquet to OUTPUT_FOLDER. The jobs whose names begin
+with `run_` write every table they change to OUTPUT_FOLDER instead, each under its own name; they
+take the time of the run, such as "2026-07-05 00:00:00", as a fourth argument. `run_read_log` takes
+the readers whose reads it copies, with commas, as a fifth, and `run_read_sync` as its fourth.
 """
 
 from __future__ import annotations
@@ -106,6 +106,10 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "tag_location_history": whereabouts.tag_location_history,
     "linen_on_hand_by_day": whereabouts.linen_on_hand_by_day,
     "stocktake_variance": whereabouts.stocktake_variance,
+    "linen_wash_cycles": whereabouts.linen_wash_cycles,
+    "session_linen_by_sku": picking.session_linen_by_sku,
+    "rebuild_inventory_from_log": refresh.rebuild_inventory_from_log,
+    "apply_staged_reads": gate_messages.apply_staged_reads,
 }
 
 
@@ -115,12 +119,16 @@ WRITERS: dict[str, Callable[..., object]] = {
     "run_stock_sync": stock.run_stock_sync,
     "run_skip_expiry": audit.run_skip_expiry,
     "run_reader_messages": gate_messages.run_reader_messages,
+    "run_staged_reads": gate_messages.run_staged_reads,
+    "run_read_log": readers.run_read_log,
+    "run_inventory_rebuild": refresh.run_inventory_rebuild,
+    "run_read_sync": readers.run_read_sync,
 }
 
 
 def main(argv: list[str]) -> int:
-    if (len(argv) not in (3, 4) or argv[0] not in JOBS | WRITERS
-            or len(argv) == 4 and argv[0] not in WRITERS):
+    most = 5 if argv[:1] == ["run_read_log"] else 4 if argv and argv[0] in WRITERS else 3
+    if not 3 <= len(argv) <= most or argv[0] not in JOBS | WRITERS:
         print(__doc__)
         print("jobs:", ", ".join(sorted(JOBS | WRITERS)))
         return 2

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tagflow.functions import instant, local_time
+from tagflow.functions import instant, local_time, strip_ws
 from tagflow.operators.joins import lookup_first, top_one
 from tagflow.operators.prepare import (
     assign_ids, awaits_formatting, completed_sessions, explode_tag_list, to_skip_log, to_tag_log,
@@ -13,7 +13,8 @@ from tagflow.operators.update import mark_formatted
 from tagflow.plans.common import DEFAULT_RUN_TS, Tables
 from tagflow.plans.receiving import SyncResult, has_tokens, new_skips
 from tagflow.schemas import (
-    HANDHELD_SOURCE, LOG_TYPE_PICKING, PICKING_ID_PREFIX, REASON_EMPTY_LIST, REASON_UNKNOWN_TOUR,
+    CLOSING_SKU, HANDHELD_SOURCE, LOG_TYPE_PICKING, PICKING_ID_PREFIX, REASON_EMPTY_LIST,
+    REASON_UNKNOWN_TOUR,
 )
 
 TOUR_COLUMNS = {"listing_id": "tour_listing_id", "room_name_common_area_name": "tour_room"}
@@ -93,3 +94,26 @@ def explode_picking_lists(spark: SparkSession, root: str) -> DataFrame:
     return explode_tag_list(t["picking_details"], "scanned_rfid_list_str",
                             ["seq", "cleaning_id", "selected_sku"]).select(
         "seq", F.col("pos").cast("int"), "cleaning_id", "selected_sku", "rfid_id")
+
+
+def session_linen_by_sku(spark: SparkSession, root: str) -> DataFrame:
+    """Linen of each picking session by SKU, with the tags that its closing list misses.
+
+    Only the closing list reaches the inventory. Tags that it alone has form a row without a SKU.
+    """
+    t = Tables(spark, root)
+    name = F.upper(strip_ws("selected_sku"))
+    closing = F.col("selected_sku") == F.lit(CLOSING_SKU)
+    rows = t["picking_details"].filter(F.col("cleaning_id").isNotNull()
+                                       & (closing | ~name.isin("", CLOSING_SKU)))
+    tags = explode_tag_list(rows.withColumn("sku_name", F.when(~closing, F.col("selected_sku"))),
+                            "scanned_rfid_list_str", ["cleaning_id", "sku_name"])
+    tags = tags.groupBy("cleaning_id", "rfid_id").agg(
+        F.collect_set("sku_name").alias("skus"), F.bool_or(F.col("sku_name").isNull()).alias("closed"))
+    linen = (tags.select("cleaning_id", F.explode_outer("skus").alias("sku_name"), "closed")
+             .groupBy("cleaning_id", "sku_name")
+             .agg(F.count("*").alias("tags"), F.count_if("closed").alias("closed")))
+    return attach_tours(linen, t["cleaning_tours"]).select(
+        "cleaning_id", "sku_name", F.col("tour_listing_id").alias("listing_id"),
+        F.col("tour_room").alias("warehouse_name"), "tags", "closed",
+        (F.col("tags") - F.col("closed")).alias("missing"))

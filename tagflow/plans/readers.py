@@ -13,9 +13,9 @@ from tagflow.operators.prepare import (
     to_read_log, to_staged_reads,
 )
 from tagflow.operators.update import mark_processed
-from tagflow.plans.common import Tables
+from tagflow.plans.common import DEFAULT_RUN_TS, Tables
 from tagflow.schemas import READ_LOG
-from tagflow.sources.tables import table_path
+from tagflow.sources.tables import append_log, other_runs, table_path
 
 
 @dataclass
@@ -105,6 +105,25 @@ def sync_reads_by_id(spark: SparkSession, root: str, readers=None,
     return reads_by_id(t["tag_reads"], read_log, readers)
 
 
+def chosen_readers(readers: str | list[str] | None) -> list[str] | None:
+    """Reader names given as a list or, from the command line, as text with commas; None for all."""
+    return readers.split(",") if isinstance(readers, str) else readers
+
+
+def run_read_log(spark: SparkSession, root: str, out: str, run_ts=DEFAULT_RUN_TS,
+                 readers: str | list[str] | None = None) -> None:
+    """Append the pending reads of the chosen readers to the log `out`/read_log, once per read id.
+
+    Reads are skipped that the read log in `root` or an earlier run has. The run is known by its
+    time: repeated with the same time it replaces its own rows.
+    """
+    t, log = Tables(spark, root), table_path(out, "read_log")
+    seen = t["read_log"].select("id").unionByName(
+        other_runs(spark, log, READ_LOG, str(run_ts)).select("id"))
+    new = reads_by_id(t["tag_reads"], seen, chosen_readers(readers))
+    append_log(new.select(*READ_LOG.fieldNames()), log, str(run_ts))
+
+
 @dataclass
 class LatestResult:
     log: DataFrame       # winners to append to the read log
@@ -123,13 +142,14 @@ def sync_reads_latest(spark: SparkSession, root: str, readers=None) -> DataFrame
     return reads_latest(Tables(spark, root)["tag_reads"], readers).log
 
 
-def run_read_sync(spark: SparkSession, root: str, out: str, readers=None) -> None:
+def run_read_sync(spark: SparkSession, root: str, out: str,
+                  readers: str | list[str] | None = None) -> None:
     """Log the newest pending read per reader and tag; write the read log and flagged reads to `out`.
 
     `out` is a new folder. A next run from there finds these reads processed and logs none again.
     """
     t = Tables(spark, root)
-    done = reads_latest(t["tag_reads"], readers)
+    done = reads_latest(t["tag_reads"], chosen_readers(readers))
     t["read_log"].unionByName(done.log).write.parquet(table_path(out, "read_log"))
     done.staging.write.parquet(table_path(out, "tag_reads"))
 

@@ -84,13 +84,15 @@ def pending_work(tag_log: DataFrame, ledger: DataFrame, applied: DataFrame,
     return rows.join(taken, hidden, "left_anti")
 
 
-def merge_work(inventory: DataFrame, work: DataFrame) -> DataFrame:
+def merge_work(inventory: DataFrame, work: DataFrame, by_stage: bool = True) -> DataFrame:
     """The inventory after all stages have applied their valid rows.
 
-    Per tag the last stage that has a row for it wins, with its newest row. Only the epc depends on
-    more than that: receiving sets it, while picking keeps one that is there.
+    Per tag the last stage that has a row for it wins, with its newest row; without by_stage it is
+    the newest row of any stage. Only the epc depends on more than that: receiving sets it, while
+    picking keeps one that is there.
     """
-    stage = F.array_position(F.array(*map(F.lit, KINDS)), F.col("log_kind"))
+    order = list(KINDS) if by_stage else []
+    stage = F.array_position(F.array(*map(F.lit, order)).cast("array<string>"), F.col("log_kind"))
     newest = F.struct(stage.alias("stage"), "received_at", "fresh", "seq", "pos", "log_kind",
                       "warehouse_name", "listing_id", "source", "hardwareKey")
     last = work.filter("valid").groupBy("rfid_id").agg(
@@ -224,3 +226,38 @@ def run_refresh(spark: SparkSession, source_root: str, target_root: str, run_ts=
     See write_refresh. The source tables are only read.
     """
     return write_refresh(spark, refresh_state(spark, source_root), target_root, run_ts)
+
+
+def logged_rows(tag_log: DataFrame) -> DataFrame:
+    """All log rows, pending or applied, marked as valid or not."""
+    return (tag_log.filter(F.col("log_kind").isin(list(KINDS)))
+            .withColumn("fresh", F.lit(False)).withColumn("valid", is_valid()))
+
+
+def rebuild_inventory_from_log(spark: SparkSession, root: str) -> DataFrame:
+    """Tag inventory as the whole log tells it: the last valid row of a tag gives its state.
+
+    Repairs states that scans replayed, late or out of order have left wrong.
+    """
+    t = Tables(spark, root)
+    return merge_work(t["tag_inventory"], logged_rows(t["tag_log"]), by_stage=False)
+
+
+def run_inventory_rebuild(spark: SparkSession, root: str, out: str, run_ts=DEFAULT_RUN_TS) -> None:
+    """Rebuild the inventory from the log and write it to the new folder `out`.
+
+    Valid rows that were pending go to the ledger and the applied rows, so that no refresh applies
+    them again. `rebuild_summary` tells how many inventory rows changed.
+    """
+    t = refresh_state(spark, root)
+    rows = logged_rows(t["tag_log"])
+    merge_work(t["tag_inventory"], rows, by_stage=False).write.parquet(table_path(out, "tag_inventory"))
+    done = pending_work(t["tag_log"], t["processed_ledger"], t["applied_rows"]).filter("valid")
+    at = F.when(F.col("log_kind") == "picking", instant(run_ts))
+    entries = record_processed(done.withColumn("_at", at), stage_type(), F.col("_at"))
+    t["processed_ledger"].unionByName(entries).write.parquet(table_path(out, "processed_ledger"))
+    t["applied_rows"].unionByName(done.filter(F.col("log_id").isNull()).select("seq")).write.parquet(
+        table_path(out, "applied_rows"))
+    rebuilt = scan_table(spark, table_path(out, "tag_inventory"), TABLES["tag_inventory"])
+    changed = rebuilt.exceptAll(t["tag_inventory"]).agg(F.count("*").alias("changed"))
+    changed.write.parquet(table_path(out, "rebuild_summary"))

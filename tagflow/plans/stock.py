@@ -80,7 +80,9 @@ def run_stock_sync(spark: SparkSession, root: str, out: str, run_ts=DEFAULT_RUN_
     """Apply the open entries and write the balances, ticked entries and vertical sheet to `out`.
 
     `out` is a new folder; the tables in `root` stay as they are. Go on from `out`: its entries
-    are ticked, so that a next run adds none of them again. With `sheet`, the entries come from
+    are ticked, so that a next run adds none of them again. `out` also tells what the run did:
+    `unmatched_deltas` lists what no balance took, `stock_sync_summary` counts the entry cells that
+    one did. With `sheet`, the entries come from
     that sheet export instead of the table.
     """
     t = Tables(spark, root)
@@ -88,6 +90,8 @@ def run_stock_sync(spark: SparkSession, root: str, out: str, run_ts=DEFAULT_RUN_
     done = sync_stock(entries, t["stock_balances"], run_ts)
     done.stock.write.parquet(table_path(out, "stock_balances"))
     done.entries.write.parquet(table_path(out, "stock_entries"))
+    done.unmatched.write.parquet(table_path(out, "unmatched_deltas"))
+    done.matched_cells.write.parquet(table_path(out, "stock_sync_summary"))
     export_sheet(vertical_sheet(entries), f"{out}/vertical_sheet")
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from tagflow.functions import strip_ws
 from tagflow.operators.joins import sku_id
 from tagflow.operators.prepare import explode_tag_list, is_valid
+from tagflow.operators.sequence import prior_chunk_max
 from tagflow.plans.common import Tables
 from tagflow.schemas import SKU_IDS, STATUS_PICKING, STATUS_RECEIVING
 
@@ -126,3 +127,30 @@ def stocktake_variance(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return take_stock(t["tag_inventory"], t["picking_details"], t["stock_entries"],
                       t["stock_balances"]).variance
+
+
+def linen_wash_cycles(spark: SparkSession, root: str) -> DataFrame:
+    """Trips of each tagged item out and back, after each of which it is washed.
+
+    Picking takes a tag out, any receiving row brings it in; rows that change neither count for
+    nothing. Trips alternate with stays, so their total length is the sum of all times in less the
+    sum of all times out. Rows without a time have no place in the order and are left out.
+    """
+    rows = Tables(spark, root)["tag_log"].filter(
+        is_valid() & F.col("received_at").isNotNull()).select(
+        "rfid_id", F.col("received_at").alias("at"), "seq", (F.col("log_kind") == "picking").alias("out"))
+    rows = rows.withColumn("_chunk", F.to_date("at"))
+    before = Window.partitionBy("rfid_id", "_chunk").orderBy("at", "seq", "out")
+    rows = prior_chunk_max(rows.withColumn("_lag", F.lag("out").over(before)), ["rfid_id"],
+                           F.struct("at", "seq", "out"), "_prior")
+    was_out = F.coalesce("_lag", "_prior.out", F.lit(False))
+    left, back = F.col("out") & ~was_out, ~F.col("out") & was_out
+    micros = F.unix_micros(F.col("at").cast("timestamp")).cast("decimal(20,0)")
+    g = rows.groupBy("rfid_id").agg(
+        F.count_if(back).alias("cycles"), (F.count_if(left) > F.count_if(back)).alias("_open"),
+        F.sum(F.when(back, micros).when(left, -micros).otherwise(0)).alias("_sum"),
+        F.max(F.when(back, F.col("at"))).alias("last_returned"),
+        F.max(F.when(left, F.col("at"))).alias("_left"), F.max(F.when(left, micros)).alias("_since"))
+    total = F.col("_sum") + F.when(F.col("_open"), F.col("_since")).otherwise(0)
+    return g.select("rfid_id", "cycles", (total.cast("double") / 3.6e9).alias("hours_out"),
+                    "last_returned", F.when(F.col("_open"), F.col("_left")).alias("out_since"))

@@ -52,7 +52,7 @@ def read_parts(spark: SparkSession, name: str, paths: list[str]) -> DataFrame:
     """One table stored as several folders (the base and the rows appended since), one scan."""
     if not paths:
         return spark.createDataFrame([], TABLES[name])
-    return spark.read.schema(TABLES[name]).parquet(*paths)
+    return spark.read.schema(TABLES[name]).parquet(*paths).select(*TABLES[name].fieldNames())
 
 
 #: Cells are quoted as in RFC 4180: a quote inside a cell is doubled, a backslash is itself.
@@ -86,12 +86,25 @@ def _reads_path(df: DataFrame, path: str) -> bool:
     return any(f == target or f.startswith(target + "/") for f in map(_plain_path, df.inputFiles()))
 
 
-def append_log(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Append rows to a log table."""
-    w = df.write.mode("append")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
+def append_log(df: DataFrame, path: str, run: str) -> None:
+    """Append the rows of a run to a log, which is a folder with one partition for each run.
+
+    `run` is the time of the run as text. A run that is repeated, after a crash say, replaces its
+    own rows. The rows may not be read from that partition; see other_runs.
+    """
+    df.write.mode("overwrite").parquet(f"{path}/{_run_partition(run)}")
+
+
+def other_runs(spark: SparkSession, path: str, schema: T.StructType, run: str) -> DataFrame:
+    """Rows that a log has from other runs than this one."""
+    if not stored(spark, path):
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(f"{schema.toDDL()}, run string").parquet(path)
+    return rows.filter(F.col("run") != _run_partition(run)[4:]).select(*schema.fieldNames())
+
+
+def _run_partition(run: str) -> str:
+    return "run=" + re.sub(r"\W", "-", run)
 
 
 def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:

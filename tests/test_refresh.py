@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from oracle import rows_of_spark
 from tagflow.plans import refresh
-from tagflow.plans.audit import stage_run_history
+from tagflow.plans.audit import inventory_log_drift, stage_run_history
 from tagflow.plans.picking import sync_picking
 from tagflow.plans.receiving import apply_stage, sync_handheld
 from tagflow.sources.tables import read_table
@@ -83,3 +83,16 @@ def test_a_failed_stage_ends_the_history_of_its_run(spark, sf001, tmp_path):
     assert {r.stage: r.status for r in told if r.status != "success"} in (
         {"receive_handheld_scans": "error"},
         {"receive_handheld_scans": "error", "sync_handheld_submissions": "skipped"})
+
+
+def test_a_rebuilt_inventory_follows_its_log(spark, sf001, tmp_path):
+    once, twice = str(tmp_path / "once"), str(tmp_path / "twice")
+    refresh.run_inventory_rebuild(spark, sf001, once, RUN)
+    for name in ("tag_log", "handheld_submissions", "picking_details", "cleaning_tours", "skipped_tags"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").write.parquet(f"{once}/{name}.parquet")
+    refresh.run_inventory_rebuild(spark, once, twice, RUN)
+    changed = [spark.read.parquet(f"{x}/rebuild_summary.parquet").first()[0] for x in (once, twice)]
+    assert changed[0] > 0 == changed[1]
+    assert inventory_log_drift(spark, once).count() == 0
+    for name in ("processed_ledger", "applied_rows"):
+        assert rows_of_spark(read_table(spark, once, name)) == rows_of_spark(read_table(spark, twice, name))

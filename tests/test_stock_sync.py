@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from tagflow.plans.stock import run_stock_sync
+from tagflow.plans.stock import run_stock_sync, unmatched_stock_deltas
 from tagflow.sources.tables import export_sheet
 
 
@@ -19,6 +19,11 @@ def test_second_stock_sync_changes_nothing(spark, tmp_path):
     assert rows(once, "stock_balances") != rows(source, "stock_balances")
     for table in ("stock_balances", "stock_entries"):
         assert rows(once, table) == rows(twice, table)
+    told = [spark.read.parquet(f"{x}/stock_sync_summary.parquet").first()[0] for x in (once, twice)]
+    assert told[0] > 0 == told[1]
+    want = sorted(map(str, unmatched_stock_deltas(spark, source).select("SKU", "delta").collect()))
+    got = spark.read.parquet(f"{once}/unmatched_deltas.parquet").select("SKU", "delta").collect()
+    assert sorted(map(str, got)) == want and rows(twice, "unmatched_deltas") == []
 
 
 def test_stock_sync_from_a_sheet(spark, tmp_path):
