@@ -77,6 +77,18 @@ def shard_edges(keys: np.ndarray, shards: int) -> np.ndarray:
     return np.r_[0, np.searchsorted(keys, cuts), len(keys)]
 
 
+def packed(counts: np.ndarray) -> tuple[bytes, bytes]:
+    """The low halves of 64-bit counts and, only if one of them needs it, the high halves."""
+    high = counts >> 32
+    return counts.astype("<u4").tobytes(), high.astype("<u4").tobytes() if high.any() else b""
+
+
+def unpacked(low: bytes, high: bytes) -> np.ndarray:
+    """The counts that `packed` was given."""
+    counts = np.frombuffer(low, "<u4").astype(np.int64)
+    return counts + (np.frombuffer(high, "<u4").astype(np.int64) << 32) if high else counts
+
+
 def score_documents(docs: DataFrame, training: Column, id_col: str = "doc_id",
                     text_col: str = "text", block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """log10 probability of every text under a model of the texts for which `training` holds.
@@ -111,17 +123,19 @@ def score_documents(docs: DataFrame, training: Column, id_col: str = "doc_id",
         known, place = np.unique(np.concatenate(keys), return_inverse=True)
         total = np.bincount(place, counts, len(known))
         words = known & np.uint64(1) == 0
-        answers = np.split(total[place].astype("<u4"), np.cumsum([len(k) for k in keys])[:-1])
+        answers = np.split(total[place].astype(np.int64), np.cumsum([len(k) for k in keys])[:-1])
+        low, high = zip(*map(packed, answers))
         n = table.num_rows
         return pa.table({"block": table["block"], "shard": table["shard"],
-                         "counts": [a.tobytes() for a in answers],
+                         "counts": low, "high": high,
                          "types": pa.array([int((total[words] > 0).sum())] * n, pa.int64()),
                          "tokens": pa.array([int(total[words].sum())] * n, pa.int64())})
 
     def score(table: pa.Table, replies: pa.Table) -> pa.Table:
         _, word, pair, state, stop = _arcs(table)
         replies = replies.sort_by("shard")
-        count = np.frombuffer(b"".join(replies["counts"].to_pylist()), "<u4").astype(float)
+        parts = zip(replies["counts"].to_pylist(), replies["high"].to_pylist())
+        count = np.concatenate([unpacked(*part) for part in parts]).astype(float)
         tokens, types = pc.sum(replies["tokens"]).as_py(), pc.sum(replies["types"]).as_py()
         alone = (count[word] + 0.5) / (tokens + 0.5 * (types + 1))
         seen = count[state]
@@ -139,7 +153,7 @@ def score_documents(docs: DataFrame, training: Column, id_col: str = "doc_id",
     asked = dealt.groupBy("block").applyInArrow(
         ask, "block int, shard int, keys binary, counts binary")
     replies = asked.groupBy("shard").applyInArrow(
-        reply, "block int, shard int, counts binary, types long, tokens long")
+        reply, "block int, shard int, counts binary, high binary, types long, tokens long")
     id_type = docs.schema[id_col].dataType.simpleString()
     return dealt.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(
         score, f"doc_id {id_type}, training boolean, n_tokens long, n_known long, "

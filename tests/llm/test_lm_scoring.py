@@ -5,10 +5,12 @@ from __future__ import annotations
 from collections import Counter
 from math import log10
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tagflow.llm.lm_scoring import NOVELTY, document_scores, score_documents
+from tagflow.llm.lm_scoring import (NOVELTY, document_scores, packed, score_documents,
+                                    unpacked)
 
 ROWS = [(1, "the cat sat", True), (2, "The  cat ran\n", True), (3, "the dog sat", False),
         (4, None, True), (5, " ", False), (6, "new words", None), (7, "the cat sat", True),
@@ -51,3 +53,9 @@ def test_held_out_text_scores_above_single_words(spark, sf01):
         F.avg("score"), F.avg("base_score"), F.avg((F.col("score") > F.col("base_score"))
                                                    .cast("int"))).first()
     assert rows[0] > rows[1] and rows[2] > 0.7
+
+
+@pytest.mark.parametrize("counts", [[], [0, 7, 2 ** 32 - 1], [3, 2 ** 32, 5 * 10 ** 9, 2 ** 52]])
+def test_counts_of_any_size_are_sent_whole(counts):
+    low, high = packed(np.array(counts, dtype=np.int64))
+    assert unpacked(low, high).tolist() == counts and bool(high) == (max(counts, default=0) >= 2 ** 32)
