@@ -78,7 +78,8 @@ def bridge_reads(reads: DataFrame, sites: DataFrame) -> DataFrame:
     s = sites.select(F.col("hardwareKey").alias("_hk"), "listing_id", "warehouse_name")
     j = reads.join(s, reads["hardwareKey"] == s["_hk"], "left")
     return j.select(
-        "seq", F.col("pos") if "pos" in reads.columns else F.lit(0).alias("pos"), F.lit("large").alias("log_kind"),
+        "seq", F.col("pos") if "pos" in reads.columns else F.lit(0).alias("pos"),
+        F.lit("large").alias("log_kind"),
         F.col("id").alias("log_id"), F.col("epc").alias("rfid_id"), "hardwareKey",
         parse_read_time("read_timestamp").alias("received_at"),
         "listing_id", "warehouse_name", F.lit(False).alias("processed"))
