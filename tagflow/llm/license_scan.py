@@ -15,6 +15,7 @@ cover enough of a text's vector. This loses no match.
 
 from __future__ import annotations
 
+import json
 import re
 from collections import Counter
 from math import log, sqrt
@@ -53,6 +54,8 @@ TEXTS = [
 SPDX = (r"SPDX-License-Identifier:[ \t]*([(]*[A-Za-z0-9][A-Za-z0-9.+-]*[)]*"
         r"(?:[ \t]+(?:AND|OR|WITH)[ \t]+[(]*[A-Za-z0-9][A-Za-z0-9.+-]*[)]*)*)")
 MIN_COSINE = 0.7
+#: Squared weight of a notice's lightest words, which a file is taken to hold when it is judged.
+LIGHT = 0.1
 LICENSE_FILE = r"(?i)(^|/)(licen[sc]e|copying|notice)([.][^/]*)?$"
 
 
@@ -64,19 +67,13 @@ def _word_list(words: list[str]) -> Column:
     return F.split(F.lit(" ".join(words)), " ")
 
 
-def known_words(files: DataFrame, notices: list[tuple[str, str]]) -> DataFrame:
-    """(path, word): the notices' words that each file has."""
-    terms = sorted({w for _, text in notices for w in re.findall("[a-z0-9]+", text.lower())})
-    return files.select("path", F.explode(F.array_intersect(_words(F.col("text")),
-                                                            _word_list(terms))).alias("word"))
-
-
-def word_weights(files: DataFrame, known: DataFrame,
-                 notices: list[tuple[str, str]]) -> tuple[dict, float]:
+def word_weights(files: DataFrame, notices: list[tuple[str, str]]) -> tuple[dict, float]:
     """Inverse document frequency of the notices' words, and that of any word no file has."""
+    terms = sorted({w for _, text in notices for w in re.findall("[a-z0-9]+", text.lower())})
+    known = files.select(F.explode(F.array_intersect(_words(F.col("text")), _word_list(terms)))
+                         .alias("word"))
     n, count = files.count(), dict(map(tuple, known.groupBy("word").count().collect()))
-    return {w: log((n + 1) / (count.get(w, 0) + 1)) + 1 for _, text in notices
-            for w in re.findall("[a-z0-9]+", text.lower())}, log(n + 1) + 1
+    return {w: log((n + 1) / (count.get(w, 0) + 1)) + 1 for w in terms}, log(n + 1) + 1
 
 
 def notice_vectors(notices: list[tuple[str, str]], weights: dict) -> list[tuple]:
@@ -126,29 +123,59 @@ def _similar(units: DataFrame, vectors: list[tuple], weights: dict, unknown: flo
             .filter(F.col("score") >= min_cosine).select("path", "number", "license", "score"))
 
 
-def _passages(files: DataFrame, known: DataFrame, vectors: list[tuple],
-              notices: list[tuple[str, str]], min_cosine: float) -> DataFrame:
-    """(path, unit, number, words): passages of each notice's length in files that may hold it."""
-    spark = files.sparkSession
-    enough = min_cosine * min_cosine * (1 - 1e-9)
-    squares = spark.createDataFrame([(n, w, x * x) for _, n, w, x in vectors],
-                                    "number int, word string, square double")
-    shapes = spark.createDataFrame(
-        [(number, len(re.findall("[a-z0-9]+", text.lower())),
-          needed_words([v for v in vectors if v[1] == number], min_cosine))
-         for number, (_, text) in enumerate(notices)], "number int, size int, needed array<string>")
-    likely = stored(known.distinct().join(F.broadcast(squares), "word").groupBy("path", "number")
-                    .agg(F.sum("square").alias("covered")).filter(F.col("covered") >= enough)
-                    .select("path", "number"), "licence-files")
-    last = F.greatest(F.size("all") - F.col("size"), F.lit(0))
-    starts = F.array_union(F.sequence(F.lit(0), last, F.greatest(F.floor(F.col("size") / 8), F.lit(1))
+def notice_shapes(vectors: list[tuple], notices: list[tuple[str, str]]) -> list[dict]:
+    """Each notice's length in words, its heaviest words and the squared weight of the others."""
+    shapes = []
+    for number, (_, text) in enumerate(notices):
+        squares = sorted(((x * x, w) for _, n, w, x in vectors if n == number), reverse=True)
+        rest, heavy = 1.0, []
+        for square, word in squares:
+            if rest <= LIGHT:
+                break
+            heavy.append({"word": word, "square": square})
+            rest -= square
+        shapes.append({"number": number, "size": len(re.findall("[a-z0-9]+", text.lower())),
+                       "rest": max(rest, 0.0), "heavy": heavy})
+    return shapes
+
+
+def _may_hold(words: Column, shape: Column, min_cosine: float) -> Column:
+    """Whether the words cover enough of a notice's vector, had they all of its light words."""
+    def covered(held: Column) -> Column:
+        return F.aggregate(shape["heavy"], shape["rest"], lambda total, heavy: total + F.when(
+            F.array_contains(held, heavy["word"]), heavy["square"]).otherwise(0.0))
+    # The words are bound to a variable, so that they are worked out once and not for each word.
+    return F.transform(F.array(words), covered)[0] >= min_cosine * min_cosine * (1 - 1e-9)
+
+
+def _passages(files: DataFrame, vectors: list[tuple], notices: list[tuple[str, str]],
+              min_cosine: float) -> DataFrame:
+    """(path, unit, number, words): passages of each notice's length that may be that notice.
+
+    All of it is decided within a file's row, so no text is shuffled.
+    """
+    shapes = notice_shapes(vectors, notices)
+    heavy = _word_list(sorted({h["word"] for shape in shapes for h in shape["heavy"]}))
+    listed = F.from_json(F.lit(json.dumps(shapes)), "array<struct<number int, size int, "
+                         "rest double, heavy array<struct<word string, square double>>>>")
+    size = F.col("shape.size")
+    last = F.greatest(F.size("all") - size, F.lit(0))
+    starts = F.array_union(F.sequence(F.lit(0), last, F.greatest(F.floor(size / 8), F.lit(1))
                                       .cast("int")), F.array(last))
-    return (files.join(likely, "path").join(F.broadcast(shapes), "number")
-            .withColumn("all", _words(F.col("text")))
-            .select("path", "number", "size", "needed", "all", F.explode(starts).alias("unit"))
-            .select("path", "unit", "number", "needed",
-                    F.slice("all", F.col("unit") + 1, F.col("size")).alias("words"))
-            .filter(F.arrays_overlap("words", "needed")).drop("needed"))
+
+    def passage(start: Column) -> Column:
+        return F.slice("all", start + 1, size)
+
+    found = F.filter(starts, lambda at: _may_hold(passage(at), F.col("shape"), min_cosine))
+    # A plain explode would also be planned as a filter on the array's size: all the work twice.
+    return (files.select("path", _words(F.col("text")).alias("all"))
+            .select("path", "all", F.array_intersect("all", heavy).alias("held"))
+            .select("path", "all", F.explode_outer(F.filter(
+                listed, lambda shape: _may_hold(F.col("held"), shape, min_cosine))).alias("shape"))
+            .filter(F.col("shape").isNotNull())
+            .select("path", "all", "shape", F.explode_outer(found).alias("unit"))
+            .filter(F.col("unit").isNotNull())
+            .select("path", "unit", "shape.number", passage(F.col("unit")).alias("words")))
 
 
 def own_licenses(files: DataFrame, notices: list[tuple[str, str]] = NOTICES,
@@ -156,14 +183,13 @@ def own_licenses(files: DataFrame, notices: list[tuple[str, str]] = NOTICES,
                  texts: list[tuple[str, str]] = TEXTS) -> DataFrame:
     """(path, license, score): the licence that each file names or holds itself."""
     every = notices + texts
-    known = stored(known_words(files, every), "licence-vocabulary")
-    weights, unknown = word_weights(files, known, every)
+    weights, unknown = word_weights(files, every)
     vectors = notice_vectors(every, weights)
     short = [v for v in vectors if v[1] < len(notices)]
     lines = (files.select("path", F.posexplode(F.split("text", "\n")).alias("unit", "line_text"))
              .select("path", "unit", _words(F.col("line_text")).alias("words"))
              .filter(F.arrays_overlap("words", F.lit(needed_words(short, min_cosine)))))
-    passages = _passages(files, known, vectors, every, min_cosine)
+    passages = _passages(files, vectors, every, min_cosine)
     similar = _similar(passages, vectors, weights, unknown, min_cosine).unionByName(
         _similar(lines, short, weights, unknown, min_cosine))
     named = (files.select("path", F.regexp_extract("text", SPDX, 1).alias("license"))
