@@ -13,7 +13,6 @@ import base64
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -77,11 +76,6 @@ class TreeBpe:
         return self.decode(ids[:half]) + self.decode(ids[half:])
 
 
-@lru_cache(maxsize=2)
-def _tree_bpe(rank_file: bytes) -> TreeBpe:
-    return TreeBpe(rank_file)
-
-
 def bpe_codes(text: str, vocabulary: str) -> Column:
     """Column struct<token_ids, decoded> of a text column, for a rank file that is read here once.
 
@@ -92,7 +86,7 @@ def bpe_codes(text: str, vocabulary: str) -> Column:
 
     @arrow_udf("token_ids binary, decoded binary")
     def code(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        bpe = _tree_bpe(rank_file)
+        bpe = TreeBpe(rank_file)  # for this task only: idle workers hold no vocabulary
         for texts in batches:
             for start in range(0, len(texts), ROWS_AT_ONCE):
                 ids = [bpe.encode(text.as_py() or "") for text in texts[start:start + ROWS_AT_ONCE]]

@@ -34,3 +34,33 @@ def test_known_words_ngrams_and_texts_without_letters(spark):
                                                         "de", "en"]
     assert all(0 <= f.score <= 1 for f in got.values())
     assert {f.lang_pred for f in predict(learn_profile(labelled.limit(0))).values()} == {"und"}
+
+
+def test_every_word_of_the_sample_counts(spark):
+    """A language with more than 50,000 words that occur once still knows the last of them."""
+    # Words are numbers spelt with letters, made up for the test.
+    spelt = F.translate(F.format_string("%05d", "id"), "0123456789", "abcdefghij")
+    many = spark.range(60_000).groupBy((F.col("id") % 50).alias("doc_id")).agg(
+        F.concat_ws(" ", F.collect_list(F.concat(spelt, F.lit("x")))).alias("text"))
+    labelled = many.withColumn("lang", F.lit("a")).unionByName(many.select(
+        (F.col("doc_id") + 50).alias("doc_id"),
+        F.regexp_replace("text", "x", "y").alias("text"), F.lit("b").alias("lang")))
+    profile = learn_profile(labelled_sample(labelled))
+    words = ["aaaaax", "fjjjjx", "fjjjjy"]
+    assert (profile.find([f" {w} " for w in words]) >= 0).all()
+    docs = spark.createDataFrame([(w,) for w in words], "text string")
+    got = docs.select(identify_language(docs, profile).alias("f")).select("f.lang_pred").collect()
+    assert [r.lang_pred for r in got] == ["a", "a", "b"]
+
+
+def test_sample_takes_the_lowest_hashes_of_each_language(spark):
+    rows = spark.range(9000).select(
+        F.col("id").alias("doc_id"), F.lit("text").alias("text"),
+        F.when(F.col("id") % 90 == 0, "rare").otherwise("common").alias("lang"))
+    rows = rows.unionByName(rows.filter("doc_id < 5"))
+    got = {(r.lang, r.doc_id) for r in labelled_sample(rows, 300).collect()}
+    hashed = rows.distinct().select("lang", "doc_id", F.xxhash64("doc_id").alias("h")).collect()
+    common = sorted((r.h, r.doc_id) for r in hashed if r.lang == "common")
+    assert {i for lang, i in got if lang == "rare"} == {r.doc_id for r in hashed if r.lang == "rare"}
+    taken = {i for lang, i in got if lang == "common"}
+    assert 295 <= len(taken) <= 300 and taken == {i for _, i in common[:len(taken)]}
