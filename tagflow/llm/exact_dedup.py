@@ -62,18 +62,21 @@ def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
                           support: float = SUPPORT) -> DataFrame:
     """docs with one row per group of equal texts, in the columns it came with.
 
-    Only the ids to drop are joined to the texts: a small side, which the planner may broadcast.
+    Only the ids of dropped or repeated rows are joined to the texts. They are written first, so
+    the planner knows their size: where they are few it sends them to the texts, which then stay
+    where they are.
     """
-    found = stored(exact_duplicates(docs, id_col, text_col, support), "exact-duplicates")
+    found = stored(exact_duplicates(docs, id_col, text_col, support)
+                   .filter(~F.col("kept") | (F.col("n_rows") > 1))
+                   .select("doc_id", "text_sha256", "kept"), "exact-duplicates")
 
     def among(rows: DataFrame, how: str) -> DataFrame:
         listed = rows.select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_digest"))
         return docs.join(listed, docs[id_col].eqNullSafe(listed["_id"])
                          & (text_digest(text_col) == listed["_digest"]), how)
 
-    repeated = found.filter(F.col("kept") & (F.col("n_rows") > 1))
-    single = among(found.filter(~F.col("kept") | (F.col("n_rows") > 1)), "left_anti")
-    one_of_each = (among(repeated, "left_semi").withColumn("_text_digest", text_digest(text_col))
+    single = among(found, "left_anti")
+    one_of_each = (among(found.filter("kept"), "left_semi").withColumn("_text_digest", text_digest(text_col))
                    .dropDuplicates([id_col, "_text_digest"]).drop("_text_digest"))
     return single.unionByName(one_of_each)
 
