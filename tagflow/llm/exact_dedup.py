@@ -17,6 +17,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from tagflow.llm.tables import SPACES, read_table, stored
 
 SUPPORT = 0.001
+#: Bits in a bitmap of Spark's bitmap functions.
+BITMAP_BITS = 32768
+BITS_PER_ID = 64
+#: Bitmaps sent to the rows at most: 8 MB.
+MAX_BITMAPS = 2048
 
 
 def text_digest(text: str) -> Column:
@@ -58,27 +63,47 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                           "text_sha256", "n_rows")
 
 
+def _with_listed(docs: DataFrame, id_col: str, listed: DataFrame) -> DataFrame:
+    """docs with the column _listed: false only where the id is not among listed["doc_id"].
+
+    The ids set bits in bitmaps of 4 KB, which are sent to the rows. About one other id in
+    BITS_PER_ID shares a bit with a listed one, more of them once MAX_BITMAPS are in use.
+    """
+    bitmaps = min(listed.count() * BITS_PER_ID // BITMAP_BITS + 1, MAX_BITMAPS)
+
+    def place(key: str) -> Column:  # the bitmap functions count from 1
+        return F.pmod(F.xxhash64(key), F.lit(bitmaps * BITMAP_BITS)) + 1
+
+    bits = (listed.groupBy(F.bitmap_bucket_number(place("doc_id")).alias("_bitmap"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place("doc_id"))).alias("_bits")))
+    at = F.bitmap_bit_position(place(id_col))
+    byte = F.substring("_bits", (F.floor(at / 8) + 1).cast("int"), F.lit(1))
+    is_set = F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), (at % 8).cast("int")) == 1
+    return (docs.join(F.broadcast(bits), F.bitmap_bucket_number(place(id_col)) == F.col("_bitmap"),
+                      "left")
+            .select(*docs.columns, F.coalesce(is_set, F.lit(False)).alias("_listed")))
+
+
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                           support: float = SUPPORT) -> DataFrame:
     """docs with one row per group of equal texts, in the columns it came with.
 
-    Only the ids of dropped or repeated rows are joined to the texts. They are written first, so
-    the planner knows their size: where they are few it sends them to the texts, which then stay
-    where they are.
+    Rows whose id shows that they are neither dropped nor repeated stay where they are, however
+    many others are dropped. Only the rest are compared by id and text, for which they may be
+    shuffled.
     """
     found = stored(exact_duplicates(docs, id_col, text_col, support)
                    .filter(~F.col("kept") | (F.col("n_rows") > 1))
                    .select("doc_id", "text_sha256", "kept"), "exact-duplicates")
-
-    def among(rows: DataFrame, how: str) -> DataFrame:
-        listed = rows.select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_digest"))
-        return docs.join(listed, docs[id_col].eqNullSafe(listed["_id"])
-                         & (text_digest(text_col) == listed["_digest"]), how)
-
-    single = among(found, "left_anti")
-    one_of_each = (among(found.filter("kept"), "left_semi").withColumn("_text_digest", text_digest(text_col))
-                   .dropDuplicates([id_col, "_text_digest"]).drop("_text_digest"))
-    return single.unionByName(one_of_each)
+    marked = _with_listed(docs, id_col, found)
+    dropped = found.filter(~F.col("kept")).select(F.col("doc_id").alias("_id"),
+                                                  F.col("text_sha256").alias("_digest"))
+    compared = marked.filter("_listed").withColumn("_text_digest", text_digest(text_col))
+    one_of_each = (compared.join(dropped, F.col(id_col).eqNullSafe(F.col("_id"))
+                                 & (F.col("_text_digest") == F.col("_digest")), "left_anti")
+                   .dropDuplicates([id_col, "_text_digest"]))
+    return (marked.filter(~F.col("_listed")).select(*docs.columns)
+            .unionByName(one_of_each.select(*docs.columns)))
 
 
 def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
