@@ -131,6 +131,7 @@ def keep_first_of_bursts(rows: DataFrame, key: str, time: str, tiebreak: str,
              .mapInArrow(summarise, f"`{key}` {kind}, _hour long, entry long, last long"))
     starts = (hours.repartition(key).sortWithinPartitions(key, "entry")
               .mapInArrow(chain, f"`{key}` {kind}, _hour long, _since long"))
-    joined = (dealt.join(starts, [key, "_hour"])
+    # Sending the rows to the starts, which lie by key, would put all rows of a key in one task.
+    joined = (dealt.join(starts.hint("merge"), [key, "_hour"])
               .sortWithinPartitions(key, "_hour", time, tiebreak))
     return joined.mapInArrow(decide, rows.schema)
